@@ -27,14 +27,18 @@ def load_trip_hours(spark: SparkSession, data_dir: str, period: Period = DEFAULT
     return trip_hours(load_clean_trips(spark, data_dir, period))
 
 
-# DuckDB SQL for the clean trips of the default period, shared by the reference SQL of the
-# reports: the same null test, period bounds and column binding as ``clean_trips``.
-CLEAN_TRIPS_SQL = """
+def clean_trips_sql(source: str = "trip_records") -> str:
+    """DuckDB SQL for the clean trips of ``source`` over the default period.
+
+    The same null test, period bounds and column binding as ``clean_trips``; it serves as the
+    reference SQL the reports are checked against.
+    """
+    return f"""
 SELECT tpep_pickup_datetime AS pickup_ts, tpep_dropoff_datetime AS dropoff_ts,
        CAST(PULocationID AS BIGINT) AS zone_id, CAST(payment_type AS BIGINT) AS payment_type,
        CAST(tip_amount AS DOUBLE) AS tip, CAST(tolls_amount AS DOUBLE) AS tolls,
        CAST(total_amount AS DOUBLE) AS total
-FROM trip_records
+FROM {source}
 WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
   AND PULocationID IS NOT NULL AND payment_type IS NOT NULL AND tip_amount IS NOT NULL
   AND tolls_amount IS NOT NULL AND total_amount IS NOT NULL
@@ -44,18 +48,27 @@ WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
   AND tpep_dropoff_datetime < TIMESTAMP '2022-03-01 00:00:00'
 """
 
-# DuckDB SQL for the trip-hours of the clean trips.
-TRIP_HOURS_SQL = f"""
+
+def trip_hours_sql(clean_sql: str) -> str:
+    """DuckDB SQL expanding the trips of ``clean_sql`` into their clock hours."""
+    return f"""
 SELECT c.*, h.hour_start
-FROM ({CLEAN_TRIPS_SQL}) c,
+FROM ({clean_sql}) c,
      unnest(generate_series(date_trunc('hour', c.pickup_ts),
                             date_trunc('hour', greatest(c.pickup_ts, c.dropoff_ts)),
                             INTERVAL 1 HOUR)) AS h(hour_start)
 """
 
-# DuckDB SQL for the qualifying card trips with their ratio and dropoff month.
-QUALIFYING_TRIPS_SQL = f"""
+
+def qualifying_sql(clean_sql: str) -> str:
+    """DuckDB SQL for the qualifying card trips of ``clean_sql`` with ratio and month."""
+    return f"""
 SELECT c.*, c.tip / (c.total - c.tolls) AS ratio, strftime(c.dropoff_ts, '%Y-%m') AS month
-FROM ({CLEAN_TRIPS_SQL}) c
+FROM ({clean_sql}) c
 WHERE c.payment_type = 1 AND c.total <> 0 AND c.total - c.tolls <> 0
 """
+
+
+CLEAN_TRIPS_SQL = clean_trips_sql()
+TRIP_HOURS_SQL = trip_hours_sql(CLEAN_TRIPS_SQL)
+QUALIFYING_TRIPS_SQL = qualifying_sql(CLEAN_TRIPS_SQL)

@@ -92,7 +92,7 @@ FROM ({HOURLY_ZONE_COUNTS_SQL}) z
 """
 
 
-def _zone_vector_sql(trip_hours_sql: str, key: str) -> str:
+def zone_vector_sql(trip_hours_sql: str, key: str) -> str:
     """DuckDB SQL for the dense zone-share vector per ``key`` of a trip-hour query."""
     return f"""
     SELECT g.{key}, list(coalesce(z.n, 0) / g.total ORDER BY g.zone_id) AS zone_shares
@@ -105,10 +105,10 @@ def _zone_vector_sql(trip_hours_sql: str, key: str) -> str:
     """
 
 
-def _profile_sql(trip_hours_sql: str, key: str, label: str) -> str:
+def profile_sql(trip_hours_sql: str, key: str, label: str) -> str:
     return f"""
     SELECT {label} AS hour, v.zone_shares, s.tip_avg, s.tip_stddev, p.top_payment_type
-    FROM ({_zone_vector_sql(trip_hours_sql, key)}) v
+    FROM ({zone_vector_sql(trip_hours_sql, key)}) v
     JOIN (SELECT {key}, avg(tip) AS tip_avg, stddev_pop(tip) AS tip_stddev
           FROM ({trip_hours_sql}) th GROUP BY ALL) s ON v.{key} = s.{key}
     JOIN (SELECT {key}, first(payment_type ORDER BY n DESC, payment_type) AS top_payment_type
@@ -117,7 +117,7 @@ def _profile_sql(trip_hours_sql: str, key: str, label: str) -> str:
     """
 
 
-HOURLY_ZONE_VECTOR_SQL = _zone_vector_sql(TRIP_HOURS_SQL, "hour_start")
+HOURLY_ZONE_VECTOR_SQL = zone_vector_sql(TRIP_HOURS_SQL, "hour_start")
 
 HOURLY_TIP_STATS_SQL = f"""
 SELECT hour_start, count(*) AS trip_hours, avg(tip) AS tip_avg, stddev_pop(tip) AS tip_stddev
@@ -133,7 +133,7 @@ SELECT hour_start, first(payment_type ORDER BY trip_hours DESC, payment_type) AS
 FROM ({HOURLY_PAYMENT_COUNTS_SQL}) p GROUP BY ALL
 """
 
-HOURLY_PROFILE_SQL = _profile_sql(TRIP_HOURS_SQL, "hour_start", "strftime(v.hour_start, '%Y-%m-%d-%H')")
+HOURLY_PROFILE_SQL = profile_sql(TRIP_HOURS_SQL, "hour_start", "strftime(v.hour_start, '%Y-%m-%d-%H')")
 
 # The old hour list: 12-hour clock k = (hour + 11) % 12 + 1 from the pickup's to the
 # dropoff's, or to 23 when the pickup's is larger, all labelled with the pickup date.
@@ -145,4 +145,4 @@ FROM ({CLEAN_TRIPS_SQL}) c,
                  ELSE (hour(c.dropoff_ts) + 11) % 12 + 1 END)) AS k(k)
 """
 
-HOURLY_PROFILE_LEGACY_SQL = _profile_sql(TRIP_HOURS_LEGACY_SQL, "hour_label", "v.hour_label")
+HOURLY_PROFILE_LEGACY_SQL = profile_sql(TRIP_HOURS_LEGACY_SQL, "hour_label", "v.hour_label")

@@ -78,3 +78,13 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     fs, _ = _fs_and_path(spark, folder)
     jvm = spark.sparkContext._jvm
     fs.create(jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/_SUCCESS"), True).close()
+
+
+def reliable_checkpoint(frame):
+    """Materialize ``frame`` in the shared checkpoint folder and cut its lineage.
+
+    Used before a job writes into a folder it also reads from, so that a lost executor is
+    recovered from the checkpoint instead of from files the job is replacing.
+    """
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint(eager=True)
