@@ -51,11 +51,6 @@ STAGED_SCHEMA_DDL = (
     "dropoff_ts timestamp_ntz, pickup_ts timestamp_ntz, zone_id bigint"
 )
 
-# Text formats used by the reports and the staged files.
-MINUTE_FORMAT = "yyyy/MM/dd HH:mm"
-MONTH_FORMAT = "yyyy-MM"
-HOUR_LABEL_FORMAT = "yyyy-MM-dd-HH"
-
 # Names of the tables in a data folder.
 TRIP_RECORDS = "trip_records"
 TRIP_RECORDS_LATE = "trip_records_late"

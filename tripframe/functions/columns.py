@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripframe.config import HOUR_LABEL_FORMAT, MINUTE_FORMAT, MONTH_FORMAT, N_ZONES
+from tripframe.config import N_ZONES
 
 
 def col(c) -> Column:
@@ -30,19 +30,35 @@ def hour_floor(ts) -> Column:
     )
 
 
+def _wall_clock_text(ts) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a ``timestamp_ntz``, read directly from the wall-clock value.
+
+    ``date_format`` would pass the value through the session time zone and shift times that
+    fall in a daylight-saving gap; slicing this text never does.
+    """
+    return col(ts).cast("timestamp_ntz").cast("string")
+
+
 def month_label(ts) -> Column:
     """``yyyy-MM`` of a time."""
-    return F.date_format(col(ts), MONTH_FORMAT)
+    return F.substring(_wall_clock_text(ts), 1, 7)
 
 
 def minute_label(ts) -> Column:
     """``yyyy/MM/dd HH:mm`` on a 24-hour clock, seconds cut off."""
-    return F.date_format(col(ts), MINUTE_FORMAT)
+    text = _wall_clock_text(ts)
+    return F.concat(F.translate(F.substring(text, 1, 10), "-", "/"), F.lit(" "), F.substring(text, 12, 5))
 
 
 def hour_label(ts) -> Column:
     """``yyyy-MM-dd-HH`` of a time, on a 24-hour clock."""
-    return F.date_format(col(ts), HOUR_LABEL_FORMAT)
+    text = _wall_clock_text(ts)
+    return F.concat(F.substring(text, 1, 10), F.lit("-"), F.substring(text, 12, 2))
+
+
+def date_label(ts) -> Column:
+    """``yyyy-MM-dd`` of a time."""
+    return F.substring(_wall_clock_text(ts), 1, 10)
 
 
 def hour_span_end(pickup, dropoff) -> Column:
@@ -78,7 +94,7 @@ def legacy_hour_labels(pickup, dropoff) -> Column:
     """
     start = twelve_hour(pickup)
     end = F.when(start > twelve_hour(dropoff), F.lit(23)).otherwise(twelve_hour(dropoff))
-    day = F.date_format(col(pickup), "yyyy-MM-dd")
+    day = date_label(pickup)
     return F.transform(
         F.sequence(start, end), lambda k: F.concat(day, F.lit("-"), F.lpad(k.cast("string"), 2, "0"))
     )
