@@ -14,6 +14,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "UTC")
         # Tests set their own shared folder; a cluster names one in spark.checkpoint.dir.
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))

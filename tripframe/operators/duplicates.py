@@ -72,12 +72,12 @@ def merge_resends(base: DataFrame, late: DataFrame) -> DataFrame:
     Both inputs must have the same columns and types.
     """
     cols = base.columns
-    late_counts = copy_counts(late, "b")
-    base_counts = counts_in(base, late_counts, "a")
+    late_counts = copy_counts(late, "_late_copies")
+    base_counts = counts_in(base, late_counts.drop("_late_copies"), "_base_copies")
     joined = late_counts.join(base_counts, null_safe_match(late_counts, base_counts, cols), "left")
     extra = joined.select(
         *[late_counts[c] for c in cols],
-        (late_counts["b"] - F.coalesce(base_counts["a"], F.lit(0))).alias("_extra"),
+        (late_counts["_late_copies"] - F.coalesce(base_counts["_base_copies"], F.lit(0))).alias("_extra"),
     )
     return base.unionByName(replicate(extra, "_extra"))
 

@@ -1,9 +1,11 @@
 """Approximate aggregates with stated error, and sample-based estimates.
 
 Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``), whose rank error is
-at most ``1 / accuracy`` of the group's size; distinct counts use HyperLogLog++
-(``approx_count_distinct``). Both merge map-side like any aggregate, so a hot hour or month
-costs one sketch per task, not a shuffle of its rows.
+at most ``1 / accuracy`` of the group's size. Distinct zones per hour use Spark's bitmap
+sketch (``bitmap_construct_agg``): zone ids are small integers, so one fixed-size bitmap per
+hour counts them exactly, where HyperLogLog would miss a relative bound on hours with only a
+few zones. Both sketches merge map-side like any aggregate, so a hot hour or month costs one
+sketch per task, not a shuffle of its rows.
 """
 
 from __future__ import annotations
@@ -15,10 +17,9 @@ from tripframe.functions.columns import month_label
 from tripframe.operators.cleaning import qualifying_card_trips
 from tripframe.plans.common import CLEAN_TRIPS_SQL, load_clean_trips, load_trip_hours
 
-# Sketch accuracy for quantiles: rank error at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
-# Relative standard deviation targeted by the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Sketch accuracy for quantiles: rank error at most n / QUANTILE_ACCURACY, ten times inside
+# the 1% rank error the reports promise, with sketches small enough for many groups per task.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_hourly_tip_median(spark: SparkSession, data_dir: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -44,10 +45,17 @@ def approx_monthly_tip_ratio_quantiles(
     )
 
 
-def approx_distinct_zones_per_hour(spark: SparkSession, data_dir: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per clock hour: an estimate of the number of distinct pickup zones among its trip-hours."""
+def approx_distinct_zones_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clock hour: the number of distinct pickup zones among its trip-hours.
+
+    Zone ids are set as bits in per-hour bitmaps (one bitmap per 32768-id bucket), merged
+    map-side and counted; any integer ids work, and the count is exact.
+    """
     th = load_trip_hours(spark, data_dir)
-    return th.groupBy("hour_start").agg(F.approx_count_distinct("zone_id", rsd).alias("distinct_zones"))
+    bitmaps = th.groupBy("hour_start", F.bitmap_bucket_number("zone_id").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("zone_id")).alias("zones")
+    )
+    return bitmaps.groupBy("hour_start").agg(F.sum(F.bitmap_count("zones")).alias("distinct_zones"))
 
 
 def approx_top_pickup_zones(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -89,12 +89,13 @@ def merge_into_month_table(spark: SparkSession, incoming: DataFrame, table: str)
     """
     existing = sinks.read_table_folder(spark, table, CLEAN_TABLE_SCHEMA)
     incoming = incoming.select(*existing.columns)
-    arriving = duplicates.copy_counts(incoming, "b")
-    held = duplicates.counts_in(existing, arriving, "a")
+    arriving = duplicates.copy_counts(incoming, "_arriving_copies")
+    held = duplicates.counts_in(existing, arriving.drop("_arriving_copies"), "_held_copies")
     cols = existing.columns
     joined = arriving.join(held, duplicates.null_safe_match(arriving, held, cols), "left")
     missing = joined.select(
-        *[arriving[c] for c in cols], (arriving["b"] - F.coalesce(held["a"], F.lit(0))).alias("_missing")
+        *[arriving[c] for c in cols],
+        (arriving["_arriving_copies"] - F.coalesce(held["_held_copies"], F.lit(0))).alias("_missing"),
     )
     extra = reliable_checkpoint(duplicates.replicate(missing, "_missing"))
     sinks.append_by_month(extra, table)
