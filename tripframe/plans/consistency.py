@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.config import N_ZONES
-from tripframe.operators import hourly, monthly
-from tripframe.operators.expand import trip_hours
+from tripframe.operators import combined
 from tripframe.plans.common import load_clean_trips
 from tripframe.session import new_work_dir
 from tripframe.sources import staged
@@ -74,18 +73,22 @@ def field_differences(
 
 
 def report_differences(trips: DataFrame, reloaded: DataFrame) -> DataFrame:
-    """Every field of either report that differs between two sets of trips."""
+    """Every field of either report that differs between two sets of trips.
+
+    Each set of trips is read once: both of its reports come from one set of cells.
+    """
+    direct, staged_ = combined.report_cells(trips), combined.report_cells(reloaded)
     m = field_differences(
         "monthly",
-        monthly.monthly_tip_ratio(trips),
-        monthly.monthly_tip_ratio(reloaded),
+        combined.monthly_from_cells(direct),
+        combined.monthly_from_cells(staged_),
         "month",
         [("avg_tip_ratio", True), ("trip_count", False)],
     )
     h = field_differences(
         "hourly",
-        hourly.hourly_profile(trip_hours(trips)),
-        hourly.hourly_profile(trip_hours(reloaded)),
+        combined.profile_from_report_cells(direct),
+        combined.profile_from_report_cells(staged_),
         "hour",
         [("tip_avg", True), ("tip_stddev", True), ("top_payment_type", False)],
         array_field="zone_shares",

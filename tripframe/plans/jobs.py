@@ -1,9 +1,11 @@
 """End-to-end jobs: the direct job, the staged job and its restart, and sink round trips.
 
 Both jobs clean the monthly trip files once and write the monthly tip-ratio report and the
-hourly profile report as headerless CSV folders. The direct job keeps the clean trips
-persisted for both reports; the staged job writes them as staged CSV text, reads that back
-with a fixed schema (failing on any malformed line) and reports from the reloaded trips.
+hourly profile report as headerless CSV folders. The direct job reports straight from the
+clean trips; the staged job writes them as staged CSV text, reads that back with a fixed
+schema (failing on any malformed line) and reports from the reloaded trips. Either way one
+pass over the trips builds the small aggregated cells both reports need, and only those
+cells are kept between the two writes, never the trips themselves.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.config import DEFAULT_PERIOD, STAGED_TRIP_LINES, TRIP_RECORDS, Period
-from tripframe.operators import hourly, monthly
+from tripframe.operators import combined, hourly, monthly
 from tripframe.operators.cleaning import clean_trips
 from tripframe.operators.expand import trip_hours
 from tripframe.plans.common import CLEAN_TRIPS_SQL, load_clean_trips
@@ -30,10 +32,26 @@ def _clean_from_paths(spark: SparkSession, paths: Sequence[str], period: Period)
     return clean_trips(frames, list(paths), period)
 
 
-def write_reports(trips: DataFrame, out_dir: str, overwrite: bool = False) -> None:
-    """Write both reports of ``trips`` under ``out_dir`` (``monthly/`` and ``hourly/``)."""
-    sinks.write_monthly_csv(monthly.monthly_tip_ratio(trips), f"{out_dir}/monthly", overwrite)
-    sinks.write_hourly_csv(hourly.hourly_profile(trip_hours(trips)), f"{out_dir}/hourly", overwrite)
+def write_reports(
+    trips: DataFrame, out_dir: str, overwrite: bool = False, skip_complete: bool = False
+) -> None:
+    """Write both reports of ``trips`` under ``out_dir`` (``monthly/`` and ``hourly/``).
+
+    With ``skip_complete``, a report folder that an earlier run committed is left as it is.
+    """
+    spark = trips.sparkSession
+    targets = {"monthly": f"{out_dir}/monthly", "hourly": f"{out_dir}/hourly"}
+    todo = {k: p for k, p in targets.items() if not (skip_complete and is_complete(spark, p))}
+    if not todo:
+        return
+    cells = combined.report_cells(trips).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if "monthly" in todo:
+            sinks.write_monthly_csv(combined.monthly_from_cells(cells), todo["monthly"], overwrite)
+        if "hourly" in todo:
+            sinks.write_hourly_csv(combined.profile_from_report_cells(cells), todo["hourly"], overwrite)
+    finally:
+        cells.unpersist()
 
 
 def run_direct_job(
@@ -44,11 +62,7 @@ def run_direct_job(
     period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Clean the trip files once, write both reports, return the monthly report as written."""
-    trips = _clean_from_paths(spark, paths, period).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_reports(trips, out_dir, overwrite)
-    finally:
-        trips.unpersist()
+    write_reports(_clean_from_paths(spark, paths, period), out_dir, overwrite)
     return sinks.read_monthly_csv(spark, f"{out_dir}/monthly")
 
 
@@ -66,20 +80,12 @@ def run_staged_job(
     reused and a partial one is rewritten, so a restart after a stop anywhere ends with the
     outputs of an uninterrupted run and never reads a partly written folder.
     """
-    staged_dir, monthly_dir, hourly_dir = (f"{out_dir}/staged", f"{out_dir}/monthly", f"{out_dir}/hourly")
+    staged_dir = f"{out_dir}/staged"
     if not (resume and is_complete(spark, staged_dir)):
         trips = _clean_from_paths(spark, paths, period)
         staged.write_staged(trips, staged_dir, "overwrite" if (overwrite or resume) else "errorifexists")
-    reloaded = staged.read_staged(spark, staged_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if not (resume and is_complete(spark, monthly_dir)):
-            sinks.write_monthly_csv(monthly.monthly_tip_ratio(reloaded), monthly_dir, overwrite or resume)
-        if not (resume and is_complete(spark, hourly_dir)):
-            profile = hourly.hourly_profile(trip_hours(reloaded))
-            sinks.write_hourly_csv(profile, hourly_dir, overwrite or resume)
-    finally:
-        reloaded.unpersist()
-    return sinks.read_monthly_csv(spark, monthly_dir)
+    write_reports(staged.read_staged(spark, staged_dir), out_dir, overwrite or resume, skip_complete=resume)
+    return sinks.read_monthly_csv(spark, f"{out_dir}/monthly")
 
 
 def direct_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False) -> DataFrame:
