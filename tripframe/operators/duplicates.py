@@ -57,11 +57,15 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns: Sequence[str]) -
 
 
 def counts_in(frame: DataFrame, probe: DataFrame, name: str) -> DataFrame:
-    """Copy counts of ``frame``'s rows, only for rows that also occur in ``probe``."""
+    """Copy counts of ``frame``'s rows, only for rows that also occur in ``probe``.
+
+    Copies are counted before the join (combined map-side), so both join sides hold
+    distinct rows and a row with a huge number of copies is one join key, not a hot one.
+    """
     cols = frame.columns
     keys = probe.select(*cols).dropDuplicates()
-    present = frame.join(keys, null_safe_match(frame, keys, cols), "left_semi")
-    return copy_counts(present, name)
+    counts = copy_counts(frame, name)
+    return counts.join(keys, null_safe_match(counts, keys, cols), "left_semi")
 
 
 def merge_resends(base: DataFrame, late: DataFrame) -> DataFrame:
