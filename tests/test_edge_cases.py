@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.rows import EDGE_TRIPS, raw_frame, ts
 from tripframe.operators import expand, hourly, monthly

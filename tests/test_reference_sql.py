@@ -64,6 +64,8 @@ CASES = [
     (quality.dedup_trip_records, quality.DEDUP_TRIP_RECORDS_SQL),
     (quality.duplicate_trip_groups, quality.DUPLICATE_TRIP_GROUPS_SQL),
     (approx.approx_top_pickup_zones, approx.APPROX_TOP_PICKUP_ZONES_SQL),
+    (late.late_delivery_summary, late.LATE_DELIVERY_SUMMARY_SQL),
+    (analytics.zone_flow_matrix, analytics.ZONE_FLOW_MATRIX_SQL),
     (streaming.streaming_clean_trips, cleaning.CLEAN_TRIPS_QUERY_SQL),
     (streaming.streaming_monthly_tip_ratio, reports.MONTHLY_TIP_RATIO_SQL),
     (streaming.streaming_hourly_zone_counts, reports.HOURLY_ZONE_COUNTS_SQL),
@@ -85,6 +87,7 @@ def test_query_equals_reference_sql(spark, small_dir, query, sql):
         (late.monthly_tip_ratio_with_late_trips, late.MONTHLY_TIP_RATIO_WITH_LATE_TRIPS_SQL),
         (quality.trip_quality_report, quality.TRIP_QUALITY_REPORT_SQL),
         (late.resent_trip_rows, late.RESENT_TRIP_ROWS_SQL),
+        (late.late_delivery_summary, late.LATE_DELIVERY_SUMMARY_SQL),
         (jobs.staged_lines_quarantine, jobs.STAGED_LINES_QUARANTINE_SQL),
     ],
 )

@@ -1,15 +1,12 @@
 """Streaming queries: files arriving over several runs, restarts, and the watermark."""
 
 import datetime as dt
-import math
 import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tests.duck import assert_matches
-from tripframe.operators import hourly
-from tripframe.operators.expand import trip_hours
 from tripframe.plans import reports
 from tripframe.plans.common import load_clean_trips, trip_records
 from tripframe.streaming import queries as streaming

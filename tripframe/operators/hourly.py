@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripframe.config import N_ZONES
 from tripframe.functions.columns import checked_zone, hour_label, zone_vector
 
 

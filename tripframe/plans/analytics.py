@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripframe.config import CARD_PAYMENT, DEFAULT_PERIOD, PAYMENT_TYPES, TAXI_ZONES
 from tripframe.functions.columns import checked_zone, month_label
 from tripframe.operators import hourly, monthly
+from tripframe.operators import quality as quality_ops
 from tripframe.operators.cleaning import qualifying_card_trips
 from tripframe.operators.lookup import lookup_join, zone_attributes
 from tripframe.plans.common import (
@@ -21,6 +22,7 @@ from tripframe.plans.common import (
     TRIP_HOURS_SQL,
     load_clean_trips,
     load_trip_hours,
+    trip_records,
 )
 from tripframe.sources.tables import read_table
 
@@ -271,3 +273,38 @@ m AS (SELECT d.hour_of_day, d.zone_id, sum(d.share) / any_value(nh.hours) AS mea
 SELECT d.hour_start, d.hour_of_day, sum(abs(d.share - m.mean_share)) AS l1_deviation
 FROM dense d JOIN m USING (hour_of_day, zone_id) GROUP BY ALL
 """
+
+
+def zone_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per dropoff month and (pickup zone, dropoff zone) pair, with the pair's share of
+    the pickup zone's trips that month: the flows the zone PageRank is built on.
+
+    Rows follow the cleaning rules (no null in the used columns, both times in the period)
+    and need a dropoff zone.
+    """
+    raw = trip_records(spark, data_dir)
+    kept = raw.where(quality_ops.drop_reason(DEFAULT_PERIOD).isNull() & F.col("DOLocationID").isNotNull())
+    flows = kept.groupBy(
+        month_label("tpep_dropoff_datetime").alias("month"),
+        F.col("PULocationID").cast("bigint").alias("pickup_zone"),
+        F.col("DOLocationID").cast("bigint").alias("dropoff_zone"),
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    return flows.withColumn(
+        "share_of_pickup_zone", F.col("trips") / F.sum("trips").over(Window.partitionBy("month", "pickup_zone"))
+    )
+
+
+ZONE_FLOW_MATRIX_SQL = """
+SELECT month, pickup_zone, dropoff_zone, trips,
+       trips / sum(trips) OVER (PARTITION BY month, pickup_zone) AS share_of_pickup_zone
+FROM (
+  SELECT strftime(tpep_dropoff_datetime, '%Y-%m') AS month, CAST(PULocationID AS BIGINT) AS pickup_zone,
+         CAST(DOLocationID AS BIGINT) AS dropoff_zone, count(*) AS trips
+  FROM trip_records
+  WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+    AND PULocationID IS NOT NULL AND payment_type IS NOT NULL AND tip_amount IS NOT NULL
+    AND tolls_amount IS NOT NULL AND total_amount IS NOT NULL AND DOLocationID IS NOT NULL
+    AND tpep_pickup_datetime >= TIMESTAMP '2021-12-01' AND tpep_pickup_datetime < TIMESTAMP '2022-03-01'
+    AND tpep_dropoff_datetime >= TIMESTAMP '2021-12-01' AND tpep_dropoff_datetime < TIMESTAMP '2022-03-01'
+  GROUP BY ALL)
+"""

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripframe.config import DEFAULT_PERIOD, TRIP_COLUMNS, TRIP_RECORDS, TRIP_RECORDS_LATE, TRIP_SCHEMA_DDL
+from tripframe.config import DEFAULT_PERIOD, TRIP_RECORDS_LATE, TRIP_SCHEMA_DDL
 from tripframe.functions.columns import month_label
 from tripframe.operators import duplicates, hourly, monthly
+from tripframe.operators import quality as quality_ops
 from tripframe.operators.cleaning import clean_frame
 from tripframe.operators.expand import trip_hours
 from tripframe.plans.common import (
@@ -241,3 +242,68 @@ FROM (
   GROUP BY ALL) g,
   range(CAST(greatest(a, b) AS BIGINT)) r
 """
+
+
+def late_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of a late file before it is merged: per dropoff month of its rows, how many are
+    resends of rows already delivered, new trips that pass cleaning, and new rows that
+    cleaning would drop. Rows without a dropoff time form the null month.
+    """
+    base, late_rows = widened_inputs(spark, data_dir)
+    cols = late_rows.columns
+    held = duplicates.counts_in(base, late_rows, "_base_copies")
+    flagged = late_rows.join(held, duplicates.null_safe_match(late_rows, held, cols), "left").select(
+        *[late_rows[c] for c in cols], held["_base_copies"].isNotNull().alias("_resent")
+    )
+    kept = quality_ops.drop_reason(DEFAULT_PERIOD).isNull()
+    return flagged.groupBy(month_label("tpep_dropoff_datetime").alias("month")).agg(
+        F.count(F.lit(1)).alias("late_rows"),
+        F.count(F.when(F.col("_resent"), 1)).alias("resent_rows"),
+        F.count(F.when(~F.col("_resent") & kept, 1)).alias("new_clean_trips"),
+        F.count(F.when(~F.col("_resent") & ~kept, 1)).alias("new_dropped_rows"),
+    )
+
+
+_LATE_AS_BASE_SQL = """
+SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+       RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra,
+       mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge,
+       Airport_fee AS airport_fee
+FROM trip_records_late
+"""
+
+LATE_DELIVERY_SUMMARY_SQL = f"""
+WITH r AS (
+  SELECT l.*, EXISTS (SELECT 1 FROM trip_records b WHERE
+      b.VendorID IS NOT DISTINCT FROM l.VendorID
+      AND b.tpep_pickup_datetime IS NOT DISTINCT FROM l.tpep_pickup_datetime
+      AND b.tpep_dropoff_datetime IS NOT DISTINCT FROM l.tpep_dropoff_datetime
+      AND CAST(b.passenger_count AS DOUBLE) IS NOT DISTINCT FROM l.passenger_count
+      AND b.trip_distance IS NOT DISTINCT FROM l.trip_distance
+      AND CAST(b.RatecodeID AS DOUBLE) IS NOT DISTINCT FROM l.RatecodeID
+      AND b.store_and_fwd_flag IS NOT DISTINCT FROM l.store_and_fwd_flag
+      AND b.PULocationID IS NOT DISTINCT FROM l.PULocationID
+      AND b.DOLocationID IS NOT DISTINCT FROM l.DOLocationID
+      AND b.payment_type IS NOT DISTINCT FROM l.payment_type
+      AND b.fare_amount IS NOT DISTINCT FROM l.fare_amount
+      AND b.extra IS NOT DISTINCT FROM l.extra
+      AND b.mta_tax IS NOT DISTINCT FROM l.mta_tax
+      AND b.tip_amount IS NOT DISTINCT FROM l.tip_amount
+      AND b.tolls_amount IS NOT DISTINCT FROM l.tolls_amount
+      AND b.improvement_surcharge IS NOT DISTINCT FROM l.improvement_surcharge
+      AND b.total_amount IS NOT DISTINCT FROM l.total_amount
+      AND b.congestion_surcharge IS NOT DISTINCT FROM l.congestion_surcharge
+      AND b.airport_fee IS NOT DISTINCT FROM l.airport_fee) AS resent,
+    coalesce(l.tpep_pickup_datetime IS NOT NULL AND l.tpep_dropoff_datetime IS NOT NULL
+      AND l.PULocationID IS NOT NULL AND l.payment_type IS NOT NULL AND l.tip_amount IS NOT NULL
+      AND l.tolls_amount IS NOT NULL AND l.total_amount IS NOT NULL
+      AND l.tpep_pickup_datetime >= TIMESTAMP '2021-12-01' AND l.tpep_pickup_datetime < TIMESTAMP '2022-03-01'
+      AND l.tpep_dropoff_datetime >= TIMESTAMP '2021-12-01' AND l.tpep_dropoff_datetime < TIMESTAMP '2022-03-01',
+      false) AS kept
+  FROM ({_LATE_AS_BASE_SQL}) l)
+SELECT strftime(tpep_dropoff_datetime, '%Y-%m') AS month, count(*) AS late_rows,
+       count(*) FILTER (WHERE resent) AS resent_rows,
+       count(*) FILTER (WHERE NOT resent AND kept) AS new_clean_trips,
+       count(*) FILTER (WHERE NOT resent AND NOT kept) AS new_dropped_rows
+FROM r GROUP BY ALL
+"""
