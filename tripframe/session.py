@@ -8,6 +8,7 @@ FileSystem of the path, so they work on HDFS, object stores and local files alik
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Prefers the folder already set on the SparkContext, then the ``spark.checkpoint.dir``
     setting (which it also applies to the context so that ``DataFrame.checkpoint`` works).
+    A local-mode session, where driver and executors share one machine, may leave it unset
+    and gets a fresh scratch folder; a cluster session must name a shared folder.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -27,10 +30,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder shared by the cluster; "
-            "jobs keep their intermediate and output folders there"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder shared by the cluster; "
+                "jobs keep their intermediate and output folders there"
+            )
+        configured = tempfile.mkdtemp(prefix="tripframe-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
 

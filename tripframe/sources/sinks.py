@@ -91,5 +91,9 @@ def append_by_month(frame: DataFrame, path: str, month: str = "month") -> None:
 
 
 def read_table_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a partitioned Parquet folder with a fixed schema (partition columns included)."""
-    return spark.read.schema(schema).parquet(path)
+    """Read a partitioned Parquet folder with a fixed flat schema, columns in schema order.
+
+    Spark places partition columns last; the select restores the order of ``schema``.
+    """
+    names = [part.strip().split(" ")[0] for part in schema.split(",")]
+    return spark.read.schema(schema).parquet(path).select(*names)
