@@ -51,3 +51,14 @@ def test_no_python_evaluation(spark, small_dir, query):
 def test_zone_lookup_is_broadcast_after_a_size_check(spark, small_dir):
     text = plan_text(analytics.trips_with_zone_names(spark, small_dir))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_lookup_size_is_measured_before_broadcast(spark):
+    from tripframe.operators.lookup import lookup_join, lookup_size
+
+    facts = spark.range(100).withColumnRenamed("id", "k")
+    lookup = spark.range(50).withColumnRenamed("id", "k").selectExpr("k", "repeat('x', 1000) AS name")
+    assert lookup_size(lookup) == (50, 50 * (8 + 1000))
+    assert "BroadcastExchange" in plan_text(lookup_join(facts, lookup, "k"))
+    # Over the byte bound no broadcast hint is added; the rows still all join.
+    assert lookup_join(facts, lookup, "k", max_broadcast_bytes=10_000).count() == 100
