@@ -62,3 +62,12 @@ def test_lookup_size_is_measured_before_broadcast(spark):
     assert "BroadcastExchange" in plan_text(lookup_join(facts, lookup, "k"))
     # Over the byte bound no broadcast hint is added; the rows still all join.
     assert lookup_join(facts, lookup, "k", max_broadcast_bytes=10_000).count() == 100
+
+
+def test_volume_settings_scale_with_input():
+    from tripframe.session import volume_settings
+
+    small, big = volume_settings(10 * 2**20), volume_settings(100 * 2**40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+    assert big["spark.sql.adaptive.enabled"] == "true"

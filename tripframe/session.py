@@ -93,3 +93,24 @@ def reliable_checkpoint(frame):
     """
     checkpoint_root(frame.sparkSession)
     return frame.checkpoint(eager=True)
+
+
+def volume_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Spark settings for running the jobs over ``input_bytes`` of trip files.
+
+    Shuffles start with about one partition per ``partition_bytes`` of input, so the full
+    shuffles (repeat detection, resend matching) fit in executor memory, and adaptive
+    execution merges the small partitions of the aggregated stages and splits skewed join
+    partitions at run time.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    size = f"{partition_bytes // (1024 * 1024)}m"
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+    }
