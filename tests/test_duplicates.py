@@ -42,3 +42,12 @@ def test_dedup_and_duplicate_groups(spark):
     assert _count(duplicates.dedup(frame).collect()) == Counter({k: 1 for k in _count(BASE)})
     groups = {_key(tuple(r)[:3]): r.copies for r in duplicates.duplicate_groups(frame).collect()}
     assert groups == {(1, 1.0, "x"): 3}
+
+
+def test_counts_in_agree_with_and_without_broadcast(spark):
+    base, late = spark.createDataFrame(BASE, SCHEMA), spark.createDataFrame(LATE, SCHEMA)
+    small = duplicates.counts_in(base, late, "n").collect()
+    large = duplicates.counts_in(base, late, "n", max_broadcast_rows=0).collect()
+    a, b = _count(BASE), _count(LATE)
+    expected = Counter({k + (a[k],): 1 for k in a if b[k] > 0})
+    assert Counter(_key(r) for r in small) == expected == Counter(_key(r) for r in large)

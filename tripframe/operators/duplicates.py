@@ -14,6 +14,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripframe.operators.lookup import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT, lookup_size
+
 # Largest number of copies one generated row expands to inside a single task.
 COPIES_PER_CHUNK = 10_000
 
@@ -56,14 +58,27 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns: Sequence[str]) -
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
-def counts_in(frame: DataFrame, probe: DataFrame, name: str) -> DataFrame:
+def counts_in(
+    frame: DataFrame,
+    probe: DataFrame,
+    name: str,
+    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    max_broadcast_bytes: int = BROADCAST_BYTE_LIMIT,
+) -> DataFrame:
     """Copy counts of ``frame``'s rows, only for rows that also occur in ``probe``.
 
-    Copies are counted before the join (combined map-side), so both join sides hold
+    When ``probe``'s distinct rows are measured small enough to broadcast, ``frame`` is
+    filtered against them map-side first, so only matching rows are shuffled. Otherwise
+    copies are counted before the join (combined map-side), so both join sides hold
     distinct rows and a row with a huge number of copies is one join key, not a hot one.
     """
     cols = frame.columns
     keys = probe.select(*cols).dropDuplicates()
+    rows, size = lookup_size(keys)
+    if rows <= max_broadcast_rows and size <= max_broadcast_bytes:
+        bkeys = F.broadcast(keys)
+        present = frame.join(bkeys, null_safe_match(frame, keys, cols), "left_semi")
+        return copy_counts(present, name)
     counts = copy_counts(frame, name)
     return counts.join(keys, null_safe_match(counts, keys, cols), "left_semi")
 
