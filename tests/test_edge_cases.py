@@ -144,3 +144,23 @@ def test_labels_do_not_shift_in_a_daylight_saving_gap(spark):
         assert tuple(row) == ("2022-03-13-02", "2022/03/13 02:30", "2022-03")
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_reports_do_not_depend_on_partitioning(spark, small_dir):
+    from tripframe.plans.common import load_clean_trips
+
+    trips = load_clean_trips(spark, small_dir)
+    spread = trips.repartition(7)
+    one = trips.coalesce(1)
+
+    def monthly_rows(t):
+        return {r.month: (round(r.avg_tip_ratio, 12), r.trip_count) for r in monthly.monthly_tip_ratio(t).collect()}
+
+    def hourly_rows(t):
+        return {
+            r.hour: (tuple(round(x, 12) for x in r.zone_shares), round(r.tip_avg, 9), round(r.tip_stddev, 9), r.top_payment_type)
+            for r in hourly.hourly_profile(expand.trip_hours(t)).collect()
+        }
+
+    assert monthly_rows(spread) == monthly_rows(one)
+    assert hourly_rows(spread) == hourly_rows(one)
