@@ -4,15 +4,15 @@ Both jobs clean the monthly trip files once and write the monthly tip-ratio repo
 hourly profile report as headerless CSV folders. The direct job reports straight from the
 clean trips; the staged job writes them as staged CSV text, reads that back with a fixed
 schema (failing on any malformed line) and reports from the reloaded trips. Either way one
-pass over the trips builds the small aggregated cells both reports need, and only those
-cells are kept between the two writes, never the trips themselves.
+pass over the trips builds the small aggregated cells both reports need; the cells are
+written to the shared checkpoint folder, so the two report writes read only them and a lost
+executor never forces a second pass over the trips.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from tripframe.operators import combined, hourly, monthly
 from tripframe.operators.cleaning import clean_trips
 from tripframe.operators.expand import trip_hours
 from tripframe.plans.common import CLEAN_TRIPS_SQL, load_clean_trips
-from tripframe.session import is_complete, new_work_dir
+from tripframe.session import is_complete, materialize, new_work_dir, remove_own_folder
 from tripframe.sources import sinks, staged
 from tripframe.sources.tables import read_table, table_path
 from tripframe.sources.trip_files import scan_trip_files
@@ -44,14 +44,14 @@ def write_reports(
     todo = {k: p for k, p in targets.items() if not (skip_complete and is_complete(spark, p))}
     if not todo:
         return
-    cells = combined.report_cells(trips).persist(StorageLevel.MEMORY_AND_DISK)
+    cells, cells_dir = materialize(combined.report_cells(trips), "report-cells")
     try:
         if "monthly" in todo:
             sinks.write_monthly_csv(combined.monthly_from_cells(cells), todo["monthly"], overwrite)
         if "hourly" in todo:
             sinks.write_hourly_csv(combined.profile_from_report_cells(cells), todo["hourly"], overwrite)
     finally:
-        cells.unpersist()
+        remove_own_folder(spark, cells_dir)
 
 
 def run_direct_job(

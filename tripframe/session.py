@@ -114,3 +114,25 @@ def volume_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024)
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": size,
     }
+
+
+def materialize(frame, name: str):
+    """Write ``frame`` as Parquet to a fresh folder in the shared checkpoint folder and read it back.
+
+    The returned DataFrame depends on those files only, so a lost executor costs a re-read,
+    not a recomputation of everything upstream. Returns the DataFrame and the folder, which
+    the caller removes with ``remove_own_folder`` when done.
+    """
+    spark = frame.sparkSession
+    path = new_work_dir(spark, name)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path), path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created with ``new_work_dir``; refuses any other path."""
+    root = checkpoint_root(spark).rstrip("/")
+    if not (path.startswith(root + "/tripframe-") and "/" not in path[len(root) + 1 :]):
+        raise ValueError(f"not a work folder of this library: {path}")
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)
