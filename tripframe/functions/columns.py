@@ -87,10 +87,10 @@ def twelve_hour(ts) -> Column:
 
 
 def legacy_hour_labels(pickup, dropoff) -> Column:
-    """The hour labels of the original batch code, kept for comparing with its old output.
+    """Hour labels as archived hourly reports carry them, for comparing with those reports.
 
-    Hours run on a 12-hour clock from the pickup's to the dropoff's; when the pickup's is
-    larger the list runs to 23 instead. Every label carries the pickup's date.
+    Hours run on a 12-hour clock without AM/PM from the pickup's to the dropoff's; when the
+    pickup's is larger the list runs to 23 instead. Every label carries the pickup's date.
     """
     start = twelve_hour(pickup)
     end = F.when(start > twelve_hour(dropoff), F.lit(23)).otherwise(twelve_hour(dropoff))

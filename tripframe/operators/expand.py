@@ -21,9 +21,10 @@ def trip_hours(trips: DataFrame, pickup: str = "pickup_ts", dropoff: str = "drop
 def trip_hours_legacy(
     trips: DataFrame, pickup: str = "pickup_ts", dropoff: str = "dropoff_ts"
 ) -> DataFrame:
-    """One row per trip and label of the old batch code's hour list (``hour_label``).
+    """One row per trip and label of the archived reports' hour list (``hour_label``).
 
-    The old code read hours on a 12-hour clock and lost the day when the hour rolled over;
-    this reproduces that list so new reports can be compared with archived ones.
+    Archived hourly reports read hours on a 12-hour clock and kept a trip that rolled past
+    midnight on its pickup date; this list reproduces them so new reports can be compared
+    with archived ones.
     """
     return trips.withColumn("hour_label", F.explode(legacy_hour_labels(pickup, dropoff)))
