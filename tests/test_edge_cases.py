@@ -97,6 +97,7 @@ def test_profile_equals_joined_form(trips):
 
 
 def test_equal_tips_give_zero_deviation_and_nan_tip_gives_nan(spark):
+    # Made-up trips for this test.
     same = [("2022-01-05 10:00", "2022-01-05 10:10", 5, 1, 0.1, 0.0, 5.0)] * 7
     nan = [("2022-01-06 10:00", "2022-01-06 10:10", 5, 1, float("nan"), 0.0, 5.0),
            ("2022-01-06 10:05", "2022-01-06 10:15", 6, 1, 2.0, 0.0, 5.0)]
@@ -108,6 +109,7 @@ def test_equal_tips_give_zero_deviation_and_nan_tip_gives_nan(spark):
 
 
 def test_zone_out_of_range_fails_the_profile(spark):
+    # Made-up trips with impossible zone ids.
     bad = [("2022-01-05 10:00", "2022-01-05 10:10", 266, 1, 1.0, 0.0, 5.0)]
     trips = clean_trips([raw_frame(spark, bad)], ["made-up"])
     with pytest.raises(Exception, match="zone id outside"):
@@ -118,6 +120,7 @@ def test_zone_out_of_range_fails_the_profile(spark):
 
 
 def test_multi_day_trip_expansion(spark):
+    # A made-up trip with a meter left running overnight.
     long_trip = [("2022-01-05 10:00", "2022-01-06 11:00", 5, 1, 1.0, 0.0, 5.0)]
     trips = clean_trips([raw_frame(spark, long_trip)], ["made-up"])
     assert expand.trip_hours(trips).count() == 26
@@ -125,6 +128,7 @@ def test_multi_day_trip_expansion(spark):
 
 
 def test_no_trips_gives_empty_reports_with_schemas(spark):
+    # A made-up trip outside the reporting period.
     early = [("2020-01-05 10:00", "2020-01-05 10:10", 5, 1, 1.0, 0.0, 5.0)]
     trips = clean_trips([raw_frame(spark, early)], ["made-up"])
     m = monthly.monthly_tip_ratio(trips)
