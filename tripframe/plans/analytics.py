@@ -162,13 +162,12 @@ def hourly_zone_share_deviation(spark: SparkSession, data_dir: str) -> DataFrame
         {"zone_id": checked_zone("zone_id"), "hour_of_day": F.hour("hour_start")}
     )
     hours_per_hod = shares.groupBy("hour_of_day").agg(F.countDistinct("hour_start").alias("hours"))
-    mean = (
-        shares.groupBy("hour_of_day", "zone_id")
-        .agg(F.sum("share").alias("share_sum"))
-        .join(hours_per_hod, "hour_of_day")
-        .select("hour_of_day", "zone_id", (F.col("share_sum") / F.col("hours")).alias("mean_share"))
+    sums = shares.groupBy("hour_of_day", "zone_id").agg(F.sum("share").alias("share_sum"))
+    mean = lookup_join(sums, hours_per_hod, "hour_of_day", "inner").select(
+        "hour_of_day", "zone_id", (F.col("share_sum") / F.col("hours")).alias("mean_share")
     )
-    terms = shares.join(mean, ["hour_of_day", "zone_id"]).withColumn(
+    # At most 24 x 265 mean shares: broadcast after measuring, so the hourly shares stay put.
+    terms = lookup_join(shares, mean, ["hour_of_day", "zone_id"], "inner").withColumn(
         "term", F.abs(F.col("share") - F.col("mean_share")) - F.col("mean_share")
     )
     return terms.groupBy("hour_start", "hour_of_day").agg(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tripframe.config import CARD_PAYMENT, DEFAULT_PERIOD, N_ZONES, TRIP_COLUMNS
 from tripframe.functions.columns import hour_label
 from tripframe.operators import hourly
+from tripframe.operators.lookup import lookup_join
 from tripframe.operators.cleaning import in_period, qualifying_card_trips
 from tripframe.plans.common import load_clean_trips, load_trip_hours, trip_records
 
@@ -74,7 +75,7 @@ def predict_segment_medians(frame: DataFrame, model, segments: tuple) -> DataFra
     global_median, per = model
     if per is None:
         return frame.withColumn("predicted_ratio", F.lit(global_median))
-    joined = frame.join(per, list(segments), "left")
+    joined = lookup_join(frame, per, list(segments))
     return joined.withColumn(
         "predicted_ratio", F.coalesce(F.col("segment_median"), F.lit(global_median))
     ).drop("segment_median")
