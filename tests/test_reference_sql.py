@@ -63,6 +63,7 @@ CASES = [
     (quality.quarantine_invalid_trips, quality.QUARANTINE_INVALID_TRIPS_SQL),
     (quality.dedup_trip_records, quality.DEDUP_TRIP_RECORDS_SQL),
     (quality.duplicate_trip_groups, quality.DUPLICATE_TRIP_GROUPS_SQL),
+    (approx.approx_distinct_zones_per_hour, approx.APPROX_DISTINCT_ZONES_PER_HOUR_SQL),
     (approx.approx_top_pickup_zones, approx.APPROX_TOP_PICKUP_ZONES_SQL),
     (late.late_delivery_summary, late.LATE_DELIVERY_SUMMARY_SQL),
     (analytics.zone_flow_matrix, analytics.ZONE_FLOW_MATRIX_SQL),

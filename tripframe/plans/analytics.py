@@ -163,11 +163,12 @@ def hourly_zone_share_deviation(spark: SparkSession, data_dir: str) -> DataFrame
     )
     hours_per_hod = shares.groupBy("hour_of_day").agg(F.countDistinct("hour_start").alias("hours"))
     sums = shares.groupBy("hour_of_day", "zone_id").agg(F.sum("share").alias("share_sum"))
-    mean = lookup_join(sums, hours_per_hod, "hour_of_day", "inner").select(
+    # Hours of day (24) and checked zone ids (265) bound both sides below 24 x 265 rows, so
+    # they are broadcast and the hourly shares are never shuffled for these joins.
+    mean = sums.join(F.broadcast(hours_per_hod), "hour_of_day").select(
         "hour_of_day", "zone_id", (F.col("share_sum") / F.col("hours")).alias("mean_share")
     )
-    # At most 24 x 265 mean shares: broadcast after measuring, so the hourly shares stay put.
-    terms = lookup_join(shares, mean, ["hour_of_day", "zone_id"], "inner").withColumn(
+    terms = shares.join(F.broadcast(mean), ["hour_of_day", "zone_id"]).withColumn(
         "term", F.abs(F.col("share") - F.col("mean_share")) - F.col("mean_share")
     )
     return terms.groupBy("hour_start", "hour_of_day").agg(

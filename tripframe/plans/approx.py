@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripframe.functions.columns import month_label
 from tripframe.operators.cleaning import qualifying_card_trips
-from tripframe.plans.common import CLEAN_TRIPS_SQL, load_clean_trips, load_trip_hours
+from tripframe.plans.common import CLEAN_TRIPS_SQL, TRIP_HOURS_SQL, load_clean_trips, load_trip_hours
 
 # Sketch accuracy for quantiles: rank error at most n / QUANTILE_ACCURACY, ten times inside
 # the 1% rank error the reports promise, with sketches small enough for many groups per task.
@@ -99,6 +99,11 @@ def sampled_monthly_tip_ratio(
     )
 
 
+# The bitmap count is exact, so it equals a plain distinct count.
+APPROX_DISTINCT_ZONES_PER_HOUR_SQL = f"""
+SELECT hour_start, count(DISTINCT zone_id) AS distinct_zones FROM ({TRIP_HOURS_SQL}) th GROUP BY ALL
+"""
+
 APPROX_TOP_PICKUP_ZONES_SQL = f"""
 SELECT month, rank, zone_id, trips FROM (
   SELECT month, zone_id, trips,

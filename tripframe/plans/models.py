@@ -67,6 +67,7 @@ def fit_segment_medians(train: DataFrame, segments: tuple, min_trips: int = MIN_
         .agg(F.percentile_approx("ratio", 0.5, 10_000).alias("segment_median"), F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= min_trips)
         .drop("n")
+        .persist()
     )
     return global_median, per
 
