@@ -16,7 +16,7 @@ def test_pagerank_solve_equals_power_iteration():
     edges = pd.DataFrame(
         {"src": rng.integers(1, n - 2, 60), "dst": rng.integers(1, n + 1, 60), "w": rng.integers(1, 5, 60).astype(float)}
     )
-    solved = models.solve_pagerank(edges, n=n)["rank"].to_numpy()
+    solved = models.pagerank_solver(n)(edges)["rank"].to_numpy()
     w = np.zeros((n, n))
     for s, d, x in edges.itertuples(index=False):
         w[d - 1, s - 1] += x

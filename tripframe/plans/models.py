@@ -248,19 +248,25 @@ def zone_flow_edges(raw: DataFrame, n_zones: int = N_ZONES) -> DataFrame:
     return valid.groupBy(pu.alias("src"), do.alias("dst")).agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def solve_pagerank(edges: pd.DataFrame, n: int = N_ZONES, damping: float = DAMPING) -> pd.DataFrame:
-    """Exact PageRank of an n-node weighted graph; dangling nodes spread uniformly.
+def pagerank_solver(n: int = N_ZONES, damping: float = DAMPING):
+    """A pandas function computing the exact PageRank of an n-node weighted edge list.
 
-    Solves r = (1 - d)/n + d (M r) with M column-stochastic, the fixed point that power
-    iteration from the uniform vector converges to.
+    It solves r = (1 - d)/n + d (M r) with M column-stochastic and dangling nodes spread
+    uniformly, the fixed point power iteration from the uniform vector converges to. The
+    function is a closure, so Spark ships it to Python workers by value; they need only
+    NumPy and pandas.
     """
-    w = np.zeros((n, n))
-    np.add.at(w, (edges["dst"].to_numpy() - 1, edges["src"].to_numpy() - 1), edges["w"].to_numpy())
-    out = w.sum(axis=0)
-    m = np.where(out > 0, w / np.where(out > 0, out, 1.0), 1.0 / n)
-    r = np.linalg.solve(np.eye(n) - damping * m, np.full(n, (1.0 - damping) / n))
-    r = r / r.sum()
-    return pd.DataFrame({"zone_id": np.arange(1, n + 1, dtype="int64"), "rank": r})
+
+    def solve(edges: pd.DataFrame) -> pd.DataFrame:
+        w = np.zeros((n, n))
+        np.add.at(w, (edges["dst"].to_numpy() - 1, edges["src"].to_numpy() - 1), edges["w"].to_numpy())
+        out = w.sum(axis=0)
+        m = np.where(out > 0, w / np.where(out > 0, out, 1.0), 1.0 / n)
+        r = np.linalg.solve(np.eye(n) - damping * m, np.full(n, (1.0 - damping) / n))
+        r = r / r.sum()
+        return pd.DataFrame({"zone_id": np.arange(1, n + 1, dtype="int64"), "rank": r})
+
+    return solve
 
 
 def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,6 +276,4 @@ def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     # qualifies, so every zone still gets its (uniform) rank.
     edges = edges.unionByName(spark.createDataFrame([(1, 1, 0.0)], "src bigint, dst bigint, w double"))
     edges = edges.withColumn("graph", F.lit(1))
-    return edges.groupBy("graph").applyInPandas(
-        lambda pdf: solve_pagerank(pdf), "zone_id bigint, rank double"
-    )
+    return edges.groupBy("graph").applyInPandas(pagerank_solver(), "zone_id bigint, rank double")
