@@ -46,10 +46,6 @@ MONEY_COLUMNS = ("tip_amount", "tolls_amount", "total_amount")
 
 # Order of the fields in a staged trip line.
 STAGED_FIELDS = ("tip", "total", "tolls", "payment_type", "dropoff_ts", "pickup_ts", "zone_id")
-STAGED_SCHEMA_DDL = (
-    "tip double, total double, tolls double, payment_type bigint, "
-    "dropoff_ts timestamp_ntz, pickup_ts timestamp_ntz, zone_id bigint"
-)
 
 # Names of the tables in a data folder.
 TRIP_RECORDS = "trip_records"

@@ -78,13 +78,6 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(names)
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Create an empty ``_SUCCESS`` marker in ``folder``."""
-    fs, _ = _fs_and_path(spark, folder)
-    jvm = spark.sparkContext._jvm
-    fs.create(jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/_SUCCESS"), True).close()
-
-
 def reliable_checkpoint(frame):
     """Materialize ``frame`` in the shared checkpoint folder and cut its lineage.
 
