@@ -90,6 +90,10 @@ def merge_into_month_table(spark: SparkSession, incoming: DataFrame, table: str)
     """
     existing = sinks.read_table_folder(spark, table, CLEAN_TABLE_SCHEMA)
     incoming = incoming.select(*existing.columns)
+    # Only months receiving rows are read: the broadcast month list prunes the other
+    # month partitions at run time.
+    months = incoming.select("month").distinct()
+    existing = existing.join(F.broadcast(months), "month", "left_semi").select(*incoming.columns)
     arriving = duplicates.copy_counts(incoming, "_arriving_copies")
     held = duplicates.counts_in(existing, arriving.drop("_arriving_copies"), "_held_copies")
     cols = existing.columns
