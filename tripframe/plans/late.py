@@ -38,8 +38,10 @@ def widened_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     base = trip_records(spark, data_dir)
     late = align_names_ignoring_case(late_trip_records(spark, data_dir), base.columns, TRIP_RECORDS_LATE)
     widened = base.unionByName(late).schema
+
     def cast(frame):
         return frame.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in widened.fields])
+
     return cast(base), cast(late)
 
 
