@@ -20,6 +20,7 @@ from tripframe.plans import jobs
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the chosen job and print its monthly report."""
     parser = argparse.ArgumentParser(prog="tripframe", description="Run a trip-report job.")
     parser.add_argument("job", choices=["direct", "staged", "resume"])
     parser.add_argument("data_dir", help="folder holding trip_records.parquet")

@@ -14,6 +14,7 @@ from tripframe.config import N_ZONES
 
 
 def col(c) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

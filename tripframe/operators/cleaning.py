@@ -45,6 +45,7 @@ def drop_incomplete(frame: DataFrame, columns: Sequence[str] | None = None) -> D
 
 
 def in_period(column: str, period: Period = DEFAULT_PERIOD) -> Column:
+    """True when ``column`` lies in ``[period.start, period.end)``; false or null otherwise."""
     c = F.col(column)
     return (c >= ntz_literal(period.start_sql)) & (c < ntz_literal(period.end_sql))
 
@@ -60,6 +61,7 @@ def period_filter(
 
 
 def require_columns(frame: DataFrame, columns: Sequence[str]) -> None:
+    """Fail naming the used columns ``frame`` lacks."""
     missing = [c for c in columns if c not in frame.columns]
     if missing:
         raise ValueError(f"trip input lacks used columns {missing}")

@@ -55,6 +55,7 @@ def replicate(frame: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> D
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
+    """Join condition: every column equal, a null equalling a null."""
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 

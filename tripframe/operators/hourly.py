@@ -131,6 +131,7 @@ def with_share(counts: DataFrame, key: str = "hour_start", n: str = "trip_hours"
 
 
 def hourly_zone_shares(trip_hours: DataFrame, key: str = "hour_start") -> DataFrame:
+    """Per clock hour and pickup zone: trip-hours and their share of the hour."""
     return with_share(hourly_zone_counts(trip_hours, key), key)
 
 
@@ -145,6 +146,7 @@ def zone_vectors(zone_counts: DataFrame, key: str = "hour_start") -> DataFrame:
 
 
 def hourly_zone_vector(trip_hours: DataFrame, key: str = "hour_start") -> DataFrame:
+    """Per clock hour, the dense vector of pickup-zone shares."""
     return zone_vectors(hourly_zone_counts(trip_hours, key), key)
 
 
@@ -158,6 +160,7 @@ def hourly_tip_stats(trip_hours: DataFrame, key: str = "hour_start") -> DataFram
 
 
 def hourly_payment_counts(trip_hours: DataFrame, key: str = "hour_start") -> DataFrame:
+    """Trip-hours per clock hour and payment type."""
     return trip_hours.groupBy(key, "payment_type").agg(F.count(F.lit(1)).alias("trip_hours"))
 
 
@@ -171,6 +174,7 @@ def top_payment(payment_counts: DataFrame, key: str = "hour_start") -> DataFrame
 
 
 def hourly_top_payment(trip_hours: DataFrame, key: str = "hour_start") -> DataFrame:
+    """Per clock hour, the commonest payment type, the lowest code on ties."""
     return top_payment(hourly_payment_counts(trip_hours, key), key)
 
 

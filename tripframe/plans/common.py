@@ -11,10 +11,12 @@ from tripframe.sources.tables import read_table
 
 
 def trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly trip files of ``data_dir`` as stored."""
     return read_table(spark, data_dir, TRIP_RECORDS)
 
 
 def late_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late trip file of ``data_dir`` as stored."""
     return read_table(spark, data_dir, TRIP_RECORDS_LATE)
 
 
@@ -24,6 +26,7 @@ def load_clean_trips(spark: SparkSession, data_dir: str, period: Period = DEFAUL
 
 
 def load_trip_hours(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Trip-hours of the clean trips of ``data_dir``."""
     return trip_hours(load_clean_trips(spark, data_dir, period))
 
 

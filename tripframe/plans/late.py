@@ -68,6 +68,7 @@ def hourly_profile_with_late_trips(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def with_month(trips: DataFrame) -> DataFrame:
+    """Add ``month``, the dropoff's ``yyyy-MM``."""
     return trips.withColumn("month", month_label("dropoff_ts"))
 
 

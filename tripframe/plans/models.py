@@ -73,6 +73,7 @@ def fit_segment_medians(train: DataFrame, segments: tuple, min_trips: int = MIN_
 
 
 def predict_segment_medians(frame: DataFrame, model, segments: tuple) -> DataFrame:
+    """Add ``predicted_ratio``: the trip's segment median, else the global median."""
     global_median, per = model
     if per is None:
         return frame.withColumn("predicted_ratio", F.lit(global_median))
@@ -83,6 +84,7 @@ def predict_segment_medians(frame: DataFrame, model, segments: tuple) -> DataFra
 
 
 def mean_abs_error(frame: DataFrame) -> float:
+    """Mean absolute error of ``predicted_ratio`` against ``ratio``."""
     return frame.agg(F.avg(F.abs(F.col("predicted_ratio") - F.col("ratio")))).first()[0]
 
 
@@ -117,6 +119,7 @@ def tip_ratio_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_features(trips: DataFrame) -> DataFrame:
+    """Time, duration and amount features for telling card from cash payments."""
     minutes = (F.unix_timestamp("dropoff_ts") - F.unix_timestamp("pickup_ts")) / 60.0
     return trips.withColumns(
         {
@@ -131,6 +134,7 @@ def payment_features(trips: DataFrame) -> DataFrame:
 
 
 def card_classifier_pipeline() -> Pipeline:
+    """One-hot zone and hour, scaled amounts, then logistic regression on ``is_card``."""
     onehot = OneHotEncoder(
         inputCols=["zone_index", "pickup_hour"], outputCols=["zone_vec", "hour_vec"], handleInvalid="keep"
     )

@@ -52,26 +52,32 @@ def hourly_profile_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip-hours per clock hour and pickup zone."""
     return hourly.hourly_zone_counts(load_trip_hours(spark, data_dir))
 
 
 def hourly_zone_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clock hour and pickup zone: trip-hours and the share of the hour's trip-hours."""
     return hourly.hourly_zone_shares(load_trip_hours(spark, data_dir))
 
 
 def hourly_zone_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clock hour, the dense vector of pickup-zone shares in zone order."""
     return hourly.hourly_zone_vector(load_trip_hours(spark, data_dir))
 
 
 def hourly_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clock hour: trip-hours, tip mean and population standard deviation."""
     return hourly.hourly_tip_stats(load_trip_hours(spark, data_dir))
 
 
 def hourly_payment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip-hours per clock hour and payment type."""
     return hourly.hourly_payment_counts(load_trip_hours(spark, data_dir))
 
 
 def hourly_top_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clock hour, the commonest payment type, the lowest code on ties."""
     return hourly.hourly_top_payment(load_trip_hours(spark, data_dir))
 
 
@@ -106,6 +112,7 @@ def zone_vector_sql(trip_hours_sql: str, key: str) -> str:
 
 
 def profile_sql(trip_hours_sql: str, key: str, label: str) -> str:
+    """DuckDB SQL for the profile per ``key`` of a trip-hour query, labelled by ``label``."""
     return f"""
     SELECT {label} AS hour, v.zone_shares, s.tip_avg, s.tip_stddev, p.top_payment_type
     FROM ({zone_vector_sql(trip_hours_sql, key)}) v

@@ -54,6 +54,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath))
 

@@ -28,6 +28,7 @@ def write_monthly_csv(report: DataFrame, path: str, overwrite: bool = False) ->
 
 
 def read_monthly_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a monthly report folder back with its fixed schema."""
     return spark.read.schema(MONTHLY_REPORT_SCHEMA).option("mode", "FAILFAST").csv(path)
 
 
@@ -37,6 +38,7 @@ def share_field(i: int) -> str:
 
 
 def hourly_csv_schema(n_zones: int = N_ZONES) -> str:
+    """Schema of the wide hourly report: hour, one share per zone, tip stats, payment type."""
     shares = ", ".join(f"{share_field(i)} double" for i in range(1, n_zones + 1))
     return f"hour string, {shares}, tip_avg double, tip_stddev double, top_payment_type bigint"
 
@@ -53,6 +55,7 @@ def write_hourly_csv(profile: DataFrame, path: str, overwrite: bool = False, n_z
 
 
 def read_hourly_csv(spark: SparkSession, path: str, n_zones: int = N_ZONES) -> DataFrame:
+    """Read a wide hourly report folder back, gathering the shares into an array."""
     wide = spark.read.schema(hourly_csv_schema(n_zones)).option("mode", "FAILFAST").csv(path)
     return wide.select(
         "hour",

@@ -36,6 +36,7 @@ def mismatched_columns(first: Sequence[str], other: Sequence[str]) -> list[str]:
 
 
 def columns_match(first: Sequence[str], other: Sequence[str]) -> bool:
+    """True when the names are equal in number, spelling, case and order."""
     return list(first) == list(other)
 
 
