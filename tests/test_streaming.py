@@ -63,3 +63,19 @@ def test_watermark_drops_rows_older_than_the_delay(spark, scratch_dir):
     raw_frame(spark, trips(10, 4) + trips(20, 1)).write.mode("append").parquet(table)
     got = {r.hour_start: r.trip_hours for r in streaming.streaming_hourly_counts_with_watermark(spark, data, work).collect()}
     assert got == {dt.datetime(2022, 1, 10, 10): 3, dt.datetime(2022, 1, 20, 10): 3}
+
+
+def test_staged_line_ingest_restarts_without_loss_or_repeat(spark, small_dir, scratch_dir):
+    from tripframe.sources import staged
+    from tripframe.sources.tables import read_table
+
+    lines = read_table(spark, small_dir, "staged_trip_lines")
+    data, work = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "work")
+    table = os.path.join(data, "staged_trip_lines.parquet")
+    half = F.abs(F.hash("file_name", "line")) % 2
+    lines.where(half == 0).coalesce(1).write.mode("append").parquet(table)
+    streaming.streaming_staged_lines_ingest(spark, data, work)
+    lines.where(half == 1).coalesce(1).write.mode("append").parquet(table)
+    result = streaming.streaming_staged_lines_ingest(spark, data, work)
+    expected = Counter(tuple(r) for r in staged.parse_staged_lines(lines).collect())
+    assert Counter(tuple(r) for r in result.collect()) == expected
