@@ -8,6 +8,8 @@ from tripframe.streaming import queries as streaming
 
 CASES = [
     (cleaning.scan_trip_files, cleaning.SCAN_TRIP_FILES_SQL),
+    (cleaning.schema_guard, cleaning.SCHEMA_GUARD_SQL),
+    (cleaning.schema_drift_report, cleaning.SCHEMA_DRIFT_REPORT_SQL),
     (cleaning.harmonize_trip_files, cleaning.HARMONIZE_TRIP_FILES_SQL),
     (cleaning.keep_columns, cleaning.KEEP_COLUMNS_SQL),
     (cleaning.drop_incomplete, cleaning.DROP_INCOMPLETE_SQL),
@@ -47,6 +49,7 @@ CASES = [
     (late.monthly_tip_ratio_with_late_trips, late.MONTHLY_TIP_RATIO_WITH_LATE_TRIPS_SQL),
     (late.hourly_profile_with_late_trips, late.HOURLY_PROFILE_WITH_LATE_TRIPS_SQL),
     (late.resent_trip_rows, late.RESENT_TRIP_ROWS_SQL),
+    (late.restate_monthly_report, late.RESTATE_MONTHLY_REPORT_SQL),
     (analytics.monthly_tip_ratio_by_zone, analytics.MONTHLY_TIP_RATIO_BY_ZONE_SQL),
     (analytics.monthly_tip_ratio_by_borough, analytics.MONTHLY_TIP_RATIO_BY_BOROUGH_SQL),
     (analytics.hourly_borough_shares, analytics.HOURLY_BOROUGH_SHARES_SQL),

@@ -227,3 +227,37 @@ SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, t
        Airport_fee AS airport_fee, 'trip_records_late' AS source
 FROM trip_records_late
 """
+
+# Column names and Spark type names of the two trip files, from DuckDB's catalogue.
+_FILE_COLUMNS_SQL = """
+SELECT table_name, ordinal_position AS pos, column_name AS name, lower(column_name) AS key,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                      ELSE lower(data_type) END AS type
+FROM information_schema.columns
+WHERE table_name IN ('trip_records', 'trip_records_late')
+"""
+
+SCHEMA_GUARD_SQL = f"""
+WITH c AS ({_FILE_COLUMNS_SQL}),
+f AS (SELECT pos, name FROM c WHERE table_name = 'trip_records')
+SELECT c.table_name AS input_name,
+       CAST(CASE c.table_name WHEN 'trip_records' THEN 1 ELSE 2 END AS BIGINT) AS position,
+       count(*) = (SELECT count(*) FROM f) AND count(*) FILTER (WHERE f.name IS DISTINCT FROM c.name) = 0
+         AS columns_match,
+       coalesce(list(c.name ORDER BY c.pos) FILTER (WHERE f.name IS DISTINCT FROM c.name), [])
+         AS mismatched_columns
+FROM c LEFT JOIN f ON f.pos = c.pos
+GROUP BY c.table_name
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH c AS ({_FILE_COLUMNS_SQL}),
+a AS (SELECT * FROM c WHERE table_name = 'trip_records'),
+b AS (SELECT * FROM c WHERE table_name = 'trip_records_late')
+SELECT coalesce(a.key, b.key) AS column_name, a.name AS first_name, a.type AS first_type,
+       b.name AS other_name, b.type AS other_type,
+       CASE WHEN a.key IS NULL OR b.key IS NULL THEN 'missing' WHEN a.type <> b.type THEN 'type'
+            WHEN a.name <> b.name THEN 'case' ELSE 'same' END AS status
+FROM a FULL JOIN b ON a.key = b.key
+"""

@@ -314,3 +314,16 @@ SELECT strftime(tpep_dropoff_datetime, '%Y-%m') AS month, count(*) AS late_rows,
        count(*) FILTER (WHERE NOT resent AND NOT kept) AS new_dropped_rows
 FROM r GROUP BY ALL
 """
+
+_BASE_MONTHLY_SQL = f"""
+SELECT month, avg(ratio) AS avg_tip_ratio, count(*) AS trip_count
+FROM ({qualifying_sql(clean_trips_sql())}) q GROUP BY month
+"""
+
+RESTATE_MONTHLY_REPORT_SQL = f"""
+SELECT n.month, n.avg_tip_ratio, n.trip_count,
+       b.month IS NULL OR b.trip_count <> n.trip_count
+         OR abs(b.avg_tip_ratio - n.avg_tip_ratio) > 1e-12 * greatest(abs(b.avg_tip_ratio), abs(n.avg_tip_ratio))
+         AS restated
+FROM ({MONTHLY_TIP_RATIO_WITH_LATE_TRIPS_SQL}) n LEFT JOIN ({_BASE_MONTHLY_SQL}) b ON b.month = n.month
+"""
