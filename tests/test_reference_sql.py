@@ -3,7 +3,7 @@
 import pytest
 
 from tests.duck import assert_matches
-from tripframe.plans import analytics, approx, cleaning, jobs, late, quality, reports
+from tripframe.plans import analytics, approx, cleaning, jobs, late, models, quality, reports
 from tripframe.streaming import queries as streaming
 
 CASES = [
@@ -70,6 +70,7 @@ CASES = [
     (approx.approx_top_pickup_zones, approx.APPROX_TOP_PICKUP_ZONES_SQL),
     (late.late_delivery_summary, late.LATE_DELIVERY_SUMMARY_SQL),
     (analytics.zone_flow_matrix, analytics.ZONE_FLOW_MATRIX_SQL),
+    (models.zone_flow_pagerank, models.ZONE_FLOW_PAGERANK_SQL),
     (streaming.streaming_clean_trips, cleaning.CLEAN_TRIPS_QUERY_SQL),
     (streaming.streaming_monthly_tip_ratio, reports.MONTHLY_TIP_RATIO_SQL),
     (streaming.streaming_hourly_zone_counts, reports.HOURLY_ZONE_COUNTS_SQL),

@@ -281,3 +281,28 @@ def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = edges.unionByName(spark.createDataFrame([(1, 1, 0.0)], "src bigint, dst bigint, w double"))
     edges = edges.withColumn("graph", F.lit(1))
     return edges.groupBy("graph").applyInPandas(pagerank_solver(), "zone_id bigint, rank double")
+
+
+# DuckDB SQL reaching the same ranks by 300 rounds of power iteration from the uniform
+# vector (the error shrinks by 0.85 per round), dangling zones spreading their rank evenly.
+ZONE_FLOW_PAGERANK_SQL = """
+WITH RECURSIVE
+e AS (SELECT CAST(PULocationID AS BIGINT) AS src, CAST(DOLocationID AS BIGINT) AS dst, CAST(count(*) AS DOUBLE) AS w
+      FROM trip_records
+      WHERE tpep_pickup_datetime >= TIMESTAMP '2021-12-01' AND tpep_pickup_datetime < TIMESTAMP '2022-03-01'
+        AND PULocationID BETWEEN 1 AND 265 AND DOLocationID BETWEEN 1 AND 265
+      GROUP BY ALL),
+p AS (SELECT e.src, e.dst, e.w / sum(e.w) OVER (PARTITION BY e.src) AS pr FROM e),
+r(it, zone_id, rank) AS (
+  SELECT 0, CAST(range AS BIGINT), 1.0 / 265 FROM range(1, 266)
+  UNION ALL
+  SELECT it, zone_id, rank FROM (
+    SELECT n.it + 1 AS it, n.zone_id,
+           0.15 / 265 + 0.85 * (coalesce(c.inflow, 0)
+             + (SELECT coalesce(sum(d.rank), 0) FROM r d WHERE d.zone_id NOT IN (SELECT src FROM p)) / 265) AS rank
+    FROM r n
+    LEFT JOIN (SELECT p.dst, sum(s.rank * p.pr) AS inflow FROM r s JOIN p ON p.src = s.zone_id GROUP BY p.dst) c
+      ON c.dst = n.zone_id
+  ) WHERE it <= 300)
+SELECT zone_id, rank FROM r WHERE it = 300
+"""
