@@ -70,6 +70,7 @@ CASES = [
     (approx.approx_top_pickup_zones, approx.APPROX_TOP_PICKUP_ZONES_SQL),
     (late.late_delivery_summary, late.LATE_DELIVERY_SUMMARY_SQL),
     (analytics.zone_flow_matrix, analytics.ZONE_FLOW_MATRIX_SQL),
+    (analytics.hourly_profile_by_borough, analytics.HOURLY_PROFILE_BY_BOROUGH_SQL),
     (models.zone_flow_pagerank, models.ZONE_FLOW_PAGERANK_SQL),
     (streaming.streaming_clean_trips, cleaning.CLEAN_TRIPS_QUERY_SQL),
     (streaming.streaming_monthly_tip_ratio, reports.MONTHLY_TIP_RATIO_SQL),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripframe.config import CARD_PAYMENT, DEFAULT_PERIOD, PAYMENT_TYPES, TAXI_ZONES
-from tripframe.functions.columns import checked_zone, month_label
+from tripframe.functions.columns import checked_zone, hour_label, month_label
 from tripframe.operators import hourly, monthly
 from tripframe.operators import quality as quality_ops
 from tripframe.operators.cleaning import qualifying_card_trips
@@ -308,3 +308,57 @@ FROM (
     AND tpep_dropoff_datetime >= TIMESTAMP '2021-12-01' AND tpep_dropoff_datetime < TIMESTAMP '2022-03-01'
   GROUP BY ALL)
 """
+
+
+def hourly_profile_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly profile with boroughs in place of zones, for reports that list no zone.
+
+    Per clock hour: trip_hours; boroughs, the boroughs of the hour's pickup zones in
+    ascending order (a zone missing from the lookup counts as a null borough, listed first);
+    borough_shares, each one's share of the hour's trip-hours in the same order; tip mean and
+    population deviation; the commonest payment type; and top_borough, the borough with the
+    most trip-hours (ties in the same order as the list).
+
+    The zone cells of the hourly profile are built once: the tip statistics come from them
+    and the borough counts from re-adding them per borough, so the trips are read once.
+    """
+    cells = hourly.hour_cells(load_trip_hours(spark, data_dir))
+    prof = hourly.profile_from_cells(cells, "hour_start", check_zones=False)
+    zone_counts = cells.groupBy("hour_start", "zone_id").agg(F.sum("n").alias("n"))
+    zones = _zones(spark, data_dir).select("zone_id", "borough")
+    by_borough = (
+        lookup_join(zone_counts, zones, "zone_id").groupBy("hour_start", "borough").agg(F.sum("n").alias("n"))
+    )
+    per_hour = by_borough.groupBy("hour_start").agg(
+        F.sort_array(F.collect_list(F.struct("borough", "n"))).alias("counts"),
+        F.min_by("borough", F.struct(-F.col("n"), F.col("borough"))).alias("top_borough"),
+    )
+    joined = prof.join(per_hour, "hour_start")
+    return joined.select(
+        hour_label("hour_start").alias("hour"),
+        "trip_hours",
+        F.transform("counts", lambda e: e["borough"]).alias("boroughs"),
+        F.transform("counts", lambda e: e["n"] / F.col("trip_hours")).alias("borough_shares"),
+        "tip_avg",
+        "tip_stddev",
+        "top_payment_type",
+        "top_borough",
+    )
+
+
+HOURLY_PROFILE_BY_BOROUGH_SQL = f"""
+WITH th AS ({TRIP_HOURS_SQL}),
+t AS (SELECT hour_start, count(*) AS trip_hours, avg(tip) AS tip_avg, stddev_pop(tip) AS tip_stddev
+      FROM th GROUP BY ALL),
+p AS (SELECT hour_start, first(payment_type ORDER BY n DESC, payment_type) AS top_payment_type
+      FROM (SELECT hour_start, payment_type, count(*) AS n FROM th GROUP BY ALL) GROUP BY ALL),
+b AS (SELECT th.hour_start, z.Borough AS borough, count(*) AS n
+      FROM th LEFT JOIN taxi_zones z ON z.LocationID = th.zone_id GROUP BY ALL)
+SELECT strftime(t.hour_start, '%Y-%m-%d-%H') AS hour, t.trip_hours,
+       list(b.borough ORDER BY b.borough NULLS FIRST) AS boroughs,
+       list(b.n / t.trip_hours ORDER BY b.borough NULLS FIRST) AS borough_shares,
+       t.tip_avg, t.tip_stddev, p.top_payment_type,
+       first(b.borough ORDER BY b.n DESC, b.borough NULLS FIRST) AS top_borough
+FROM t JOIN p USING (hour_start) JOIN b USING (hour_start)
+GROUP BY t.hour_start, t.trip_hours, t.tip_avg, t.tip_stddev, p.top_payment_type
+"""
