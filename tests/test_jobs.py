@@ -125,3 +125,22 @@ def test_restatement_flags_changed_months_and_rerun_is_stable(spark, small_dir,
 def test_quarantine_and_clean_account_for_every_row(spark, small_dir):
     dropped = quality.quarantine_invalid_trips(spark, small_dir).count()
     assert dropped + load_clean_trips(spark, small_dir).count() == trip_records(spark, small_dir).count()
+
+
+def test_hourly_restatement_matches_merged_profile_and_rerun_is_stable(spark, small_dir, scratch_dir):
+    from tripframe.plans import reports
+
+    table = f"{scratch_dir}/profile"
+    result = {r.hour: r for r in late.restate_hourly_profile(spark, small_dir, table).collect()}
+    merged = {r.hour: r for r in late.hourly_profile_with_late_trips(spark, small_dir).collect()}
+    base = {r.hour: r for r in reports.hourly_profile(spark, small_dir).collect()}
+    assert set(result) == set(merged)
+    for hour, r in result.items():
+        m = merged[hour]
+        assert all(abs(a - b) <= 1e-12 for a, b in zip(r.zone_shares, m.zone_shares))
+        assert r.top_payment_type == m.top_payment_type
+        if hour not in base or base[hour].top_payment_type != m.top_payment_type:
+            assert r.restated
+    files = sorted(os.listdir(table))
+    late.restate_hours(spark, late.hourly_profile_with_late_trips(spark, small_dir), table)
+    assert sorted(os.listdir(table)) == files

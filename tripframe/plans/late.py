@@ -327,3 +327,62 @@ SELECT n.month, n.avg_tip_ratio, n.trip_count,
          AS restated
 FROM ({MONTHLY_TIP_RATIO_WITH_LATE_TRIPS_SQL}) n LEFT JOIN ({_BASE_MONTHLY_SQL}) b ON b.month = n.month
 """
+
+
+PROFILE_TABLE_SCHEMA = (
+    "hour string, zone_shares array<double>, tip_avg double, tip_stddev double, "
+    "top_payment_type bigint, restated boolean, day string"
+)
+
+
+def _with_day(profile: DataFrame) -> DataFrame:
+    return profile.withColumn("day", F.substring("hour", 1, 10))
+
+
+def store_hourly_profile(profile: DataFrame, table: str) -> None:
+    """Store an hourly profile as a table partitioned by day, nothing restated."""
+    sinks.write_by_month(_with_day(profile.withColumn("restated", F.lit(False))), table, month="day")
+
+
+def restate_hours(spark: SparkSession, new_profile: DataFrame, table: str, rel_tol: float = 1e-12) -> None:
+    """Upsert ``new_profile`` into the stored profile, rewriting only days with changed hours.
+
+    An hour changes when it is new, its top payment type differs, or a share or tip
+    statistic moved by more than ``rel_tol`` relative. A rewritten day takes the new
+    profile's hours, flagged ``restated`` where they changed; other days are not touched, so
+    rerunning the merge leaves the table as it is.
+    """
+    stored = sinks.read_table_folder(spark, table, PROFILE_TABLE_SCHEMA)
+    n, s = _with_day(new_profile).alias("n"), stored.alias("s")
+
+    def close(a, b):
+        return F.coalesce(
+            (a == b) | (F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b))), F.lit(False)
+        )
+
+    shares_close = F.coalesce(
+        (F.size("n.zone_shares") == F.size("s.zone_shares"))
+        & F.forall(F.zip_with("n.zone_shares", "s.zone_shares", lambda x, y: close(x, y)), lambda ok: ok),
+        F.lit(False),
+    )
+    same = (
+        F.col("s.hour").isNotNull()
+        & shares_close
+        & close(F.col("n.tip_avg"), F.col("s.tip_avg"))
+        & close(F.col("n.tip_stddev"), F.col("s.tip_stddev"))
+        & F.coalesce(F.col("n.top_payment_type") == F.col("s.top_payment_type"), F.lit(False))
+    )
+    compared = n.join(s, F.col("n.hour") == F.col("s.hour"), "left").select("n.*", (~same).alias("restated"))
+    changed_days = compared.where("restated").select("day").distinct()
+    updates = compared.join(changed_days, "day", "left_semi").select(*[c.split(" ")[0] for c in PROFILE_TABLE_SCHEMA.split(", ")])
+    updates = reliable_checkpoint(updates)
+    if not updates.isEmpty():
+        sinks.write_by_month(updates, table, month="day")
+
+
+def restate_hourly_profile(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Store the hourly profile of the monthly files, then restate it with the late file merged."""
+    table = table_dir or new_work_dir(spark, "hourly-profile-table")
+    store_hourly_profile(hourly.hourly_profile(trip_hours(load_clean_trips(spark, data_dir))), table)
+    restate_hours(spark, hourly_profile_with_late_trips(spark, data_dir), table)
+    return sinks.read_table_folder(spark, table, PROFILE_TABLE_SCHEMA).drop("day")
