@@ -58,9 +58,13 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def ragged(offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Indices of the elements of the given rows of a ragged array, and the offsets of the result."""
-    lengths = offsets[rows + 1] - offsets[rows]
+    return spans(offsets[rows], offsets[rows + 1] - offsets[rows])
+
+
+def spans(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of the elements of spans, one after another, and the offsets of the result."""
     ends = np.concatenate([[0], np.cumsum(lengths)])
-    return np.repeat(offsets[rows] - ends[:-1], lengths) + np.arange(ends[-1]), ends
+    return np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1]), ends
 
 
 def cut(data: np.ndarray, cuts: np.ndarray) -> pa.DictionaryArray:
