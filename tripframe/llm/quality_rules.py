@@ -116,7 +116,7 @@ def cover(names: list[str], values: np.ndarray, bad: np.ndarray, held: np.ndarra
                 limit = (low + above.min()) / 2 if len(above) else low
                 tests += [Test(name, True, float(limit)), Test(name, False, float(limit))]
     tests = sorted(set(tests))
-    passes = np.array([(values[:, names.index(t.feature)] > t.limit) == t.above for t in tests]).reshape(len(tests), -1)
+    passes = np.array([(values[:, names.index(t.feature)] > t.limit) == t.above for t in tests], bool).reshape(len(tests), len(values))
     left, rules = np.ones(len(values), bool), []
 
     def counts(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
