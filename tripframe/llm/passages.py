@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripframe.llm.stored import stored
 from tripframe.llm.text import flat, slices
 from tripframe.sources.tables import read_table
 
@@ -56,17 +57,17 @@ def digests(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """The digest of every chunk of each text: doc, digest."""
+    """The digest of every chunk of each text: _doc, digest."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, offsets = flat(batch["text"])
             starts, _ = chunk_starts(data, offsets)
             owner = np.searchsorted(offsets, starts, side="right") - 1
-            columns = [batch["doc"].take(pa.array(owner)), pa.array(digests(data, starts))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "digest"])
+            columns = [batch["_doc"].take(pa.array(owner)), pa.array(digests(data, starts))]
+            yield pa.RecordBatch.from_arrays(columns, ["_doc", "digest"])
 
-    return docs.select("doc", "text").mapInArrow(split, "doc long, digest long")
+    return docs.select("_doc", F.col("text").cast("string")).mapInArrow(split, "_doc long, digest long")
 
 
 def cut_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -78,17 +79,19 @@ def cut_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -
     Repeats within a document, and between rows of one doc_id, are left alone.
     """
     columns = [c for c in docs.columns if c not in ("removed_words", "removed")]
-    keyed = docs.select(*columns, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc"))
+    keyed = docs.select(*columns, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("_doc"))
     found = chunks(keyed)
     # Counted before the shuffle: a passage in a third of all documents sends a row per task.
-    owners = found.groupBy("digest").agg(F.min("doc").alias("owner"), F.max("doc").alias("other"))
-    repeated = found.join(owners.filter("owner <> other").drop("other"), "digest").filter("doc <> owner")
-    marks = repeated.groupBy("doc").agg(F.collect_set("digest").alias("marked"))
+    # Stored, so that the join reads two plain shuffles and Spark can split the passage's rows.
+    owners = found.groupBy("digest").agg(F.min("_doc").alias("owner"), F.max("_doc").alias("other"))
+    owners = stored(owners.filter("owner <> other").drop("other"), "repeated-chunks")
+    repeated = found.join(owners, "digest").filter("_doc <> owner")
+    marks = repeated.groupBy("_doc").agg(F.collect_set("digest").alias("_marked"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, offsets = flat(batch["text"])
-            marked = batch["marked"]
+            marked = batch["_marked"]
             texts, spans, counts = [], [], []
             for row in range(batch.num_rows):
                 own = data[offsets[row] : offsets[row + 1]]
@@ -109,7 +112,7 @@ def cut_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -
 
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
     schema = f"{fields}, removed_words long, removed array<struct<begin: long, end: long>>"
-    return keyed.join(marks, "doc", "left").select(*columns, "marked").mapInArrow(cut, schema)
+    return keyed.join(marks, "_doc", "left").select(*columns, "_marked").mapInArrow(cut, schema)
 
 
 def repeated_runs(data: np.ndarray, marked: np.ndarray, passage_words: int) -> list[tuple[int, int, int]]:
