@@ -37,6 +37,9 @@ TRIP_BINDING = (
     ("total_amount", "total", "double"),
 )
 
+# The columns that green-taxi files name differently, by trip-record column.
+GREEN_SOURCES = {"pickup_ts": "lpep_pickup_datetime", "dropoff_ts": "lpep_dropoff_datetime"}
+
 TRIP_COLUMNS = tuple(dst for _, dst, _ in TRIP_BINDING)
 TRIP_SCHEMA_DDL = ", ".join(f"{dst} {t}" for _, dst, t in TRIP_BINDING)
 
@@ -51,6 +54,8 @@ STAGED_FIELDS = ("tip", "total", "tolls", "payment_type", "dropoff_ts", "pickup_
 TRIP_RECORDS = "trip_records"
 TRIP_RECORDS_LATE = "trip_records_late"
 STAGED_TRIP_LINES = "staged_trip_lines"
+MONTHLY_FILES = ("trips_2021_12", "trips_2022_01", "trips_2022_02")
+GREEN_TRIPS = "green_trips"
 TAXI_ZONES = "taxi_zones"
 PAYMENT_TYPES = "payment_types"
 

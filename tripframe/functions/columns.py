@@ -101,6 +101,17 @@ def legacy_hour_labels(pickup, dropoff) -> Column:
     )
 
 
+def close(a: Column, b: Column, rel_tol: float) -> Column:
+    """Equal, both NaN, or finite and within ``rel_tol`` relative difference; false if either is null.
+
+    Spark orders NaN above infinity and equal to itself, so a tolerance alone would call a
+    number close to both.
+    """
+    finite = (F.abs(a) < F.lit(float("inf"))) & (F.abs(b) < F.lit(float("inf")))
+    near = F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b))
+    return F.coalesce((a == b) | (finite & near), F.lit(False))
+
+
 def tip_ratio(tip="tip", total="total", tolls="tolls") -> Column:
     """``tip / (total - tolls)``, null when the divisor is zero."""
     divisor = col(total) - col(tolls)

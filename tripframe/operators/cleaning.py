@@ -9,7 +9,7 @@ cleaning runs in one code-generated stage with no shuffle.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,8 +73,22 @@ def bind_trip_record(frame: DataFrame) -> DataFrame:
     return frame.select([F.col(src).cast(t).alias(dst) for src, dst, t in TRIP_BINDING])
 
 
-def clean_frame(frame: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Clean one DataFrame of raw trip rows into trip records; repeated rows stay."""
+def clean_frame(
+    frame: DataFrame, period: Period = DEFAULT_PERIOD, sources: Mapping[str, str] | None = None, name: str = "trip input"
+) -> DataFrame:
+    """Clean one DataFrame of raw trip rows into trip records; repeated rows stay.
+
+    ``sources`` names the source column of trip-record columns for files that spell them
+    differently (``{"pickup_ts": "lpep_pickup_datetime"}``). Columns are found by exact name;
+    a missing one is an error that names it and the input.
+    """
+    if sources:
+        if unknown := sorted(set(sources) - {dst for _, dst, _ in TRIP_BINDING}):
+            raise ValueError(f"no such trip-record columns: {unknown}")
+        bound = {dst: sources.get(dst, src) for src, dst, _ in TRIP_BINDING}
+        if missing := [c for c in bound.values() if c not in frame.columns]:
+            raise ValueError(f"{name} lacks bound columns {missing}")
+        frame = frame.select([F.col(bound[dst]).alias(src) for src, dst, _ in TRIP_BINDING])
     require_columns(frame, USED_COLUMNS)
     kept = keep_columns(frame)
     kept = drop_incomplete(kept, USED_COLUMNS)
@@ -86,6 +100,7 @@ def clean_trips(
     frames: Sequence[DataFrame],
     names: Sequence[str] | None = None,
     period: Period = DEFAULT_PERIOD,
+    sources: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Check the inputs' column names, union them and clean the result.
 
@@ -96,7 +111,7 @@ def clean_trips(
     if not frames:
         raise ValueError("no trip inputs given")
     names = list(names) if names else [f"input {i + 1}" for i in range(len(frames))]
-    return clean_frame(union_checked(frames, names), period)
+    return clean_frame(union_checked(frames, names), period, sources, names[0])
 
 
 def card_trips(trips: DataFrame, card_code: int = CARD_PAYMENT) -> DataFrame:

@@ -275,6 +275,44 @@ FROM dense d JOIN m USING (hour_of_day, zone_id) GROUP BY ALL
 """
 
 
+def peak_under_way(trips: DataFrame) -> DataFrame:
+    """Per clock hour, the most trips under way at one instant and the first such instant.
+
+    A trip is under way from its pickup to just before its dropoff. Starts and ends are summed
+    per hour and instant before the shuffle, so an hour holds at most its instants; a trip
+    carried over from an earlier hour starts anew at the full hour.
+    """
+    last = F.date_trunc("hour", F.col("dropoff_ts") - F.expr("INTERVAL 1 MICROSECOND")).cast("timestamp_ntz")
+    first = F.date_trunc("hour", "pickup_ts").cast("timestamp_ntz")
+    under_way = trips.where("dropoff_ts > pickup_ts").select(
+        "pickup_ts", "dropoff_ts", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
+    )
+    begin = F.struct(F.greatest("pickup_ts", "hour_start").alias("at"), F.lit(1).alias("change"))
+    end = F.struct(F.col("dropoff_ts").alias("at"), F.lit(-1).alias("change"))
+    changes = under_way.select("hour_start", F.explode(F.array(begin, end)).alias("c")).where("c.at < hour_start + INTERVAL 1 HOUR")
+    sums = changes.groupBy("hour_start", "c.at").agg(F.sum("c.change").alias("change"))
+    running = F.sum("change").over(Window.partitionBy("hour_start").orderBy("at"))
+    best = F.max(F.struct("n", (-F.unix_micros(F.col("at").cast("timestamp"))).alias("early"), "at"))
+    return sums.withColumn("n", running).groupBy("hour_start").agg(best.alias("b")).select(
+        "hour_start", F.col("b.n").alias("peak_trips"), F.col("b.at").alias("peak_ts")
+    )
+
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vehicles were needed at once in each hour, and when."""
+    return peak_under_way(load_clean_trips(spark, data_dir))
+
+
+PEAK_TRIPS_UNDER_WAY_SQL = f"""
+WITH t AS (SELECT pickup_ts AS a, dropoff_ts AS b FROM ({CLEAN_TRIPS_SQL}) c WHERE dropoff_ts > pickup_ts),
+e AS (SELECT moment, sum(d) AS d FROM (SELECT a AS moment, 1 AS d FROM t UNION ALL SELECT b, -1 FROM t
+      UNION ALL SELECT h, 0 FROM t, unnest(generate_series(date_trunc('hour', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) s(h)
+      WHERE h > a) u GROUP BY moment),
+r AS (SELECT moment, date_trunc('hour', moment) AS hour_start, sum(d) OVER (ORDER BY moment) AS n FROM e)
+SELECT hour_start, max(n)::BIGINT AS peak_trips, arg_min(moment, (-n, moment)) AS peak_ts FROM r GROUP BY hour_start HAVING max(n) > 0
+"""
+
+
 def zone_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per dropoff month and (pickup zone, dropoff zone) pair, with the pair's share of
     the pickup zone's trips that month: the flows the zone PageRank is built on.

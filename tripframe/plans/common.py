@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tripframe.config import DEFAULT_PERIOD, TRIP_RECORDS, TRIP_RECORDS_LATE, Period
 from tripframe.operators.cleaning import clean_trips
 from tripframe.operators.expand import trip_hours
-from tripframe.sources.tables import read_table
+from tripframe.sources.tables import table_path
+from tripframe.sources.trip_files import read_trip_file
 
 
 def trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trip files of ``data_dir`` as stored."""
-    return read_table(spark, data_dir, TRIP_RECORDS)
+    return read_trip_file(spark, table_path(data_dir, TRIP_RECORDS))
 
 
 def late_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late trip file of ``data_dir`` as stored."""
-    return read_table(spark, data_dir, TRIP_RECORDS_LATE)
+    return read_trip_file(spark, table_path(data_dir, TRIP_RECORDS_LATE))
 
 
 def load_clean_trips(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.config import N_ZONES
+from tripframe.functions.columns import close
 from tripframe.operators import combined
 from tripframe.plans.common import load_clean_trips
 from tripframe.session import new_work_dir
@@ -19,14 +20,8 @@ from tripframe.sources import staged
 REL_TOL = 1e-9
 
 
-def _close(a: Column, b: Column, rel_tol: float) -> Column:
-    """Equal, both NaN, or within ``rel_tol`` relative difference; false if either is null."""
-    near = F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b))
-    return F.coalesce((a == b) | near | (F.isnan(a) & F.isnan(b)), F.lit(False))
-
-
 def _field(name, d: Column, s: Column, is_double: bool, rel_tol: float) -> Column:
-    same = _close(d, s, rel_tol) if is_double else F.coalesce(d == s, F.lit(False))
+    same = close(d, s, rel_tol) if is_double else F.coalesce(d == s, F.lit(False))
     return F.struct(
         (name if isinstance(name, Column) else F.lit(name)).alias("field"),
         d.cast("string").alias("direct_value"),

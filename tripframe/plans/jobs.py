@@ -11,25 +11,34 @@ executor never forces a second pass over the trips.
 
 from __future__ import annotations
 
-from typing import Sequence
+from functools import reduce
+from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripframe.config import DEFAULT_PERIOD, STAGED_TRIP_LINES, TRIP_RECORDS, Period
+from tripframe.config import DEFAULT_PERIOD, GREEN_SOURCES, GREEN_TRIPS, MONTHLY_FILES, STAGED_TRIP_LINES, TRIP_RECORDS, Period
 from tripframe.operators import combined, hourly, monthly
-from tripframe.operators.cleaning import clean_trips
+from tripframe.operators.cleaning import clean_frame, clean_trips
 from tripframe.operators.expand import trip_hours
-from tripframe.plans.common import CLEAN_TRIPS_SQL, load_clean_trips
-from tripframe.session import is_complete, materialize, new_work_dir, remove_own_folder
+from tripframe.plans.common import CLEAN_TRIPS_SQL, load_clean_trips, trip_records
+from tripframe.session import is_complete, materialize, new_work_dir, path_exists, remove_own_folder
 from tripframe.sources import sinks, staged
 from tripframe.sources.tables import read_table, table_path
-from tripframe.sources.trip_files import scan_trip_files
+from tripframe.sources.trip_files import read_trip_file, scan_trip_files
 
 
-def _clean_from_paths(spark: SparkSession, paths: Sequence[str], period: Period) -> DataFrame:
+def _clean_from_paths(
+    spark: SparkSession, paths: Sequence[str], period: Period, sources: Mapping[str, str] | None = None
+) -> DataFrame:
     frames = scan_trip_files(spark, paths)
-    return clean_trips(frames, list(paths), period)
+    return clean_trips(frames, list(paths), period, sources)
+
+
+def require_free(spark: SparkSession, out_dir: str, folders: Sequence[str]) -> None:
+    """Fail before any work if a job would write to a folder that exists."""
+    if taken := [f for f in folders if path_exists(spark, f"{out_dir}/{f}")]:
+        raise FileExistsError(f"{out_dir} already holds {taken}; overwrite them or choose another folder")
 
 
 def write_reports(
@@ -60,9 +69,15 @@ def run_direct_job(
     out_dir: str,
     overwrite: bool = False,
     period: Period = DEFAULT_PERIOD,
+    sources: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Clean the trip files once, write both reports, return the monthly report as written."""
-    write_reports(_clean_from_paths(spark, paths, period), out_dir, overwrite)
+    """Clean the trip files once, write both reports, return the monthly report as written.
+
+    ``sources`` binds trip-record columns to the files' own names, as in ``clean_frame``.
+    """
+    if not overwrite:
+        require_free(spark, out_dir, ["monthly", "hourly"])
+    write_reports(_clean_from_paths(spark, paths, period, sources), out_dir, overwrite)
     return sinks.read_monthly_csv(spark, f"{out_dir}/monthly")
 
 
@@ -73,6 +88,7 @@ def run_staged_job(
     overwrite: bool = False,
     resume: bool = False,
     period: Period = DEFAULT_PERIOD,
+    sources: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Clean, stage as CSV, reload strictly, write both reports; return the monthly report.
 
@@ -80,9 +96,11 @@ def run_staged_job(
     reused and a partial one is rewritten, so a restart after a stop anywhere ends with the
     outputs of an uninterrupted run and never reads a partly written folder.
     """
+    if not (overwrite or resume):
+        require_free(spark, out_dir, ["staged", "monthly", "hourly"])
     staged_dir = f"{out_dir}/staged"
     if not (resume and is_complete(spark, staged_dir)):
-        trips = _clean_from_paths(spark, paths, period)
+        trips = _clean_from_paths(spark, paths, period, sources)
         staged.write_staged(trips, staged_dir, "overwrite" if (overwrite or resume) else "errorifexists")
     write_reports(staged.read_staged(spark, staged_dir), out_dir, overwrite or resume, skip_complete=resume)
     return sinks.read_monthly_csv(spark, f"{out_dir}/monthly")
@@ -94,6 +112,31 @@ def direct_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, o
     return run_direct_job(spark, [table_path(data_dir, TRIP_RECORDS)], out, overwrite)
 
 
+def monthly_files_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Direct job over the three monthly trip files of ``data_dir``; returns the hourly report."""
+    out = out_dir or new_work_dir(spark, "monthly-files-job")
+    run_direct_job(spark, [table_path(data_dir, t) for t in MONTHLY_FILES], out, overwrite)
+    return sinks.read_hourly_csv(spark, f"{out}/hourly")
+
+
+def service_tip_ratios(services: Mapping[str, tuple[DataFrame, Mapping[str, str]]], period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Monthly card tip ratio of several taxi services: service, month, avg_tip_ratio, trip_count.
+
+    ``services`` gives each service's raw trips and its column binding (see ``clean_frame``).
+    """
+    reports = [
+        monthly.monthly_tip_ratio(clean_frame(frame, period, sources, name)).select(F.lit(name).alias("service"), "*")
+        for name, (frame, sources) in services.items()
+    ]
+    return reduce(DataFrame.union, reports)
+
+
+def two_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly card tip ratio of the yellow and the green taxi files side by side."""
+    green = read_trip_file(spark, table_path(data_dir, GREEN_TRIPS))
+    return service_tip_ratios({"yellow": (trip_records(spark, data_dir), {}), "green": (green, GREEN_SOURCES)})
+
+
 def staged_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """Staged job over the monthly trip files of ``data_dir``."""
     out = out_dir or new_work_dir(spark, "staged-job")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.config import DEFAULT_PERIOD, TRIP_RECORDS_LATE, TRIP_SCHEMA_DDL
-from tripframe.functions.columns import month_label
+from tripframe.functions.columns import close, month_label
 from tripframe.operators import duplicates, hourly, monthly
 from tripframe.operators import quality as quality_ops
 from tripframe.operators.cleaning import clean_frame
@@ -132,10 +132,7 @@ def restate_months(spark: SparkSession, new_report: DataFrame, table: str, rel_t
     """
     stored = sinks.read_table_folder(spark, table, REPORT_TABLE_SCHEMA)
     n, s = new_report.alias("n"), stored.alias("s")
-    same = (F.col("s.trip_count") == F.col("n.trip_count")) & (
-        F.abs(F.col("s.avg_tip_ratio") - F.col("n.avg_tip_ratio"))
-        <= F.lit(rel_tol) * F.greatest(F.abs(F.col("s.avg_tip_ratio")), F.abs(F.col("n.avg_tip_ratio")))
-    )
+    same = (F.col("s.trip_count") == F.col("n.trip_count")) & close(F.col("s.avg_tip_ratio"), F.col("n.avg_tip_ratio"), rel_tol)
     changed = n.join(s, F.col("n.month") == F.col("s.month"), "left").where(
         F.col("s.month").isNull() | ~F.coalesce(same, F.lit(False))
     )
@@ -349,31 +346,28 @@ def restate_hours(spark: SparkSession, new_profile: DataFrame, table: str, rel_t
 
     An hour changes when it is new, its top payment type differs, or a share or tip
     statistic moved by more than ``rel_tol`` relative. A rewritten day takes the new
-    profile's hours, flagged ``restated`` where they changed; other days are not touched, so
+    profile's hours, flagged ``restated`` where they changed now or before; other days are not touched, so
     rerunning the merge leaves the table as it is.
     """
     stored = sinks.read_table_folder(spark, table, PROFILE_TABLE_SCHEMA)
     n, s = _with_day(new_profile).alias("n"), stored.alias("s")
 
-    def close(a, b):
-        return F.coalesce(
-            (a == b) | (F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b))), F.lit(False)
-        )
-
     shares_close = F.coalesce(
         (F.size("n.zone_shares") == F.size("s.zone_shares"))
-        & F.forall(F.zip_with("n.zone_shares", "s.zone_shares", lambda x, y: close(x, y)), lambda ok: ok),
+        & F.forall(F.zip_with("n.zone_shares", "s.zone_shares", lambda x, y: close(x, y, rel_tol)), lambda ok: ok),
         F.lit(False),
     )
     same = (
         F.col("s.hour").isNotNull()
         & shares_close
-        & close(F.col("n.tip_avg"), F.col("s.tip_avg"))
-        & close(F.col("n.tip_stddev"), F.col("s.tip_stddev"))
+        & close(F.col("n.tip_avg"), F.col("s.tip_avg"), rel_tol)
+        & close(F.col("n.tip_stddev"), F.col("s.tip_stddev"), rel_tol)
         & F.coalesce(F.col("n.top_payment_type") == F.col("s.top_payment_type"), F.lit(False))
     )
-    compared = n.join(s, F.col("n.hour") == F.col("s.hour"), "left").select("n.*", (~same).alias("restated"))
-    changed_days = compared.where("restated").select("day").distinct()
+    compared = n.join(s, F.col("n.hour") == F.col("s.hour"), "left").select(
+        "n.*", (~same).alias("changed"), (~same | F.coalesce("s.restated", F.lit(False))).alias("restated")
+    )
+    changed_days = compared.where("changed").select("day").distinct()
     updates = compared.join(changed_days, "day", "left_semi").select(*[c.split(" ")[0] for c in PROFILE_TABLE_SCHEMA.split(", ")])
     updates = reliable_checkpoint(updates)
     if not updates.isEmpty():

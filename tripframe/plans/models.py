@@ -9,6 +9,8 @@ entries however many trips feed it.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -25,6 +27,7 @@ from tripframe.operators import hourly
 from tripframe.operators.lookup import lookup_join
 from tripframe.operators.cleaning import in_period, qualifying_card_trips
 from tripframe.plans.common import load_clean_trips, load_trip_hours, trip_records
+from tripframe.session import materialize
 
 CASH_PAYMENT = 2
 
@@ -43,7 +46,7 @@ SEGMENTATIONS = (
     ("pickup_hour", "has_tolls"),
     ("weekday", "pickup_hour"),
 )
-MIN_SEGMENT_TRIPS = 30
+PRIOR_TRIPS = 30  # trips that the global median counts for in a segment
 
 
 def ratio_features(trips: DataFrame) -> DataFrame:
@@ -57,19 +60,17 @@ def ratio_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def fit_segment_medians(train: DataFrame, segments: tuple, min_trips: int = MIN_SEGMENT_TRIPS):
-    """Global median and, per segment with at least ``min_trips`` trips, the segment median."""
+def fit_segment_medians(train: DataFrame, segments: tuple, prior_trips: int = PRIOR_TRIPS):
+    """Global median and each segment's median, drawn to the global one the fewer trips it has."""
     global_median = train.agg(F.percentile_approx("ratio", 0.5, 10_000)).first()[0]
     if not segments:
         return global_median, None
     per = (
         train.groupBy(*segments)
-        .agg(F.percentile_approx("ratio", 0.5, 10_000).alias("segment_median"), F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_trips)
-        .drop("n")
-        .persist()
+        .agg(F.percentile_approx("ratio", 0.5, 10_000).alias("own"), F.count(F.lit(1)).alias("n"))
+        .select(*segments, ((F.col("own") * F.col("n") + F.lit(global_median) * prior_trips) / (F.col("n") + prior_trips)).alias("segment_median"))
     )
-    return global_median, per
+    return global_median, materialize(per, "segment-medians")[0]
 
 
 def predict_segment_medians(frame: DataFrame, model, segments: tuple) -> DataFrame:
@@ -118,6 +119,10 @@ def tip_ratio_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+FIT_TRIPS = 1_000_000
+FIT_PASSES = 200
+
+
 def payment_features(trips: DataFrame) -> DataFrame:
     """Time, duration and amount features for telling card from cash payments."""
     minutes = (F.unix_timestamp("dropoff_ts") - F.unix_timestamp("pickup_ts")) / 60.0
@@ -125,7 +130,8 @@ def payment_features(trips: DataFrame) -> DataFrame:
         {
             "pickup_hour": F.hour("pickup_ts").cast("double"),
             "weekday": F.dayofweek("pickup_ts").cast("double"),
-            "minutes": F.least(F.greatest(minutes, F.lit(0.0)), F.lit(240.0)),
+            "log_minutes": F.log1p(F.greatest(minutes, F.lit(0.0))),
+            "backwards": (minutes < 0).cast("double"),
             "tip_share": F.when(F.col("total") != 0, F.col("tip") / F.col("total")).otherwise(0.0),
             "has_tip": (F.col("tip") != 0).cast("double"),
             "zone_index": F.col("zone_id").cast("double"),
@@ -139,24 +145,29 @@ def card_classifier_pipeline() -> Pipeline:
         inputCols=["zone_index", "pickup_hour"], outputCols=["zone_vec", "hour_vec"], handleInvalid="keep"
     )
     numeric = VectorAssembler(
-        inputCols=["tip", "total", "tolls", "minutes", "tip_share", "has_tip", "weekday"], outputCol="numeric"
+        inputCols=["tip", "total", "tolls", "log_minutes", "backwards", "tip_share", "has_tip", "weekday"], outputCol="numeric"
     )
     scaler = StandardScaler(inputCol="numeric", outputCol="numeric_scaled")
     features = VectorAssembler(inputCols=["zone_vec", "hour_vec", "numeric_scaled"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="is_card", maxIter=50, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol="is_card", maxIter=FIT_PASSES, regParam=0.001)
     return Pipeline(stages=[onehot, numeric, scaler, features, lr])
 
 
-def card_payment_classifier(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFrame:
+def card_payment_classifier(spark: SparkSession, data_dir: str, fit_trips: int = FIT_TRIPS) -> DataFrame:
     """Label every clean trip with its likely payment kind, card or cash.
 
-    The model learns from the clean trips paid by card or cash and scores all clean trips.
+    The model learns from about ``fit_trips`` clean trips paid by card or cash, taken by hash,
+    and scores all clean trips.
     """
     trips = payment_features(load_clean_trips(spark, data_dir))
     labelled = trips.where(F.col("payment_type").isin(CARD_PAYMENT, CASH_PAYMENT)).withColumn(
         "is_card", (F.col("payment_type") == CARD_PAYMENT).cast("double")
     )
-    model = card_classifier_pipeline().fit(labelled)
+    share = min(1.0, fit_trips / max(labelled.count(), 1))
+    chosen = F.pmod(F.xxhash64(*TRIP_COLUMNS), F.lit(1_000_000)) < share * 1_000_000
+    model = card_classifier_pipeline().fit(labelled.where(chosen))
+    if model.stages[-1].summary.totalIterations >= FIT_PASSES:
+        warnings.warn(f"the card classifier did not converge in {FIT_PASSES} passes", stacklevel=2)
     scored = model.transform(trips)
     p_card = vector_to_array("probability")[1]
     return scored.select(

@@ -16,6 +16,7 @@ from tripframe.functions.columns import hour_label, zone_vector
 from tripframe.operators import hourly
 from tripframe.operators.cleaning import clean_frame, qualifying_card_trips
 from tripframe.operators.expand import trip_hours
+from tripframe.plans.common import trip_records
 from tripframe.session import new_work_dir
 from tripframe.sources import staged
 from tripframe.sources.tables import read_table
@@ -23,7 +24,7 @@ from tripframe.streaming import io
 
 
 def _trip_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    schema = read_table(spark, data_dir, TRIP_RECORDS).schema
+    schema = trip_records(spark, data_dir).schema  # fails if the files name columns differently
     return io.file_stream(spark, data_dir, TRIP_RECORDS, schema, max_files_per_trigger)
 
 
