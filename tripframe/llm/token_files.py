@@ -102,11 +102,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int) -> N
     blocks.mapInArrow(code, BLOCK_SCHEMA + "control binary, data binary").write.option("compression", "zstd").parquet(f"{path}/blocks")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of a folder of token files: doc_id, shard, block, n_tokens, start and ids.
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """Documents of a folder of token files: doc_id, shard, block, n_tokens, start, ids_crc32, ids.
 
     ``start`` counts the ids of all documents before; ``ids`` are little-endian unsigned
-    32-bit integers.
+    32-bit integers and ``ids_crc32`` is their checksum. Without ``with_ids`` they stay in
+    the Python workers and ``ids`` is null.
     """
     ranks = spark.read.parquet(f"{path}/ids").collect()
     ids = np.zeros(len(ranks), "<u4")
@@ -115,13 +116,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ends = np.cumsum(row["lengths"])
-                data = ids[decode_bytes(row["control"], row["data"], int(ends[-1]))].tobytes()
                 n = np.array(row["lengths"], np.int64)
-                column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(n), [None, pa.py_buffer(np.append(0, ends * 4)), pa.py_buffer(data)])
+                ends = np.append(0, np.cumsum(n)) * 4
+                data = ids[decode_bytes(row["control"], row["data"], int(n.sum()))].tobytes()
+                view, bounds = memoryview(data), ends.tolist()
+                crc = [zlib.crc32(view[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+                blobs = pa.nulls(len(n), pa.binary())
+                if with_ids:
+                    blobs = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(data)]).cast(pa.binary())
+                numbers = [pa.array(x, pa.int64()) for x in ([row["shard"]] * len(n), [row["block"]] * len(n), n, ends[:-1] // 4, crc)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array([row["shard"]] * len(n)), pa.array([row["block"]] * len(n)), pa.array(n), pa.array(ends - n), column.cast(pa.binary())],
-                    ["doc_id", "shard", "block", "n_tokens", "within", "ids"],
+                    [pa.array(row["doc_ids"], pa.int64()), *numbers, blobs], ["doc_id", "shard", "block", "n_tokens", "within", "ids_crc32", "ids"]
                 )
 
     blocks = spark.read.parquet(f"{path}/blocks")
@@ -133,8 +138,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     within = F.sum("size").over(Window.partitionBy("shard").orderBy("block").rowsBetween(*earlier))
     first = sizes.withColumn("_block", F.coalesce(within, F.lit(0))).join(shards, "shard")
     first = first.select("shard", "block", (F.col("_shard") + F.col("_block")).alias("_first"))
-    docs = blocks.mapInArrow(decode, "doc_id long, shard long, block long, n_tokens long, within long, ids binary")
-    return docs.join(first, ["shard", "block"]).select("doc_id", "shard", "block", "n_tokens", (F.col("_first") + F.col("within")).alias("start"), "ids")
+    docs = blocks.mapInArrow(decode, "doc_id long, shard long, block long, n_tokens long, within long, ids_crc32 long, ids binary")
+    return docs.join(first, ["shard", "block"]).select("doc_id", "shard", "block", "n_tokens", (F.col("_first") + F.col("within")).alias("start"), "ids_crc32", "ids")
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -142,4 +147,4 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     path = new_work_dir(spark, "token-files")
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, path, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end=2)
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, path, with_ids=False).select("doc_id", "start", "n_tokens", "ids_crc32")
