@@ -31,7 +31,7 @@ class TextEncoder:
 
     def __init__(self, path: str, ordinary: bool = False, remembered: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
@@ -43,35 +43,42 @@ class TextEncoder:
         cutter = (described["pre_tokenizer"] or {}).get("type")
         self.spaced = described["normalizer"] is None and cutter == "ByteLevel"
         self.folded = normal == ["NFC", "Replace", "Lowercase"] and cutter == "Sequence"
+        # For pieces of letters that are normal already and only have to be told apart.
+        self.letters = Tokenizer.from_file(path)
+        if self.spaced or self.folded:
+            cut = pre_tokenizers.Split(" ", "merged_with_next") if self.spaced else pre_tokenizers.WhitespaceSplit()
+            self.letters.normalizer = normalizers.Sequence([])
+            self.letters.pre_tokenizer = pre_tokenizers.Sequence([cut, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+            self.letters.no_truncation()
+            self.letters.no_padding()
         self.remembered = remembered
         self.known: dict[str, list[int]] = {}
 
-    def _library(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _library(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def _joined(self, words: list[str], size: int = 200) -> list[list[int]]:
+    def _joined(self, words: list[str], size: int = 200) -> list[bytes]:
         """Ids of pieces of letters, encoded ``size`` at a time: a call for each costs twice as much."""
         ids = []
         texts = [("" if self.spaced else " ").join(words[i : i + size]) for i in range(0, len(words), size)]
-        for e in self.tokenizer.encode_batch(texts, add_special_tokens=False):
-            flat, word = e.ids, np.array(e.word_ids)
-            ends = [0, *(np.flatnonzero(word[1:] != word[:-1]) + 1).tolist(), len(flat)]
+        for e in self.letters.encode_batch(texts, add_special_tokens=False):
+            flat, word = np.array(e.ids, "<u4").tobytes(), np.array(e.word_ids)
+            ends = [0, *(4 * np.flatnonzero(word[1:] != word[:-1]) + 4).tolist(), len(flat)]
             ids += [flat[a:b] for a, b in itertools.pairwise(ends)]
         return ids
 
-    def _pieces(self, distinct: list[str]) -> list[list[int]]:
+    def _pieces(self, distinct: list[str]) -> list[bytes]:
         known = self.known
         unseen = [p for p in distinct if p not in known]
+        if len(known) + len(unseen) > self.remembered:
+            known = {p: known[p] for p in distinct if p in known}
         letters = [p for p in unseen if (p[1:].isalpha() and p[0] == " " if self.spaced else p.isalpha())]
-        found = dict(zip(letters, self._joined(letters), strict=True))
-        others = [p for p in unseen if p not in found]
-        found.update(zip(others, self._library(others), strict=True))
-        ids = [found[p] if p in found else known[p] for p in distinct]
-        if len(known) + len(found) > self.remembered:
-            known.clear()
-        if len(found) <= self.remembered:
-            known.update(found)
-        return ids
+        known.update(zip(letters, self._joined(letters), strict=True))
+        others = [p for p in unseen if p not in known]
+        known.update(zip(others, self._library(others), strict=True))
+        self.known = known if len(known) <= self.remembered else {}
+        return [known[p] for p in distinct]
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows end to end (uint32) and the offset of each row; null: no ids."""
@@ -82,7 +89,7 @@ class TextEncoder:
         plain = pc.if_else(pa.array(whole), "", column) if whole.any() else column
         if self.folded:
             # The library lowers letter by letter, so a capital sigma never becomes a final one.
-            lowered = (unicodedata.normalize("NFC", t).replace("Σ", "σ").lower() for t in plain.to_pylist())
+            lowered = (t.lower() if t.isascii() else unicodedata.normalize("NFC", t).replace("Σ", "σ").lower() for t in plain.to_pylist())
             plain = pa.array(lowered, pa.large_string())
         codes, rows, distinct = subword_pieces(plain, self.spaced)
         ids, offsets = flatten(self._pieces(distinct.to_pylist()))
@@ -99,10 +106,10 @@ class TextEncoder:
         return np.concatenate([ids, more])[index], ends
 
 
-def flatten(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Flat uint32 values and offsets of a list of lists."""
-    offsets = np.concatenate([[0], np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)))])
-    return np.fromiter(itertools.chain.from_iterable(lists), np.uint32, offsets[-1]), offsets
+def flatten(ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids end to end, and the offset of each item's."""
+    ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
+    return np.frombuffer(b"".join(ids), "<u4"), np.append(0, ends // 4)
 
 
 @functools.lru_cache(maxsize=4)
