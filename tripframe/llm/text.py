@@ -22,7 +22,7 @@ LETTER, NUMBER, SPACE = 1, 2, 3
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 # Bytes of text worked on at once; bounds a Python worker's memory whatever the rows' sizes.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 
 
 class Pieces(NamedTuple):

@@ -52,6 +52,17 @@ def decode_bytes(control: bytes, data: bytes, n: int) -> np.ndarray:
     return values
 
 
+def narrow(ids: np.ndarray) -> np.ndarray:
+    """The ids in two bytes each where they fit, else in four."""
+    return ids.astype("<u2" if not len(ids) or ids.max() < 1 << 16 else "<u4")
+
+
+def widths_read(blob: pa.Scalar, lengths: pa.Scalar) -> np.ndarray:
+    """Ids of a block that ``narrow`` stored; their number tells their width."""
+    data, n = blob.as_buffer(), int(lengths.values.to_numpy().sum())
+    return np.frombuffer(data, "<u4" if len(data) == 4 * n else "<u2")
+
+
 def _block(shard, block, names, lengths, *blobs: bytes) -> pa.RecordBatch:
     lists = [pa.array([x], pa.list_(pa.int64())) for x in (names, lengths)]
     columns = [pa.array([shard]), pa.array([block]), *lists, *(pa.array([b], pa.binary()) for b in blobs)]
@@ -69,13 +80,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int) -> N
         encode, shard = encoder(tokenizer).encode, TaskContext.get().partitionId()
         for block, batch in enumerate(slices(batches)):
             ids, offsets = with_end(*encode(batch["text"]), end)
-            yield _block(shard, block, batch["doc_id"], np.diff(offsets), ids.astype("<u4").tobytes())
+            yield _block(shard, block, batch["doc_id"], np.diff(offsets), narrow(ids).tobytes())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for blob in batch["ids"]:
-                n = np.bincount(np.frombuffer(blob.as_py(), "<u4"), minlength=len(total))
+            for i in range(batch.num_rows):
+                n = np.bincount(widths_read(batch["ids"][i], batch["lengths"][i]), minlength=len(total))
                 n[: len(total)] += total
                 total = n
         seen = np.flatnonzero(total)
@@ -83,9 +94,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int) -> N
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                coded = encode_bytes(rank[np.frombuffer(row["ids"], "<u4")])
-                yield _block(row["shard"], row["block"], row["doc_ids"], row["lengths"], *coded)
+            for i in range(batch.num_rows):
+                coded = encode_bytes(rank[widths_read(batch["ids"][i], batch["lengths"][i])])
+                yield _block(*(batch[c][i].as_py() for c in ("shard", "block", "doc_ids", "lengths")), *coded)
 
     spark = docs.sparkSession
     # Texts move once, before tokenizing; equal doc_ids are told apart so that none fills a task.
@@ -93,7 +104,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int) -> N
     ordered = ordered.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id")
     blocks = stored(ordered.mapInArrow(tokenize, BLOCK_SCHEMA + "ids binary"), "token-ids")
     # At most one row per id of the vocabulary reaches the driver.
-    counts = blocks.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    counts = blocks.select("ids", "lengths").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     ids = [r["id"] for r in sorted(counts, key=lambda r: (-r["n"], r["id"]))]
     rank = np.zeros(max(ids, default=0) + 1, np.uint32)
     rank[ids] = np.arange(len(ids))
@@ -115,7 +126,8 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = {c: batch[c][i].as_py() for c in batch.schema.names}  # one block at a time
                 n = np.array(row["lengths"], np.int64)
                 ends = np.append(0, np.cumsum(n)) * 4
                 data = ids[decode_bytes(row["control"], row["data"], int(n.sum()))].tobytes()
