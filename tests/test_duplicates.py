@@ -2,7 +2,9 @@
 
 from collections import Counter
 
-from tripframe.operators import duplicates
+from pyspark.sql import functions as F
+
+from tripframe.operators import duplicates, reversals
 
 SCHEMA = "a bigint, b double, c string"
 # Invented rows with nulls, NaN and repeats.
@@ -51,3 +53,29 @@ def test_counts_in_agree_with_and_without_broadcast(spark):
     a, b = _count(BASE), _count(LATE)
     expected = Counter({k + (a[k],): 1 for k in a if b[k] > 0})
     assert Counter(_key(r) for r in small) == expected == Counter(_key(r) for r in large)
+
+
+def test_large_probes_filter_the_base_before_any_shuffle(spark):
+    base = spark.range(1000).selectExpr("id AS a", "CAST(id AS DOUBLE) AS b", "CAST(id AS STRING) AS c")
+    late = base.where("a % 100 = 0")
+    likely = duplicates.with_likely_match(base, late, "likely").where("likely")
+    assert {r.a for r in likely.collect()} == set(range(0, 1000, 100))
+    plan = likely._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_reversals_cancel_as_many_equal_charges(spark):
+    # Invented rows (place, fare, total): three equal charges with two reversals, a lone reversal,
+    # a lone charge, and totals that are neither.
+    nan = float("nan")
+    rows = [("p", 5.0, 6.0)] * 3 + [("p", -5.0, -6.0)] * 2 + [("q", -1.0, -1.0), ("r", 0.0, 2.0), ("r", -0.0, -2.0)]
+    rows += [("s", 3.0, 3.0), ("t", 1.0, None), ("t", 1.0, nan), ("t", 1.0, 0.0), (None, None, 4.0), (None, None, -4.0)]
+    frame, money = spark.createDataFrame(rows, "place string, fare double, total double"), ["fare", "total"]
+
+    def left(frame):
+        untouched, counts = reversals.reversal_classes(frame, money, "total")
+        pairs = F.least("_charges", "_reversals")
+        return untouched.unionByName(reversals.expand_classes(counts, money, F.col("_charges") - pairs, F.col("_reversals") - pairs))
+
+    expected = _count([("p", 5.0, 6.0), ("q", -1.0, -1.0), ("s", 3.0, 3.0), ("t", 1.0, None), ("t", 1.0, nan), ("t", 1.0, 0.0)])
+    assert _count(left(frame).collect()) == expected == _count(left(left(frame)).collect())

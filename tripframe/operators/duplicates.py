@@ -19,6 +19,9 @@ from tripframe.operators.lookup import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT
 # Largest number of copies one generated row expands to inside a single task.
 COPIES_PER_CHUNK = 10_000
 
+# Bits that mark the hashes of a table's rows: about 32 MB when broadcast.
+HASH_BITS = 26
+
 
 def dedup(frame: DataFrame) -> DataFrame:
     """One row per distinct row; every input row has its equal in the output."""
@@ -59,6 +62,21 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns: Sequence[str]) -
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
+def with_likely_match(frame: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add the flag ``name``: false only for rows of ``frame`` that equal no row of ``keys``.
+
+    Each row of ``keys`` sets one of 2^HASH_BITS bits by its hash. The bits, at most 2^HASH_BITS
+    / 64 words however many rows there are, are broadcast, so ``frame`` is not shuffled.
+    Both inputs have the same columns and types.
+    """
+    bit = F.pmod(F.xxhash64(*frame.columns), F.lit(1 << HASH_BITS))
+    place = "CAST(_bit & 63 AS INT)"
+    words = keys.select(bit.alias("_bit")).groupBy(F.shiftright("_bit", 6).alias("_word"))
+    words = words.agg(F.expr(f"bit_or(shiftleft(1L, {place}))").alias("_bits"))
+    marked = frame.withColumn("_bit", bit).withColumn("_word", F.shiftright("_bit", 6)).join(F.broadcast(words), "_word", "left")
+    return marked.select(*frame.columns, F.expr(f"coalesce((shiftright(_bits, {place}) & 1) = 1, false)").alias(name))
+
+
 def counts_in(
     frame: DataFrame,
     probe: DataFrame,
@@ -69,9 +87,9 @@ def counts_in(
     """Copy counts of ``frame``'s rows, only for rows that also occur in ``probe``.
 
     When ``probe``'s distinct rows are measured small enough to broadcast, ``frame`` is
-    filtered against them map-side first, so only matching rows are shuffled. Otherwise
-    copies are counted before the join (combined map-side), so both join sides hold
-    distinct rows and a row with a huge number of copies is one join key, not a hot one.
+    filtered against them map-side first, so only matching rows are shuffled. Otherwise it is
+    filtered map-side by row hashes, and the copies of what is left are counted before the join,
+    so a row with a huge number of copies is one join key, not a hot one.
     """
     cols = frame.columns
     keys = probe.select(*cols).dropDuplicates()
@@ -80,7 +98,8 @@ def counts_in(
         bkeys = F.broadcast(keys)
         present = frame.join(bkeys, null_safe_match(frame, keys, cols), "left_semi")
         return copy_counts(present, name)
-    counts = copy_counts(frame, name)
+    likely = with_likely_match(frame, keys, "_likely").where("_likely").drop("_likely")
+    counts = copy_counts(likely, name)
     return counts.join(keys, null_safe_match(counts, keys, cols), "left_semi")
 
 
@@ -105,6 +124,7 @@ def merge_resends(base: DataFrame, late: DataFrame) -> DataFrame:
 def resent_rows(late: DataFrame, base: DataFrame) -> DataFrame:
     """Rows of ``late`` equal to at least one ``base`` row, with ``base_copies``."""
     cols = late.columns
-    base_counts = counts_in(base, late, "base_copies")
-    joined = late.join(base_counts, null_safe_match(late, base_counts, cols), "inner")
-    return joined.select(*[late[c] for c in cols], base_counts["base_copies"])
+    late_counts = copy_counts(late, "_late_copies")
+    base_counts = counts_in(base, late_counts.drop("_late_copies"), "base_copies")
+    joined = late_counts.join(base_counts, null_safe_match(late_counts, base_counts, cols), "inner")
+    return replicate(joined.select(*[late_counts[c] for c in cols], "base_copies", "_late_copies"), "_late_copies")

@@ -17,10 +17,11 @@ deviations), which is stable where sum(x^2)/n - mean^2 would round below zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripframe.functions.columns import checked_zone, hour_label, zone_vector
+from tripframe.session import materialize
 
 
 def _nan():
@@ -42,6 +43,25 @@ def hour_cells(trip_hours: DataFrame, key: str = "hour_start") -> DataFrame:
     )
 
 
+def with_deviations(cells: DataFrame, key: str) -> DataFrame:
+    """Add the key's count and tip sum, and each cell's squared deviations from the key's mean."""
+    by_key = Window.partitionBy(key)
+    x = cells.withColumns({"key_n": F.sum("n").over(by_key), "key_tip_sum": F.sum("tip_sum").over(by_key)})
+    from_mean = F.col("tip_sum") / F.col("n") - F.col("key_tip_sum") / F.col("key_n")
+    return x.withColumn("dev", F.col("tip_m2") + F.col("n") * F.pow(from_mean, 2))
+
+
+def merged_moments() -> list[Column]:
+    """Aggregates that merge cells with deviations into the tip moments of their key."""
+    return [
+        F.max("key_n").alias("trip_hours"),
+        F.max("key_tip_sum").alias("tip_sum"),
+        F.sum("dev").alias("tip_m2"),
+        F.min("tip_min").alias("tip_min"),
+        F.max("tip_max").alias("tip_max"),
+    ]
+
+
 def profile_from_cells(cells: DataFrame, key: str = "hour_start", check_zones: bool = True) -> DataFrame:
     """Per key: trip_hours, tip_avg, tip_stddev, top_payment_type, top_zone_id, zone_counts.
 
@@ -50,28 +70,13 @@ def profile_from_cells(cells: DataFrame, key: str = "hour_start", check_zones: b
     """
     if check_zones:
         cells = cells.withColumn("zone_id", checked_zone("zone_id"))
-    by_key = Window.partitionBy(key)
     by_zone = Window.partitionBy(key, "zone_id")
     by_pay = Window.partitionBy(key, "payment_type")
-    x = cells.repartition(key).withColumns(
-        {
-            "key_n": F.sum("n").over(by_key),
-            "key_tip_sum": F.sum("tip_sum").over(by_key),
-            "zone_n": F.sum("n").over(by_zone),
-            "pay_n": F.sum("n").over(by_pay),
-        }
-    )
-    x = x.withColumn(
-        "dev",
-        F.col("tip_m2")
-        + F.col("n") * F.pow(F.col("tip_sum") / F.col("n") - F.col("key_tip_sum") / F.col("key_n"), 2),
+    x = with_deviations(cells.repartition(key), key).withColumns(
+        {"zone_n": F.sum("n").over(by_zone), "pay_n": F.sum("n").over(by_pay)}
     )
     agg = x.groupBy(key).agg(
-        F.max("key_n").alias("trip_hours"),
-        F.max("key_tip_sum").alias("tip_sum"),
-        F.sum("dev").alias("tip_m2"),
-        F.min("tip_min").alias("tip_min"),
-        F.max("tip_max").alias("tip_max"),
+        *merged_moments(),
         F.min_by("payment_type", F.struct(-F.col("pay_n"), F.col("payment_type"))).alias("top_payment_type"),
         F.min_by("zone_id", F.struct(-F.col("zone_n"), F.col("zone_id"))).alias("top_zone_id"),
         F.map_from_entries(F.collect_set(F.struct("zone_id", "zone_n"))).alias("zone_counts"),
@@ -182,11 +187,15 @@ def hourly_profile_joined(trip_hours: DataFrame, key: str = "hour_start", label=
     """The hourly profile as three per-hour results joined on the hour.
 
     All three share one key set, so the inner joins lose nothing; this is the composed form
-    the one-pass ``hourly_profile`` must equal.
+    the one-pass ``hourly_profile`` must equal. The trip-hours are read once, into cells kept
+    in the shared folder.
     """
-    vec = hourly_zone_vector(trip_hours, key)
-    tips = hourly_tip_stats(trip_hours, key).drop("trip_hours")
-    pay = hourly_top_payment(trip_hours, key)
+    cells, _ = materialize(hour_cells(trip_hours, key), "hour-cells")
+    trips = F.sum("n").alias("trip_hours")
+    vec = zone_vectors(cells.groupBy(key, "zone_id").agg(trips), key)
+    tips = with_deviations(cells, key).groupBy(key).agg(*merged_moments())
+    tips = tips.select(key, tip_mean_column().alias("tip_avg"), tip_stddev_column().alias("tip_stddev"))
+    pay = top_payment(cells.groupBy(key, "payment_type").agg(trips), key)
     joined = vec.join(tips, key, "inner").join(pay, key, "inner")
     hour = label(key) if label else F.col(key)
     return joined.select(hour.alias("hour"), "zone_shares", "tip_avg", "tip_stddev", "top_payment_type")

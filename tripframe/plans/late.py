@@ -93,8 +93,8 @@ def merge_into_month_table(spark: SparkSession, incoming: DataFrame, table: str)
     """
     existing = sinks.read_table_folder(spark, table, CLEAN_TABLE_SCHEMA)
     incoming = incoming.select(*existing.columns)
-    # Only months receiving rows are read: the broadcast month list prunes the other
-    # month partitions at run time.
+    # Only months receiving rows are read: the broadcast month list, at most the months of the
+    # cleaning period, prunes the other month partitions at run time.
     months = incoming.select("month").distinct()
     existing = existing.join(F.broadcast(months), "month", "left_semi").select(*incoming.columns)
     arriving = duplicates.copy_counts(incoming, "_arriving_copies")
@@ -256,15 +256,20 @@ def late_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     base, late_rows = widened_inputs(spark, data_dir)
     cols = late_rows.columns
     held = duplicates.counts_in(base, late_rows, "_base_copies")
-    flagged = late_rows.join(held, duplicates.null_safe_match(late_rows, held, cols), "left").select(
-        *[late_rows[c] for c in cols], held["_base_copies"].isNotNull().alias("_resent")
+    counted = duplicates.copy_counts(late_rows, "_copies")
+    flagged = counted.join(held, duplicates.null_safe_match(counted, held, cols), "left").select(
+        *[counted[c] for c in cols], "_copies", held["_base_copies"].isNotNull().alias("_resent")
     )
     kept = quality_ops.drop_reason(DEFAULT_PERIOD).isNull()
+
+    def rows(condition):
+        return F.sum(F.when(condition, F.col("_copies")).otherwise(0))
+
     return flagged.groupBy(month_label("tpep_dropoff_datetime").alias("month")).agg(
-        F.count(F.lit(1)).alias("late_rows"),
-        F.count(F.when(F.col("_resent"), 1)).alias("resent_rows"),
-        F.count(F.when(~F.col("_resent") & kept, 1)).alias("new_clean_trips"),
-        F.count(F.when(~F.col("_resent") & ~kept, 1)).alias("new_dropped_rows"),
+        F.sum("_copies").alias("late_rows"),
+        rows(F.col("_resent")).alias("resent_rows"),
+        rows(~F.col("_resent") & kept).alias("new_clean_trips"),
+        rows(~F.col("_resent") & ~kept).alias("new_dropped_rows"),
     )
 
 
