@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ("trip_records", "trip_records_late", "staged_trip_lines", "taxi_zones", "payment_types")
+TABLES = ("trip_records", "trip_records_late", "staged_trip_lines", "taxi_zones", "payment_types", "trips_2021_12", "trips_2022_01", "trips_2022_02")
 
 
 def duck_rows(data_dir, sql):

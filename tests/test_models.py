@@ -1,7 +1,6 @@
 """Learned and graph results checked by held-out accuracy and brute force."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from tripframe.operators import hourly
@@ -10,22 +9,20 @@ from tripframe.plans.common import load_clean_trips, load_trip_hours
 from tripframe.operators.cleaning import qualifying_card_trips
 
 
-def test_pagerank_solve_equals_power_iteration():
+def test_pagerank_solves_its_equation(spark):
     rng = np.random.default_rng(3)
     n = 12
-    edges = pd.DataFrame(
-        {"src": rng.integers(1, n - 2, 60), "dst": rng.integers(1, n + 1, 60), "w": rng.integers(1, 5, 60).astype(float)}
-    )
-    solved = models.pagerank_solver(n)(edges)["rank"].to_numpy()
+    edges = [(int(a), int(b), float(w)) for a, b, w in zip(rng.integers(1, n - 2, 60), rng.integers(1, n, 60), rng.integers(1, 5, 60))]
+    nodes = spark.range(1, n + 1).withColumnRenamed("id", "zone_id")
+    ranks = models.pagerank(spark.createDataFrame(edges, "src bigint, dst bigint, w double"), nodes)
+    r = np.array([x["rank"] for x in ranks.orderBy("zone_id").collect()])
     w = np.zeros((n, n))
-    for s, d, x in edges.itertuples(index=False):
-        w[d - 1, s - 1] += x
+    for a, b, x in edges:
+        w[b - 1, a - 1] += x
     out = w.sum(axis=0)
-    r = np.full(n, 1.0 / n)
-    for _ in range(500):
-        dangling = r[out == 0].sum()
-        r = (1 - 0.85) / n + 0.85 * (w @ np.where(out > 0, r / np.where(out > 0, out, 1), 0) + dangling / n)
-    assert np.allclose(solved, r, atol=1e-12) and abs(solved.sum() - 1) < 1e-12
+    assert (out == 0).any() and (w.sum(axis=1) == 0).any()  # nodes without an edge out, or in
+    passed = w @ np.where(out > 0, r / np.where(out > 0, out, 1), 0) + r[out == 0].sum() / n
+    assert np.abs(r - (0.15 / n + 0.85 * passed)).max() < 1e-11 and abs(r.sum() - 1) < 1e-12
 
 
 def test_pagerank_covers_every_zone(spark, small_dir):

@@ -66,10 +66,12 @@ CASES = [
     (quality.quarantine_invalid_trips, quality.QUARANTINE_INVALID_TRIPS_SQL),
     (quality.dedup_trip_records, quality.DEDUP_TRIP_RECORDS_SQL),
     (quality.duplicate_trip_groups, quality.DUPLICATE_TRIP_GROUPS_SQL),
+    (quality.net_reversed_charges, quality.NET_REVERSED_CHARGES_SQL),
     (approx.approx_distinct_zones_per_hour, approx.APPROX_DISTINCT_ZONES_PER_HOUR_SQL),
     (approx.approx_top_pickup_zones, approx.APPROX_TOP_PICKUP_ZONES_SQL),
     (late.late_delivery_summary, late.LATE_DELIVERY_SUMMARY_SQL),
     (analytics.zone_flow_matrix, analytics.ZONE_FLOW_MATRIX_SQL),
+    (analytics.next_pickup_wait, analytics.NEXT_PICKUP_WAIT_SQL),
     (analytics.hourly_profile_by_borough, analytics.HOURLY_PROFILE_BY_BOROUGH_SQL),
     (models.zone_flow_pagerank, models.ZONE_FLOW_PAGERANK_SQL),
     (streaming.streaming_clean_trips, cleaning.CLEAN_TRIPS_QUERY_SQL),
@@ -95,6 +97,8 @@ def test_query_equals_reference_sql(spark, small_dir, query, sql):
         (late.resent_trip_rows, late.RESENT_TRIP_ROWS_SQL),
         (late.late_delivery_summary, late.LATE_DELIVERY_SUMMARY_SQL),
         (jobs.staged_lines_quarantine, jobs.STAGED_LINES_QUARANTINE_SQL),
+        (quality.net_reversed_charges, quality.NET_REVERSED_CHARGES_SQL),
+        (analytics.next_pickup_wait, analytics.NEXT_PICKUP_WAIT_SQL),
     ],
 )
 def test_odd_tables(spark, data_root, query, sql):

@@ -24,6 +24,7 @@ from tripframe.plans.common import (
     load_trip_hours,
     trip_records,
 )
+from tripframe.session import materialize
 from tripframe.sources.tables import read_table
 
 
@@ -313,6 +314,62 @@ SELECT hour_start, max(n)::BIGINT AS peak_trips, arg_min(moment, (-n, moment)) A
 """
 
 
+def waits_until_pickup(dropoffs: DataFrame, pickups: DataFrame) -> DataFrame:
+    """Per zone and hour of day, the mean time from a dropoff to the zone's next pickup.
+
+    Both inputs have zone_id and ts. Equal moments of a zone are counted map-side first. The next
+    pickup is looked for within the zone's day, and then among the first pickups of its later
+    days, so no task holds more of a busy zone than a day's distinct moments.
+    """
+    events = dropoffs.select("zone_id", "ts", F.lit(1).alias("dropoff")).unionByName(pickups.select("zone_id", "ts", F.lit(0).alias("dropoff")))
+    moments = events.groupBy("zone_id", "ts").agg(
+        F.sum("dropoff").alias("dropoffs"), F.min("dropoff").alias("_least")
+    )
+    pickup = F.when(F.col("_least") == 0, F.col("ts")).alias("pickup")
+    moments, _ = materialize(moments.select("zone_id", F.to_date("ts").alias("day"), "ts", "dropoffs", pickup), "zone-moments")
+    later = Window.partitionBy("zone_id").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    days = moments.groupBy("zone_id", "day").agg(F.min("pickup").alias("first"))
+    days = days.select("zone_id", "day", F.min("first").over(later).alias("next_day_pickup"))
+    rest = Window.partitionBy("zone_id", "day").orderBy("ts").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    found = moments.withColumn("same_day", F.min("pickup").over(rest)).where("dropoffs > 0").join(days, ["zone_id", "day"])
+    wait = F.expr("CAST(CAST(coalesce(same_day, next_day_pickup) - ts AS INTERVAL SECOND) AS DECIMAL(20, 6))").cast("double")
+    found = found.select("zone_id", F.hour("ts").alias("hour_of_day"), "dropoffs", wait.alias("wait"))
+    followed = F.sum(F.when(F.col("wait").isNotNull(), F.col("dropoffs")).otherwise(0))
+    return found.groupBy("zone_id", "hour_of_day").agg(
+        F.sum("dropoffs").alias("dropoffs"),
+        followed.alias("followed"),
+        (F.sum(F.col("wait") * F.col("dropoffs")) / F.nullif(followed, F.lit(0))).alias("avg_wait_seconds"),
+    )
+
+
+def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a dropoff the next clean trip starts in that zone, by hour of day."""
+    trips = trip_records(spark, data_dir).where(quality_ops.drop_reason(DEFAULT_PERIOD).isNull())
+    pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    ended = trips.where(F.col("DOLocationID").isNotNull() & (dropoff > pickup))
+    return waits_until_pickup(
+        ended.select(F.col("DOLocationID").cast("bigint").alias("zone_id"), dropoff.alias("ts")),
+        trips.select(F.col("PULocationID").cast("bigint").alias("zone_id"), pickup.alias("ts")),
+    )
+
+
+NEXT_PICKUP_WAIT_SQL = """
+WITH c AS (
+  SELECT * FROM trip_records
+  WHERE tpep_pickup_datetime >= TIMESTAMP '2021-12-01' AND tpep_pickup_datetime < TIMESTAMP '2022-03-01'
+    AND tpep_dropoff_datetime >= TIMESTAMP '2021-12-01' AND tpep_dropoff_datetime < TIMESTAMP '2022-03-01'
+    AND PULocationID IS NOT NULL AND payment_type IS NOT NULL AND tip_amount IS NOT NULL
+    AND tolls_amount IS NOT NULL AND total_amount IS NOT NULL),
+d AS (SELECT CAST(DOLocationID AS BIGINT) AS zone_id, tpep_dropoff_datetime AS ts FROM c
+      WHERE DOLocationID IS NOT NULL AND tpep_dropoff_datetime > tpep_pickup_datetime),
+p AS (SELECT DISTINCT CAST(PULocationID AS BIGINT) AS zone_id, tpep_pickup_datetime AS ts FROM c)
+SELECT d.zone_id, CAST(hour(d.ts) AS INT) AS hour_of_day, count(*) AS dropoffs, count(p.ts) AS followed,
+       avg(date_diff('microsecond', d.ts, p.ts) / 1e6) AS avg_wait_seconds
+FROM d ASOF LEFT JOIN p ON d.zone_id = p.zone_id AND d.ts <= p.ts
+GROUP BY ALL
+"""
+
+
 def zone_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per dropoff month and (pickup zone, dropoff zone) pair, with the pair's share of
     the pickup zone's trips that month: the flows the zone PageRank is built on.

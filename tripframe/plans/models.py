@@ -1,24 +1,20 @@
 """Learned and graph analytics over trips: tip-ratio model, card classifier, demand
 forecast, hourly clusters and zone-flow PageRank.
 
-The heavy work (feature extraction, grouping, fitting) runs as Spark jobs. Only results
-whose size is fixed by the zone domain, never by the number of trips, are handled whole:
-the PageRank solve works on the aggregated zone-to-zone flow matrix, at most 265 x 265
-entries however many trips feed it.
+Feature extraction, grouping, fitting and the PageRank steps all run as Spark jobs.
 """
 
 from __future__ import annotations
 
 import warnings
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripframe.config import CARD_PAYMENT, DEFAULT_PERIOD, N_ZONES, TRIP_COLUMNS
@@ -27,7 +23,7 @@ from tripframe.operators import hourly
 from tripframe.operators.lookup import lookup_join
 from tripframe.operators.cleaning import in_period, qualifying_card_trips
 from tripframe.plans.common import load_clean_trips, load_trip_hours, trip_records
-from tripframe.session import materialize
+from tripframe.session import materialize, remove_own_folder
 
 CASH_PAYMENT = 2
 
@@ -60,43 +56,41 @@ def ratio_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def fit_segment_medians(train: DataFrame, segments: tuple, prior_trips: int = PRIOR_TRIPS):
-    """Global median and each segment's median, drawn to the global one the fewer trips it has."""
-    global_median = train.agg(F.percentile_approx("ratio", 0.5, 10_000)).first()[0]
-    if not segments:
-        return global_median, None
-    per = (
-        train.groupBy(*segments)
-        .agg(F.percentile_approx("ratio", 0.5, 10_000).alias("own"), F.count(F.lit(1)).alias("n"))
-        .select(*segments, ((F.col("own") * F.col("n") + F.lit(global_median) * prior_trips) / (F.col("n") + prior_trips)).alias("segment_median"))
-    )
-    return global_median, materialize(per, "segment-medians")[0]
+def segment(columns: tuple[str, ...]) -> Column:
+    """A trip's segment as text: the values of ``columns`` behind a word that all trips share."""
+    return F.concat_ws("/", F.lit("all"), *(F.col(c).cast("string") for c in columns))
+
 
+def by_segmentation(trips: DataFrame, segmentations: Sequence[tuple[str, ...]]) -> DataFrame:
+    """Each trip's ratio once per segmentation: ratio, segmentation (its number) and segment."""
+    options = [F.struct(F.lit(i).alias("segmentation"), segment(c).alias("segment")) for i, c in enumerate(segmentations)]
+    return trips.select("ratio", F.inline(F.array(*options)))
 
-def predict_segment_medians(frame: DataFrame, model, segments: tuple) -> DataFrame:
-    """Add ``predicted_ratio``: the trip's segment median, else the global median."""
-    global_median, per = model
-    if per is None:
-        return frame.withColumn("predicted_ratio", F.lit(global_median))
-    joined = lookup_join(frame, per, list(segments))
-    return joined.withColumn(
-        "predicted_ratio", F.coalesce(F.col("segment_median"), F.lit(global_median))
-    ).drop("segment_median")
 
+def fit_segment_medians(
+    train: DataFrame, segmentations: Sequence[tuple[str, ...]], prior_trips: int = PRIOR_TRIPS
+) -> tuple[float | None, DataFrame]:
+    """The overall median and each segment's, drawn to the overall one the fewer trips it has.
 
-def mean_abs_error(frame: DataFrame) -> float:
-    """Mean absolute error of ``predicted_ratio`` against ``ratio``."""
-    return frame.agg(F.avg(F.abs(F.col("predicted_ratio") - F.col("ratio")))).first()[0]
+    All segmentations are fitted in one pass over ``train``; the first must be the empty one.
+    """
+    medians = by_segmentation(train, segmentations).groupBy("segmentation", "segment")
+    medians = medians.agg(F.percentile_approx("ratio", 0.5, 10_000).alias("own"), F.count(F.lit(1)).alias("n"))
+    medians, _ = materialize(medians, "segment-medians")
+    overall = medians.where("segmentation = 0").first()
+    overall = overall["own"] if overall else None
+    blended = (F.col("own") * F.col("n") + F.lit(overall) * prior_trips) / (F.col("n") + prior_trips)
+    return overall, medians.select("segmentation", "segment", blended.alias("segment_median"))
 
 
-def choose_segmentation(fit: DataFrame, validate: DataFrame) -> tuple:
-    """The candidate segmentation with the lowest held-out mean absolute error."""
-    best, best_err = (), None
-    for segments in SEGMENTATIONS:
-        err = mean_abs_error(predict_segment_medians(validate, fit_segment_medians(fit, segments), segments))
-        if best_err is None or err < best_err:
-            best, best_err = segments, err
-    return best
+def choose_segmentation(fit: DataFrame, validate: DataFrame) -> tuple[str, ...]:
+    """The candidate segmentation with the lowest mean absolute error on ``validate``."""
+    overall, medians = fit_segment_medians(fit, SEGMENTATIONS)
+    predicted = lookup_join(by_segmentation(validate, SEGMENTATIONS), medians, ["segmentation", "segment"])
+    error = F.avg(F.abs(F.coalesce("segment_median", F.lit(overall)) - F.col("ratio")))
+    errors = predicted.groupBy("segmentation").agg(error.alias("error"))  # a row per candidate
+    best = errors.where("error IS NOT NULL").orderBy("error", "segmentation").first()
+    return SEGMENTATIONS[best["segmentation"]] if best else ()
 
 
 def tip_ratio_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,11 +101,12 @@ def tip_ratio_model(spark: SparkSession, data_dir: str) -> DataFrame:
     segment gets the training median.
     """
     q = ratio_features(qualifying_card_trips(load_clean_trips(spark, data_dir)))
-    train = q.where(F.col("month").isin("2021-12", "2022-01"))
-    test = q.where(F.col("month") == "2022-02")
-    segments = choose_segmentation(q.where(F.col("month") == "2021-12"), q.where(F.col("month") == "2022-01"))
-    model = fit_segment_medians(train, segments)
-    return predict_segment_medians(test, model, segments).select(*TRIP_COLUMNS, "predicted_ratio")
+    chosen = choose_segmentation(q.where(F.col("month") == "2021-12"), q.where(F.col("month") == "2022-01"))
+    overall, medians = fit_segment_medians(q.where(F.col("month").isin("2021-12", "2022-01")), [(), chosen])
+    medians = medians.where("segmentation = 1").drop("segmentation")
+    test = q.where(F.col("month") == "2022-02").withColumn("segment", segment(chosen))
+    predicted = F.coalesce("segment_median", F.lit(overall)).alias("predicted_ratio")
+    return lookup_join(test, medians, "segment").select(*TRIP_COLUMNS, predicted)
 
 
 # ---------------------------------------------------------------------------
@@ -252,6 +247,8 @@ def hourly_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed
 # ---------------------------------------------------------------------------
 
 DAMPING = 0.85
+STEPS = 4  # power iterations between two writes of the ranks
+TOLERANCE = 1e-12  # largest error of all ranks together
 
 
 def zone_flow_edges(raw: DataFrame, n_zones: int = N_ZONES) -> DataFrame:
@@ -263,35 +260,40 @@ def zone_flow_edges(raw: DataFrame, n_zones: int = N_ZONES) -> DataFrame:
     return valid.groupBy(pu.alias("src"), do.alias("dst")).agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def pagerank_solver(n: int = N_ZONES, damping: float = DAMPING):
-    """A pandas function computing the exact PageRank of an n-node weighted edge list.
+def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+    """PageRank of ``nodes`` (zone_id) over weighted edges (src, dst, w) by power iteration.
 
-    It solves r = (1 - d)/n + d (M r) with M column-stochastic and dangling nodes spread
-    uniformly, the fixed point power iteration from the uniform vector converges to. The
-    function is a closure, so Spark ships it to Python workers by value; they need only
-    NumPy and pandas.
+    In a step every node passes its rank along its edges and gets its base share. Ranks of
+    nodes without an edge out spread evenly over all nodes; that raises every rank by one
+    factor, so the steps leave it out and the ranks are scaled to a sum of 1 in the end. Every
+    few steps the ranks are written to the shared folder. Steps shrink the remaining
+    error by ``damping`` at least, which tells from the last change when to stop.
     """
-
-    def solve(edges: pd.DataFrame) -> pd.DataFrame:
-        w = np.zeros((n, n))
-        np.add.at(w, (edges["dst"].to_numpy() - 1, edges["src"].to_numpy() - 1), edges["w"].to_numpy())
-        out = w.sum(axis=0)
-        m = np.where(out > 0, w / np.where(out > 0, out, 1.0), 1.0 / n)
-        r = np.linalg.solve(np.eye(n) - damping * m, np.full(n, (1.0 - damping) / n))
-        r = r / r.sum()
-        return pd.DataFrame({"zone_id": np.arange(1, n + 1, dtype="int64"), "rank": r})
-
-    return solve
+    spark = edges.sparkSession
+    part = damping * F.col("w") / F.sum("w").over(Window.partitionBy("src"))
+    flows, flows_dir = materialize(edges.select(F.col("src").alias("zone_id"), "dst", part.alias("part")), "zone-flows")
+    base = nodes.select("zone_id", F.lit((1 - damping) / max(nodes.count(), 1)).alias("rank"))
+    ranks, ranks_dir, shrink = base, None, damping**STEPS
+    while True:
+        new = ranks
+        for _ in range(STEPS):
+            passed = new.join(flows, "zone_id").select(F.col("dst").alias("zone_id"), (F.col("rank") * F.col("part")).alias("rank"))
+            new = passed.unionByName(base).groupBy("zone_id").agg(F.sum("rank").alias("rank"))
+        new, new_dir = materialize(new, "zone-ranks")
+        moved = F.sum(F.abs(F.col("rank") - F.col("before")))
+        change, total = new.join(ranks.withColumnRenamed("rank", "before"), "zone_id").agg(moved, F.sum("rank")).first()
+        if ranks_dir:
+            remove_own_folder(spark, ranks_dir)
+        ranks, ranks_dir = new, new_dir
+        if not total or change * shrink / (1 - shrink) <= tolerance * total:
+            remove_own_folder(spark, flows_dir)
+            return ranks.select("zone_id", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every zone over the trip flow between zones."""
-    edges = zone_flow_edges(trip_records(spark, data_dir))
-    # A zero-weight edge changes no rank; it keeps the graph's group present when no trip
-    # qualifies, so every zone still gets its (uniform) rank.
-    edges = edges.unionByName(spark.createDataFrame([(1, 1, 0.0)], "src bigint, dst bigint, w double"))
-    edges = edges.withColumn("graph", F.lit(1))
-    return edges.groupBy("graph").applyInPandas(pagerank_solver(), "zone_id bigint, rank double")
+    zones = spark.range(1, N_ZONES + 1).withColumnRenamed("id", "zone_id")
+    return pagerank(zone_flow_edges(trip_records(spark, data_dir)), zones)
 
 
 # DuckDB SQL reaching the same ranks by 300 rounds of power iteration from the uniform

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripframe.operators import duplicates, quality
+from tripframe.config import MONTHLY_FILES
+from tripframe.operators import duplicates, quality, reversals
 from tripframe.plans.common import trip_records
-from tripframe.session import new_work_dir
+from tripframe.session import materialize, new_work_dir
+from tripframe.sources.tables import table_path
+from tripframe.sources.trip_files import scan_trip_files, union_checked
 
 RAW_COLUMNS = (
     "VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, "
@@ -82,3 +86,46 @@ DEDUP_TRIP_RECORDS_SQL = "SELECT DISTINCT * FROM trip_records"
 DUPLICATE_TRIP_GROUPS_SQL = f"""
 SELECT {RAW_COLUMNS}, count(*) AS copies FROM trip_records GROUP BY ALL HAVING count(*) > 1
 """
+
+
+# Columns that a reversal negates.
+REVERSED_MONEY = (
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+    "total_amount", "congestion_surcharge", "airport_fee",
+)
+
+
+def net_reversed_charges(spark: SparkSession, data_dir: str, cancelled_dir: str | None = None) -> DataFrame:
+    """Rows of the monthly files left after charges and their reversals cancel each other.
+
+    The cancelled rows are written to a table of their own, ``cancelled_dir``.
+    """
+    paths = [table_path(data_dir, t) for t in MONTHLY_FILES]
+    rows = union_checked(scan_trip_files(spark, paths), paths)
+    rows = rows.withColumns({c: F.col(c).cast("double") for c in ("passenger_count", "RatecodeID", *REVERSED_MONEY)})
+    untouched, counts = reversals.reversal_classes(rows, REVERSED_MONEY, "total_amount")
+    counts, _ = materialize(counts, "reversal-counts")
+    a, b = F.col("_charges"), F.col("_reversals")
+    pairs = F.least(a, b)
+    cancelled = reversals.expand_classes(counts, REVERSED_MONEY, pairs, pairs)
+    cancelled.write.parquet(cancelled_dir or new_work_dir(spark, "cancelled-charges"))
+    return untouched.unionByName(reversals.expand_classes(counts, REVERSED_MONEY, a - pairs, b - pairs))
+
+
+_SAME_CHARGE = (
+    "VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, RatecodeID, "
+    "store_and_fwd_flag, PULocationID, DOLocationID, payment_type, "
+) + ", ".join(f"{c} * sign + 0.0" for c in REVERSED_MONEY)
+
+NET_REVERSED_CHARGES_SQL = f"""
+WITH r AS (
+  SELECT * REPLACE (CAST(passenger_count AS DOUBLE) AS passenger_count, CAST(RatecodeID AS DOUBLE) AS RatecodeID) FROM (
+    SELECT * FROM trips_2021_12 UNION ALL SELECT * FROM trips_2022_01 UNION ALL SELECT * FROM trips_2022_02) u),
+s AS (SELECT *, CASE WHEN isnan(total_amount) THEN 0 WHEN total_amount > 0 THEN 1 WHEN total_amount < 0 THEN -1 ELSE 0 END AS sign FROM r),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY {_SAME_CHARGE}, sign) AS number,
+         count(*) FILTER (WHERE sign = 1) OVER (PARTITION BY {_SAME_CHARGE}) AS charges,
+         count(*) FILTER (WHERE sign = -1) OVER (PARTITION BY {_SAME_CHARGE}) AS reversals
+  FROM s)
+SELECT * EXCLUDE (sign, number, charges, reversals) FROM n WHERE sign = 0 OR number > least(charges, reversals)
+"""
