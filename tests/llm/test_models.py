@@ -4,6 +4,7 @@ import itertools
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripframe.llm import language, quality_rules, toxicity
@@ -61,6 +62,27 @@ def test_restored_words():
     assert {w: toxicity.restore(w, pairs) for w in made_up} == made_up
 
 
+def letter_model(words):
+    pairs = Counter(a + b for w in words for a, b in itertools.pairwise(f"^{w}$"))
+    after = Counter(a for w in words for a in f"^{w}")
+    return {p: float(np.log(n / after[p[0]])) for p, n in pairs.items()}
+
+
+def test_lookalikes_at_edges_and_doubled_letters():
+    pairs = letter_model(["idiot", "stupid", "asshole", "ass", "nazi", "hello", "look", "loser", "shit"])
+    made_up = {"1diot": "idiot", "!diot,": "idiot", "$tupid": "stupid", "@sshole": "asshole", "(@ss)": "ass", "a$$": "ass", "naz!": "nazi", "shi7": "shit", "idiiot": "idiot", "hello!": "hello", "look": "look"}
+    assert {w: toxicity.restore(w, pairs) for w in made_up} == made_up
+    assert "loser" in toxicity.readings("3loser", pairs) and "loser" in toxicity.readings("@loser", pairs)
+
+
+def test_words_spelled_with_spaces_and_lookalikes():
+    pairs = letter_model(["idiot", "loser", "you"])
+    made_up = ["you i d 1 0 t.", "1 0 5 7 1", "l 0 s e r", "l 0", "s e r"]
+    codes, rows, restored = toxicity.restored_words(pa.array(made_up), pairs)
+    found = {(row, word) for code, row in zip(codes.tolist(), rows.tolist(), strict=True) for word in restored[code] if len(word) > 3}
+    assert found == {(0, "idiot"), (2, "loser")}
+
+
 def test_toxicity_on_documents_kept_from_learning(spark, data_root):
     found = toxicity.document_toxicity(spark, f"{data_root}/sf0.1").join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id")
     counts = {(r.toxic, r.predicted): r["count"] for r in found.filter("held_out").groupBy("toxic", "predicted").count().collect()}

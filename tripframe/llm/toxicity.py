@@ -4,7 +4,8 @@ A writer's word reaches us through a channel that swaps letters for look-alikes,
 or sets signs and spaces between them. Each word that shows such traces becomes a lattice of
 the letters it may stand for, and the Viterbi path under a letter-pair language model is
 taken as the word. Restored words and their beginnings are then held against those that
-labelled documents show to be toxic.
+labelled documents show to be toxic. Signs at a word's edges may as well not belong to it
+(``@bob``, ``3idiots``), so a word is also read by its letters alone.
 """
 
 from __future__ import annotations
@@ -30,11 +31,13 @@ SPACED_LETTERS = 4  # single letters in a row that may be a word spelled with sp
 # Letters that a sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "€": "e", "+": "t"}
 SIGN_COST = 0.7  # of reading a sign as a letter
-SILENT_COST = 0.2  # of leaving out a repeated letter or a sign between letters
+SILENT_COST = 0.2  # of leaving out a letter repeated more than once or a sign between letters
+DOUBLED_COST = 5.0  # of leaving out one of just two equal letters, which mostly are both meant
 
 LETTERS_ONLY = re.compile(r"[\W\d_]*?([^\W\d_]+)[\W\d_]*")
-TRIPLED = re.compile(r"(.)\1\1")
-EDGES = re.compile(r"^[^\w@$€+]+|(?:[^\w@$€+]|([@$€+])\1+)+$")
+REPEATED = re.compile(r"(.)\1")
+RUNS = re.compile(r"(.)\1*", re.DOTALL)
+PUNCTUATION = re.compile(r"^(?:[^\w@$€+!|]|_)+|(?:[^\w@$€+!|]|_)+$")  # at the edges, without look-alikes
 
 
 class Model(NamedTuple):
@@ -51,24 +54,27 @@ class Model(NamedTuple):
 
 def restore(word: str, pairs: dict[str, float]) -> str:
     """The likeliest letters behind a lower-case word; ordinary words stay as they are."""
-    plain = LETTERS_ONLY.fullmatch(word)
-    if plain and not TRIPLED.search(plain[1]):
-        return plain[1]
-    word = EDGES.sub("", word)
+    word = PUNCTUATION.sub("", word)
+    if word.isalpha() and not REPEATED.search(word):
+        return word
     if not any(c.isalpha() for c in word):
         return ""
     unseen = -12.0
+    runs = [len(run[0]) for run in RUNS.finditer(word) for _ in run[0]]
+    exclaimed = len(word.rstrip("!"))
     paths = {"^": (0.0, "")}
     for i, sign in enumerate(word):
         options = [(c, SIGN_COST) for c in LOOKALIKES.get(sign, "")]
         if sign.isalpha():
             options.append((sign, 0.0))
-        silent = not sign.isalnum() or (i and word[i - 1] == sign)
+        repeated = i > 0 and word[i - 1] == sign
+        silent = repeated or i >= exclaimed or (not sign.isalnum() and 0 < i < len(word) - 1)
+        silence = DOUBLED_COST if options and runs[i] == 2 and i < exclaimed else SILENT_COST
         reached: dict[str, tuple[float, str]] = {}
         for last, (score, text) in paths.items():
             steps = [(c, score - cost + pairs.get(last + c, unseen), text + c) for c, cost in options]
             if silent or not options:
-                steps.append((last, score - SILENT_COST, text))
+                steps.append((last, score - silence, text))
             for c, total, longer in steps:
                 if c not in reached or total > reached[c][0]:
                     reached[c] = (total, longer)
@@ -76,19 +82,26 @@ def restore(word: str, pairs: dict[str, float]) -> str:
     return max((score + pairs.get(last + "$", unseen), text) for last, (score, text) in paths.items())[1]
 
 
-def features(word: str) -> set[str]:
-    """The word, marked as whole, and its beginnings."""
-    return {word[:n] for n in BEGINNINGS if len(word) >= n} | ({word + "$"} if word else set())
+def readings(word: str, pairs: dict[str, float]) -> tuple[str, ...]:
+    """The restored word and, if they differ, its letters without the signs around them."""
+    restored, plain = restore(word, pairs), LETTERS_ONLY.fullmatch(word)
+    return (restored, plain[1]) if plain and plain[1] != restored else (restored,)
 
 
-def restored_words(column: pa.Array, pairs: dict[str, float]) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Word codes, the row of each, and the restored words that the codes stand for."""
+def features(read: tuple[str, ...]) -> set[str]:
+    """Each reading of a word, marked as whole, and its beginnings."""
+    return {word[:n] for word in read for n in BEGINNINGS if len(word) >= n} | {word + "$" for word in read if word}
+
+
+def restored_words(column: pa.Array, pairs: dict[str, float]) -> tuple[np.ndarray, np.ndarray, list[tuple[str, ...]]]:
+    """Word codes, the row of each, and the readings of the words that the codes stand for."""
     found: Pieces = words(column)
     rows = np.repeat(np.arange(len(column)), np.diff(found.rows))
     raw = [w.lower() for w in found.distinct.to_pylist()]
-    restored = [restore(w, pairs) for w in raw]
-    # Words spelled with spaces: runs of single letters within a row.
-    single = np.array([len(w) == 1 and w.isalpha() for w in raw], bool)[found.codes] if len(raw) else np.zeros(0, bool)
+    restored = [readings(w, pairs) for w in raw]
+    # Words spelled with spaces: runs of single letters or look-alikes within a row.
+    signs = [w if len(w) == 1 else PUNCTUATION.sub("", w) for w in raw]
+    single = np.array([len(w) == 1 and (w.isalpha() or w in LOOKALIKES) for w in signs], bool)[found.codes] if len(raw) else np.zeros(0, bool)
     joined = np.concatenate([[False], single, [False]])
     same = np.concatenate([[False], rows[1:] == rows[:-1], [False]]) if len(rows) else np.zeros(1, bool)
     starts = np.flatnonzero(joined[1:] & ~(joined[:-1] & same))
@@ -99,7 +112,7 @@ def restored_words(column: pa.Array, pairs: dict[str, float]) -> tuple[np.ndarra
         if b - a >= SPACED_LETTERS:
             codes.append(len(restored))
             more_rows.append(rows[a])
-            restored.append("".join(raw[c] for c in found.codes[a:b].tolist()))
+            restored.append(readings("".join(signs[c] for c in found.codes[a:b].tolist()), pairs))
     return np.append(found.codes, codes).astype(np.int64), np.append(rows, more_rows).astype(np.int64), restored
 
 
@@ -197,9 +210,9 @@ def evidence(column: pa.Array, pairs: dict[str, float], toxic: dict[str, float])
     starts = {f[:4] for f in toxic}
     codes, rows, restored = restored_words(column, pairs)
     weight = np.zeros(len(restored))
-    for i, word in enumerate(restored):
-        if word[:4] in starts or word + "$" in toxic:
-            weight[i] = -math.log(1 - max(toxic.get(f, 0.0) for f in features(word)))
+    for i, read in enumerate(restored):
+        if any(word[:4] in starts or word + "$" in toxic for word in read):
+            weight[i] = -math.log(1 - max(toxic.get(f, 0.0) for f in features(read)))
     whole = np.bincount(rows, weights=weight[codes], minlength=len(column))
     length = np.maximum(np.bincount(rows, minlength=len(column)), 1)
     return np.log1p(whole), np.log1p(100 * whole / length)
