@@ -83,6 +83,12 @@ def test_words_spelled_with_spaces_and_lookalikes():
     assert found == {(0, "idiot"), (2, "loser")}
 
 
+def test_letter_pairs_of_texts_without_labels_count(spark):
+    docs = spark.createDataFrame([(1, "abc"), (2, "жук"), (None, "xyz"), (3, None)], "doc_id long, text string")
+    model = toxicity.learn(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))
+    assert {"ab", "жу", "xy"} <= set(model.pairs)
+
+
 def test_toxicity_on_documents_kept_from_learning(spark, data_root):
     found = toxicity.document_toxicity(spark, f"{data_root}/sf0.1").join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id")
     counts = {(r.toxic, r.predicted): r["count"] for r in found.filter("held_out").groupBy("toxic", "predicted").count().collect()}

@@ -31,11 +31,13 @@ SPACED_LETTERS = 4  # single letters in a row that may be a word spelled with sp
 # Letters that a sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "€": "e", "+": "t"}
 SIGN_COST = 0.7  # of reading a sign as a letter
+UNSEEN = -12.0  # log-probability of a letter pair that no text has
 SILENT_COST = 0.2  # of leaving out a letter repeated more than once or a sign between letters
 DOUBLED_COST = 5.0  # of leaving out one of just two equal letters, which mostly are both meant
 
 LETTERS_ONLY = re.compile(r"[\W\d_]*?([^\W\d_]+)[\W\d_]*")
 REPEATED = re.compile(r"(.)\1")
+TRIPLED = re.compile(r"(.)\1\1")
 RUNS = re.compile(r"(.)\1*", re.DOTALL)
 PUNCTUATION = re.compile(r"^(?:[^\w@$€+!|]|_)+|(?:[^\w@$€+!|]|_)+$")  # at the edges, without look-alikes
 
@@ -55,11 +57,11 @@ class Model(NamedTuple):
 def restore(word: str, pairs: dict[str, float]) -> str:
     """The likeliest letters behind a lower-case word; ordinary words stay as they are."""
     word = PUNCTUATION.sub("", word)
-    if word.isalpha() and not REPEATED.search(word):
+    # Usual pairs of equal letters stay, as they would in the lattice.
+    if word.isalpha() and not TRIPLED.search(word) and all(pairs.get(c + c, UNSEEN) >= -DOUBLED_COST for c in REPEATED.findall(word)):
         return word
     if not any(c.isalpha() for c in word):
         return ""
-    unseen = -12.0
     runs = [len(run[0]) for run in RUNS.finditer(word) for _ in run[0]]
     exclaimed = len(word.rstrip("!"))
     paths = {"^": (0.0, "")}
@@ -72,19 +74,22 @@ def restore(word: str, pairs: dict[str, float]) -> str:
         silence = DOUBLED_COST if options and runs[i] == 2 and i < exclaimed else SILENT_COST
         reached: dict[str, tuple[float, str]] = {}
         for last, (score, text) in paths.items():
-            steps = [(c, score - cost + pairs.get(last + c, unseen), text + c) for c, cost in options]
+            steps = [(c, score - cost + pairs.get(last + c, UNSEEN), text + c) for c, cost in options]
             if silent or not options:
                 steps.append((last, score - silence, text))
             for c, total, longer in steps:
                 if c not in reached or total > reached[c][0]:
                     reached[c] = (total, longer)
         paths = reached
-    return max((score + pairs.get(last + "$", unseen), text) for last, (score, text) in paths.items())[1]
+    return max((score + pairs.get(last + "$", UNSEEN), text) for last, (score, text) in paths.items())[1]
 
 
 def readings(word: str, pairs: dict[str, float]) -> tuple[str, ...]:
     """The restored word and, if they differ, its letters without the signs around them."""
-    restored, plain = restore(word, pairs), LETTERS_ONLY.fullmatch(word)
+    restored = restore(word, pairs)
+    if restored == word:
+        return (word,)
+    plain = LETTERS_ONLY.fullmatch(word)
     return (restored, plain[1]) if plain and plain[1] != restored else (restored,)
 
 
@@ -100,7 +105,7 @@ def restored_words(column: pa.Array, pairs: dict[str, float]) -> tuple[np.ndarra
     raw = [w.lower() for w in found.distinct.to_pylist()]
     restored = [readings(w, pairs) for w in raw]
     # Words spelled with spaces: runs of single letters or look-alikes within a row.
-    signs = [w if len(w) == 1 else PUNCTUATION.sub("", w) for w in raw]
+    signs = [w if len(w) == 1 or w.isalpha() else PUNCTUATION.sub("", w) for w in raw]
     single = np.array([len(w) == 1 and (w.isalpha() or w in LOOKALIKES) for w in signs], bool)[found.codes] if len(raw) else np.zeros(0, bool)
     joined = np.concatenate([[False], single, [False]])
     same = np.concatenate([[False], rows[1:] == rows[:-1], [False]]) if len(rows) else np.zeros(1, bool)
@@ -132,7 +137,7 @@ def letter_pairs(docs: DataFrame) -> dict[str, float]:
         yield pa.RecordBatch.from_pydict({"pair": pa.array(list(total), pa.string()), "n": pa.array(list(total.values()), pa.int64())})
 
     # As many rows as pairs of letters, whatever the number of documents.
-    counts = {r["pair"]: r["n"] for r in docs.select("text").mapInArrow(count, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()}
+    counts = {r["pair"]: r["n"] for r in docs.select(F.col("text").cast("string")).mapInArrow(count, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()}
     after: Counter[str] = Counter()
     for pair, n in counts.items():
         after[pair[0]] += n
@@ -140,7 +145,7 @@ def letter_pairs(docs: DataFrame) -> dict[str, float]:
 
 
 def learn(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> Model:
-    """Learn from the texts of documents with a ``toxic`` label of 0 or 1.
+    """Learn letter pairs from all texts, and toxic words from those with a ``toxic`` label of 0 or 1.
 
     About ``fit_documents`` labels are taken by hash. A feature counts if more of its
     documents are toxic than chance could bring about in as many features as there are.
@@ -151,7 +156,7 @@ def learn(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS
     chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     # At most ``fit_documents`` labels or so are broadcast.
     sample = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
-    pairs = letter_pairs(sample)
+    pairs = letter_pairs(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
