@@ -81,6 +81,15 @@ def test_copied_passages_are_cut_from_later_documents(spark):
             assert found[i].text == old and found[i].removed == []
 
 
+def test_phrases_of_many_documents_are_no_passage(spark):
+    rng = random.Random(4)
+    words = [word(rng) for _ in range(90)]
+    # Each 14 words in a row stand in some earlier document, but no earlier one has 16.
+    rows = [(i, " ".join([word(rng), *words[i : i + 14], word(rng)])) for i in range(77)] + [(100, " ".join(words))]
+    found = passages.cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.filter("removed_words > 0").count() == 0
+
+
 def test_chunks_do_not_depend_on_what_lies_beside():
     rng = random.Random(3)
     texts = [" ".join(word(rng) for _ in range(50)).encode() for _ in range(5)]

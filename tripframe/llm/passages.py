@@ -3,8 +3,9 @@
 A gear hash rolls over each text and closes a chunk at a word where the hash of the 16 bytes
 before it has its two highest bits clear, about every fourth word. Boundaries depend on the
 text around them alone, so a copied passage falls into the same chunks wherever it stands.
-Chunks are compared by digest; of those in several documents the smallest doc_id keeps its
-own, and runs of repeated chunks that make up a passage are cut from the others.
+Single chunks are common phrases that recur anywhere, so windows of consecutive chunks that
+together are long enough for a passage are compared by digest. Of those in several documents
+the smallest doc_id keeps its own, and they are cut from the others.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from tripframe.llm.stored import stored
 from tripframe.llm.text import flat, slices
 from tripframe.sources.tables import read_table
 
-# Consecutive repeated words that count as a passage. The chunks at both ends of a copy also
+# Consecutive words that count as a passage if one earlier document has them all. The chunks at both ends of a copy also
 # hold words from around it and differ, so about ten words fewer than the copy has are found.
 PASSAGE_WORDS = 16
 
@@ -49,22 +50,40 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.union1d(first, inner[rolled[inner - 1] < 1 << 14]), words
 
 
-def digests(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A 64-bit digest of each chunk."""
-    view, ends = memoryview(data.tobytes()), [*starts.tolist(), len(data)]
+def windows(starts: np.ndarray, words: np.ndarray, owner: np.ndarray, passage_words: int) -> np.ndarray:
+    """First chunk and end of each shortest window of chunks with ``passage_words`` words.
+
+    One window begins at each chunk and one ends with each, as far as the chunk's text (its
+    ``owner``) reaches, so that they cover a copied passage up to both its ends.
+    """
+    n = len(starts)
+    before = np.append(np.searchsorted(words, starts), len(words))
+    begins = np.column_stack([np.arange(n), np.searchsorted(before, before[:-1] + passage_words)])
+    ends = np.column_stack([np.searchsorted(before, before[1:] - passage_words, side="right") - 1, np.arange(1, n + 1)])
+    found = np.concatenate([begins, ends])
+    found = found[(found[:, 0] >= 0) & (found[:, 1] <= n)]
+    found = found[owner[found[:, 0]] == owner[found[:, 1] - 1]]
+    first, end = np.divmod(np.unique(found[:, 0] * (n + 1) + found[:, 1]), n + 1)
+    return np.column_stack([first, end])
+
+
+def digests(data: np.ndarray, starts: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """A 64-bit digest of the text of each window."""
+    view, bounds = memoryview(data.tobytes()), np.append(starts, len(data))[found]
     digest = xxhash.xxh3_64_intdigest
-    return np.array([digest(view[a:b]) for a, b in zip(ends, ends[1:], strict=False)], np.uint64).view(np.int64)
+    return np.array([digest(view[a:b]) for a, b in bounds.tolist()], np.uint64).view(np.int64)
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """The digest of every chunk of each text: _doc, digest."""
+def passages(docs: DataFrame, passage_words: int) -> DataFrame:
+    """The digest of every window of each text: _doc, digest."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, offsets = flat(batch["text"])
-            starts, _ = chunk_starts(data, offsets)
+            starts, words = chunk_starts(data, offsets)
             owner = np.searchsorted(offsets, starts, side="right") - 1
-            columns = [batch["_doc"].take(pa.array(owner)), pa.array(digests(data, starts))]
+            found = windows(starts, words, owner, passage_words)
+            columns = [batch["_doc"].take(pa.array(owner[found[:, 0]])), pa.array(digests(data, starts, found))]
             yield pa.RecordBatch.from_arrays(columns, ["_doc", "digest"])
 
     return docs.select("_doc", F.col("text").cast("string")).mapInArrow(split, "_doc long, digest long")
@@ -80,11 +99,11 @@ def cut_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -
     """
     columns = [c for c in docs.columns if c not in ("removed_words", "removed")]
     keyed = docs.select(*columns, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("_doc"))
-    found = chunks(keyed)
+    found = passages(keyed, passage_words)
     # Counted before the shuffle: a passage in a third of all documents sends a row per task.
     # Stored, so that the join reads two plain shuffles and Spark can split the passage's rows.
     owners = found.groupBy("digest").agg(F.min("_doc").alias("owner"), F.max("_doc").alias("other"))
-    owners = stored(owners.filter("owner <> other").drop("other"), "repeated-chunks")
+    owners = stored(owners.filter("owner <> other").drop("other"), "repeated-passages")
     repeated = found.join(owners, "digest").filter("_doc <> owner")
     marks = repeated.groupBy("_doc").agg(F.collect_set("digest").alias("_marked"))
 
@@ -116,15 +135,18 @@ def cut_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -
 
 
 def repeated_runs(data: np.ndarray, marked: np.ndarray, passage_words: int) -> list[tuple[int, int, int]]:
-    """Byte spans and word counts of runs of marked chunks with at least ``passage_words`` words."""
+    """Byte spans and word counts of what the marked windows cover together."""
     starts, words = chunk_starts(data, np.array([0, len(data)]))
     if not len(starts):
         return []
-    hit = np.concatenate([[False], np.isin(digests(data, starts), marked), [False]])
+    found = windows(starts, words, np.zeros(len(starts), np.int64), passage_words)
+    first, end = found[np.isin(digests(data, starts, found), marked)].T
+    n = len(starts) + 1
+    hit = np.concatenate([[False], np.cumsum(np.bincount(first, minlength=n) - np.bincount(end, minlength=n)) > 0])
     edges = np.flatnonzero(hit[1:] != hit[:-1]).reshape(-1, 2)
     bounds = np.append(starts, len(data))[edges]
     sizes = np.diff(np.searchsorted(words, bounds), axis=1)[:, 0]
-    return [(int(a), int(b), int(n)) for (a, b), n in zip(bounds, sizes, strict=True) if n >= passage_words]
+    return [(int(a), int(b), int(n)) for (a, b), n in zip(bounds, sizes, strict=True)]
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
