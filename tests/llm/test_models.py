@@ -110,6 +110,18 @@ def test_forward_backward_equals_all_paths(monkeypatch):
     assert np.allclose(found / found.sum(1, keepdims=True), wanted / wanted.sum(1, keepdims=True))
 
 
+def test_rare_languages_and_labels_are_learned(spark):
+    # Made-up texts: most without a label, one language in a few rows, one in long texts only.
+    plain = spark.range(30_000).selectExpr("concat('some words ', id) as text", "if(id % 100 = 0, 'en', null) as lang")
+    rare = spark.range(5).selectExpr("concat('einige worte ', id) as text", "'de' as lang")
+    long = spark.range(2).selectExpr("concat(id, repeat(' quelques mots', 1000)) as text", "'fr' as lang")
+    copies = spark.range(500).selectExpr("'the same' as text", "'en' as lang")
+    docs = plain.union(rare).union(long).union(copies)
+    taken = language.learning_texts(docs, 20).distinct().groupBy("lang").count().collect()
+    assert dict(map(tuple, taken)) == {"en": 20, "de": 5, "fr": 2}
+    assert language.learn(docs).languages == ["de", "en", "fr"]
+
+
 def test_languages_held_out_and_mixed(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     model = language.learn(docs.filter(~toxicity.held_out()))

@@ -15,15 +15,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripframe.llm.text import flat, slices, words
 from tripframe.llm.toxicity import held_out
 from tripframe.sources.tables import read_table
 
-FIT_DOCUMENTS = 600  # labelled documents that the model is learned from, at most
-FIT_CHARACTERS = 10_000  # longer documents are not taken for learning
+LANGUAGE_DOCUMENTS = 150  # labelled texts of each language that the model is learned from, at most
+FIT_CHARACTERS = 10_000  # of a longer text, its beginning is taken for learning
 TOGETHER = 6  # learning texts joined to one code-switched sequence
 STEPS = 15  # of gradient ascent
 BUCKETS = 1 << 16  # of hashed features
@@ -119,16 +119,28 @@ def forward_backward(scores: np.ndarray, rows: np.ndarray, transitions: np.ndarr
     return forward[real], backward[real]
 
 
-def learn(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> Model | None:
+def learning_texts(docs: DataFrame, language_documents: int) -> DataFrame:
+    """Up to ``language_documents`` different texts of each language by hash: text, lang.
+
+    Texts need a letter to count. Rare languages get as many as common ones, if they have them.
+    """
+    text = F.substring("text", 1, FIT_CHARACTERS)
+    known = docs.select(text.alias("text"), "lang").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("key", F.xxhash64("text"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts"))
+    # Twice as many as needed pass, so that few rows are sorted and chance leaves enough.
+    few = F.pmod("key", F.lit(1_000_000_000)) < 2e9 * language_documents / F.col("texts")
+    likely = known.join(F.broadcast(sizes), "lang").filter(few).dropDuplicates(["lang", "key"])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    return likely.withColumn("place", place).filter(F.col("place") <= language_documents).select("text", "lang")
+
+
+def learn(docs: DataFrame, language_documents: int = LANGUAGE_DOCUMENTS) -> Model | None:
     """Learn from ``text`` and ``lang`` of documents; None without a labelled text.
 
-    About ``fit_documents`` of those with up to FIT_CHARACTERS characters are taken by hash,
-    so the texts that reach the driver are bounded. Several are joined to a sequence, in
-    which the language changes where one text ends and the next begins.
+    Up to ``language_documents`` texts of each language reach the driver. Several are joined
+    to a sequence, in which the language changes where one text ends and the next begins.
     """
-    known = docs.filter("lang is not null and text is not null").filter(F.length("text") <= FIT_CHARACTERS).select("text", "lang")
-    share = min(1.0, fit_documents / max(docs.count(), 1))
-    sample = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).orderBy(F.xxhash64("text", F.lit(1))).limit(2 * fit_documents).collect()
+    sample = learning_texts(docs, language_documents).orderBy(F.xxhash64("text", F.lit(1))).collect()
     languages = sorted({r["lang"] for r in sample})
     found = words(pa.array([r["text"] for r in sample], pa.string()))
     if not len(found.codes):
