@@ -22,6 +22,12 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert nearest.top_k(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_one_longer_vector_does_not_exclude_the_others(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 1.0]), (4, [9.0, 9.0, 9.0])]
+    frame = spark.createDataFrame(rows, "id long, vector array<double>")
+    assert [tuple(r) for r in nearest.top_k(frame, frame.filter("id in (1, 4)"), 1).collect()] == [(1, 1, 2, 2.0)]
+
+
 def test_boxes_hold_their_vectors():
     vectors = np.random.default_rng(1).normal(size=(1500, 4))
     order, boxes = nearest.build_tree(vectors)

@@ -122,15 +122,17 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` vectors with the highest inner product with each query, exactly.
 
     Both tables have id and vector (array of double). Vectors that are null, empty, of
-    another length than the longest or with a null or non-finite component take no part, nor
+    another length than most or with a null or non-finite component take no part, nor
     does a query's own id. Scores are exact for whole components while they stay under 2^53.
     Returns query_id, rank (from 1), id and score; ties go to the smaller id. Queries go to
     the shards in blocks of QUERY_BLOCK, and each block's result is kept in the shared folder.
     """
     spark = vectors.sparkSession
-    size = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
-    fine = (F.size("vector") == size) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = F.col("id").isNotNull() & F.coalesce(fine, F.lit(False)) & F.lit(size > 0)
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    fine = F.col("id").isNotNull() & (F.size("vector") > 0) & F.coalesce(finite, F.lit(False))
+    commonest = vectors.filter(fine).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    size = commonest["size"] if commonest else 0
+    usable = fine & (F.size("vector") == size)
     trees = stored(shards(vectors.select("id", "vector").filter(usable), max(size, 1)), "trees")
     asked = stored(queries.select("id", "vector").filter(usable).distinct(), "queries")
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
