@@ -1,5 +1,6 @@
 """Token encoders, token files, token counts and packing."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -10,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tripframe.llm import lexicon, packing, token_counts, token_files
+from tripframe.llm.frequent import most_frequent
 from tripframe.llm.tokens import TextEncoder, tokenizer_file
 
 # Made-up texts of signs on which cutting rules differ.
@@ -47,6 +49,27 @@ def test_lexicon_equals_the_library(tmp_path):
         assert [data[a:b].tobytes().decode() for a, b in zip(ends, ends[1:], strict=False)] == [t or "" for t in texts]
 
 
+def test_digests_equal_those_of_the_library(spark, monkeypatch):
+    monkeypatch.setattr(lexicon, "IDS_AT_ONCE", 50)
+    path, texts = tokenizer_file("byte_bpe_50k.json"), random_texts(400)
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, token_ids string").repartition(3)
+    wanted = []
+    for i, encoded in enumerate(Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)):
+        listed = ",".join(map(str, encoded.ids)).encode()
+        wanted.append((i, len(encoded.ids), *(hashlib.sha256(x).hexdigest() for x in (listed, (texts[i] or "").encode()))))
+    for words in (5, 10_000):
+        assert sorted(map(tuple, lexicon.encode_digests(docs, path, words).collect())) == wanted
+        assert sorted(map(tuple, lexicon.decode_digests(lexicon.with_token_ids(docs, path, words), path).collect())) == wanted
+    assert lexicon.encode_digests(docs.limit(0), path).count() == 0
+
+
+def test_most_frequent_words_are_bounded(spark):
+    counts = spark.createDataFrame([(str(i), n) for i, n in enumerate([1] * 50 + [7] * 20 + [1000, 900, 10**12])], "word string, n long")
+    assert sorted(r.n for r in most_frequent(counts, 30).collect()) == [7] * 20 + [900, 1000, 10**12]
+    assert most_frequent(counts, 22).count() == 3 and most_frequent(counts, 2).count() == 2
+    assert most_frequent(counts, 100).count() == 73 and most_frequent(counts.limit(0), 5).count() == 0
+
+
 def test_words_of_the_automaton_share_endings():
     edges, *_ = lexicon.compile_words([b"aing", b"bing", b"cing"])
     assert len(edges) == 6  # three beginnings and one ending

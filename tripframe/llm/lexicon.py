@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import json
 import os
 import tempfile
@@ -24,12 +25,18 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripframe.llm.frequent import most_frequent
+from tripframe.llm.stored import stored
 from tripframe.llm.text import flat, ragged, slices, spans, subword_pieces
 from tripframe.llm.tokens import tokenizer_file
 from tripframe.sources.tables import read_table
 
 LEXICON_WORDS = 30_000  # the most frequent ones; others are merged, with the same result
 
+IDS_AT_ONCE = 1 << 20  # decoded together
+DIGEST_COLUMNS = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+DIGEST_FIELDS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -197,7 +204,7 @@ def lexicon(name: str) -> Lexicon:
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The ``limit`` most frequent pieces of all texts, counted over the whole of them."""
+    """The most frequent pieces of all texts, up to ``limit``, counted over the whole of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -206,7 +213,7 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
             yield pa.RecordBatch.from_arrays([distinct.cast(pa.string()), pa.array(times)], ["word", "n"])
 
     counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    return [r["word"] for r in most_frequent(stored(counts, "word-counts"), limit).select("word").collect()]
 
 
 def distribute_lexicon(docs: DataFrame, tokenizer: str, limit: int = LEXICON_WORDS) -> str:
@@ -267,6 +274,15 @@ def with_token_ids(docs: DataFrame, tokenizer: str, lexicon_words: int = LEXICON
     return docs.select(*columns).mapInArrow(encode, f"{fields}, token_ids array<int>")
 
 
+def digests(ids: np.ndarray, offsets: np.ndarray, pairs: BytePairs) -> list[pa.Array]:
+    """For each run of ids: their number, the digest of the listed ids, and that of the text they decode to."""
+    data, ends = pairs.decode(ids, offsets)
+    data, ends, bounds = data.tobytes(), ends.tolist(), offsets.tolist()
+    texts = (data[a:b].decode(errors="replace").encode() for a, b in itertools.pairwise(ends))
+    listed = (",".join(map(str, ids[a:b].tolist())).encode() for a, b in itertools.pairwise(bounds))
+    return [pa.array(np.diff(offsets)), *(pa.array([hashlib.sha256(x).hexdigest() for x in xs], pa.string()) for xs in (listed, texts))]
+
+
 def decode_digests(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Decode the token_ids of documents and digest both the ids and the text.
 
@@ -275,25 +291,33 @@ def decode_digests(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = byte_pairs(tokenizer)
-        numbers = [str(i) for i in range(len(pairs.token_offsets) - 1)]
         for batch in batches:
-            lists = batch["token_ids"]
-            offsets = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy()))
-            ids = lists.flatten().to_numpy()
-            data, ends = pairs.decode(ids, offsets)
-            data, ends, bounds = data.tobytes(), ends.tolist(), offsets.tolist()
-            texts = [data[a:b].decode(errors="replace").encode() for a, b in zip(ends, ends[1:], strict=False)]
-            listed = [",".join([numbers[i] for i in ids[a:b].tolist()]).encode() for a, b in zip(bounds, bounds[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.diff(offsets)), *(pa.array([hashlib.sha256(x).hexdigest() for x in xs]) for xs in (listed, texts))],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
+            sizes = np.cumsum(pc.fill_null(pc.list_value_length(batch["token_ids"]), 0).to_numpy())
+            for rows in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(sizes // IDS_AT_ONCE)) + 1):
+                own = batch.slice(rows[0] if len(rows) else 0, len(rows))
+                offsets = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(own["token_ids"]), 0).to_numpy()))
+                found = digests(own["token_ids"].flatten().to_numpy(), offsets, byte_pairs(tokenizer))
+                yield pa.RecordBatch.from_arrays([own["doc_id"], *found], DIGEST_COLUMNS)
+
+    return encoded.select("doc_id", "token_ids").mapInArrow(digest, DIGEST_FIELDS)
+
+
+def encode_digests(docs: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+    """``decode_digests`` of the encoded texts of ``docs`` (doc_id, text), without keeping their ids.
+
+    Texts are encoded, decoded and digested a slice at a time, in the same Python worker.
+    """
+    name = distribute_lexicon(docs, tokenizer, lexicon_words)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = digests(*encode_texts(batch["text"], byte_pairs(tokenizer), lexicon(name)), byte_pairs(tokenizer))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *found], DIGEST_COLUMNS)
 
-    return encoded.select("doc_id", "token_ids").mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(digest, DIGEST_FIELDS)
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode the whole documents table and digest the results."""
-    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    return decode_digests(with_token_ids(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer), tokenizer)
+    docs = read_table(spark, data_dir, "documents")
+    return encode_digests(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
