@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripframe.llm.frequent import most_frequent
 from tripframe.llm.lexicon import compile_words
 from tripframe.llm.stored import stored
 from tripframe.llm.text import flat, slices, words
@@ -202,7 +203,7 @@ def score_texts(docs: DataFrame, learned_from: DataFrame, path: str) -> DataFram
     sizes = counts.agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).first()
     tokens, distinct_tokens = (sizes["n"] or 0) + texts, sizes["distinct"] + (texts > 0)
     whole = tokens + ADDED * (distinct_tokens + 1)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select(word_key("word").alias("word"), "n").toArrow().combine_chunks()
+    top = most_frequent(counts, FREQUENT_WORDS).select(word_key("word").alias("word"), "n").toArrow().combine_chunks()
     frequent = pa.chunked_array(top["word"], pa.string()).combine_chunks()
     rated = np.log10((np.append(top["n"].to_numpy(), 0) + ADDED) / whole)
     weight = learn_weights(counts, texts, path)
