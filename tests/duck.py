@@ -6,15 +6,12 @@ import os
 
 import duckdb
 
-TABLES = ("trip_records", "trip_records_late", "staged_trip_lines", "taxi_zones", "payment_types", "trips_2021_12", "trips_2022_01", "trips_2022_02")
-
 
 def duck_rows(data_dir, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(data_dir):
+        con.execute(f"CREATE VIEW {file.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{data_dir}/{file}')")
     cur = con.execute(sql)
     return [d[0] for d in cur.description], cur.fetchall()
 

@@ -15,12 +15,12 @@ from tripframe.plans.reports import monthly_tip_ratio
 from tripframe.streaming import queries as streaming
 
 
-def folder_of_two(spark, small_dir, scratch_dir, change):
-    """The trip records as a folder of two files, the second with ``change`` applied."""
+def folder_of_two(spark, small_dir, scratch_dir, change, folders=("", "")):
+    """The trip records as two files in one or two folders, the second with ``change`` applied."""
     rows = spark.read.parquet(f"{small_dir}/trip_records.parquet")
     target = f"{scratch_dir}/trip_records.parquet"
-    rows.where("VendorID = 1").coalesce(1).write.parquet(target)
-    change(rows.where("VendorID is null or VendorID <> 1")).coalesce(1).write.mode("append").parquet(target)
+    rows.where("VendorID = 1").coalesce(1).write.parquet(target + folders[0])
+    change(rows.where("VendorID is null or VendorID <> 1")).coalesce(1).write.mode("append").parquet(target + folders[1])
     return scratch_dir, rows.count()
 
 
@@ -33,8 +33,9 @@ def folder_of_two(spark, small_dir, scratch_dir, change):
         lambda f: f.drop("extra"),
     ],
 )
-def test_files_that_name_columns_differently_fail(spark, small_dir, scratch_dir, change):
-    data, _ = folder_of_two(spark, small_dir, scratch_dir, change)
+@pytest.mark.parametrize("folders", [("", ""), ("/batch=1", "/batch=2")])
+def test_files_that_name_columns_differently_fail(spark, small_dir, scratch_dir, change, folders):
+    data, _ = folder_of_two(spark, small_dir, scratch_dir, change, folders)
     for query in (cleaning.clean_trips, cleaning.scan_trip_files, jobs.direct_job, jobs.staged_job, streaming.streaming_clean_trips):
         with pytest.raises(ValueError, match="part-"):
             query(spark, data)
@@ -46,6 +47,14 @@ def test_files_that_differ_in_types_load_in_full(spark, small_dir, scratch_dir):
     assert cleaning.clean_trips(spark, data).count() == cleaning.clean_trips(spark, small_dir).count()
 
 
+def test_partition_folders_load_in_full(spark, small_dir, scratch_dir):
+    widen = lambda f: f.withColumn("passenger_count", F.col("passenger_count").cast("double"))
+    data, n = folder_of_two(spark, small_dir, scratch_dir, widen, ("/batch=1", "/batch=2"))
+    assert {r["batch"]: r["count"] for r in trip_records(spark, data).groupBy("batch").count().collect()}.keys() == {1, 2}
+    assert trip_records(spark, data).count() == n
+    assert cleaning.clean_trips(spark, data).count() == cleaning.clean_trips(spark, small_dir).count()
+
+
 def test_monthly_files_run_as_one_job(spark, small_dir, scratch_dir):
     hours = jobs.monthly_files_job(spark, small_dir, scratch_dir + "/out")
     frames = [spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("trips_2022_02", "trips_2021_12", "trips_2022_01")]
@@ -104,6 +113,19 @@ def test_restated_hours_take_nan_and_stay_flagged(spark, scratch_dir):
     assert files() == before
 
 
+def test_peak_in_a_night_without_its_second_hour(spark):
+    """Wall-clock times that a zone with summer time skips keep their hour."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    trips = spark.createDataFrame([("2022-03-13 02:10:00", "2022-03-13 02:50:00")], "a string, b string")
+    trips = trips.selectExpr("cast(a as timestamp_ntz) pickup_ts", "cast(b as timestamp_ntz) dropoff_ts")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = analytics.peak_under_way(trips).selectExpr("cast(hour_start as string)", "peak_trips", "cast(peak_ts as string)").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert list(map(tuple, found)) == [("2022-03-13 02:00:00", 1, "2022-03-13 02:10:00")]
+
+
 def test_peak_of_overlapping_trips(spark):
     at = lambda h, m: dt.datetime(2022, 1, 1, h, m)
     trips = [(at(0, 10), at(2, 5)), (at(0, 20), at(0, 30)), (at(0, 30), at(0, 40)), (at(0, 35), at(0, 36)), (at(3, 0), at(3, 0)), (at(5, 0), at(4, 0)), (at(1, 0), at(2, 0))]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripframe.config import CARD_PAYMENT, DEFAULT_PERIOD, PAYMENT_TYPES, TAXI_ZONES
-from tripframe.functions.columns import checked_zone, hour_label, month_label
+from tripframe.functions.columns import checked_zone, hour_floor, hour_label, month_label, ntz_literal
 from tripframe.operators import hourly, monthly
 from tripframe.operators import quality as quality_ops
 from tripframe.operators.cleaning import qualifying_card_trips
@@ -283,8 +283,8 @@ def peak_under_way(trips: DataFrame) -> DataFrame:
     per hour and instant before the shuffle, so an hour holds at most its instants; a trip
     carried over from an earlier hour starts anew at the full hour.
     """
-    last = F.date_trunc("hour", F.col("dropoff_ts") - F.expr("INTERVAL 1 MICROSECOND")).cast("timestamp_ntz")
-    first = F.date_trunc("hour", "pickup_ts").cast("timestamp_ntz")
+    last = hour_floor(F.col("dropoff_ts") - F.expr("INTERVAL 1 MICROSECOND"))
+    first = hour_floor("pickup_ts")
     under_way = trips.where("dropoff_ts > pickup_ts").select(
         "pickup_ts", "dropoff_ts", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
     )
@@ -293,7 +293,7 @@ def peak_under_way(trips: DataFrame) -> DataFrame:
     changes = under_way.select("hour_start", F.explode(F.array(begin, end)).alias("c")).where("c.at < hour_start + INTERVAL 1 HOUR")
     sums = changes.groupBy("hour_start", "c.at").agg(F.sum("c.change").alias("change"))
     running = F.sum("change").over(Window.partitionBy("hour_start").orderBy("at"))
-    best = F.max(F.struct("n", (-F.unix_micros(F.col("at").cast("timestamp"))).alias("early"), "at"))
+    best = F.max(F.struct("n", (ntz_literal("1970-01-01 00:00:00") - F.col("at")).alias("early"), "at"))
     return sums.withColumn("n", running).groupBy("hour_start").agg(best.alias("b")).select(
         "hour_start", F.col("b.n").alias("peak_trips"), F.col("b.at").alias("peak_ts")
     )

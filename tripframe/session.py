@@ -79,6 +79,22 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(names)
 
 
+def find_data_files(spark: SparkSession, path: str) -> list[str]:
+    """Paths of all data files below ``path``, or ``path`` itself if it is a file.
+
+    As in Spark's own listing, names that begin with a dot are hidden, and so are those with
+    an underscore unless they name a partition (``_day=1``).
+    """
+    fs, jpath = _fs_and_path(spark, path)
+    root, found = fs.resolvePath(jpath).toString(), []
+    files = fs.listFiles(fs.resolvePath(jpath), True)
+    while files.hasNext():
+        below = files.next().getPath().toString()[len(root) :].lstrip("/")
+        if not any(n.startswith(".") or (n.startswith("_") and "=" not in n) for n in below.split("/")):
+            found.append(f"{path.rstrip('/')}/{below}" if below else path)
+    return sorted(found)
+
+
 def reliable_checkpoint(frame):
     """Materialize ``frame`` in the shared checkpoint folder and cut its lineage.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripframe.config import CODE_COLUMNS, MONEY_COLUMNS
-from tripframe.session import list_data_files
+from tripframe.session import find_data_files
 
 SCHEMA_READERS = 16  # files whose schemas are read at the same time
 
@@ -26,14 +26,13 @@ def read_trip_file(spark: SparkSession, path: str) -> DataFrame:
     """Read one trip file, or a folder of them, losing no row to a schema that differs.
 
     Spark reads a folder with one file's schema and fills what other files name differently
-    with nulls. Here every file's column names must agree in spelling, case and order, or the
-    read fails naming the file; files that differ in types alone are read with their own and
-    widened. Folders of folders are read as Spark does.
+    with nulls. Here the column names of all files, those in partition folders included, must
+    agree in spelling, case and order, or the read fails naming the file; files that differ
+    in types alone are read with their own and widened. Partition columns stay.
     """
-    files = list_data_files(spark, path)
+    files = find_data_files(spark, path)
     if len(files) < 2:
         return spark.read.parquet(path)
-    files = [f"{path.rstrip('/')}/{name}" for name in files]
     with ThreadPoolExecutor(SCHEMA_READERS) as pool:
         schemas = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
     alike: dict[str, list[str]] = {}
@@ -42,7 +41,7 @@ def read_trip_file(spark: SparkSession, path: str) -> DataFrame:
             diff = mismatched_columns(schemas[0].names, schema.names)
             raise ValueError(f"trip file {file} has columns that differ from {files[0]}: {diff or 'missing columns'}")
         alike.setdefault(schema.simpleString(), []).append(file)
-    return reduce(DataFrame.union, [spark.read.parquet(*same) for same in alike.values()])
+    return reduce(DataFrame.union, [spark.read.option("basePath", path).parquet(*same) for same in alike.values()])
 
 
 def scan_trip_files(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
