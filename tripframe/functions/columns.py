@@ -23,6 +23,11 @@ def ntz_literal(value: str) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value}'")
 
 
+def seconds_between(first, last) -> Column:
+    """Seconds from one ``timestamp_ntz`` to another, exact to the microsecond, as a decimal."""
+    return (col(last) - col(first)).cast("interval second").cast("decimal(20, 6)")
+
+
 def hour_floor(ts) -> Column:
     """The start of the clock hour holding ``ts``, as ``timestamp_ntz``."""
     t = col(ts)

@@ -96,6 +96,12 @@ def clean_frame(
     return bind_trip_record(cast_code_and_money(kept))
 
 
+def clean_rows(frame: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The raw rows that cleaning keeps, with all their columns."""
+    require_columns(frame, USED_COLUMNS)
+    return period_filter(drop_incomplete(frame, USED_COLUMNS), period)
+
+
 def clean_trips(
     frames: Sequence[DataFrame],
     names: Sequence[str] | None = None,

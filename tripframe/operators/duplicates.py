@@ -62,14 +62,16 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns: Sequence[str]) -
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
-def with_likely_match(frame: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+def with_likely_match(frame: DataFrame, keys: DataFrame, name: str, on: Sequence[str] = ()) -> DataFrame:
     """Add the flag ``name``: false only for rows of ``frame`` that equal no row of ``keys``.
 
+    Rows are compared in the columns ``on``, by default in all.
+
     Each row of ``keys`` sets one of 2^HASH_BITS bits by its hash. The bits, at most 2^HASH_BITS
     / 64 words however many rows there are, are broadcast, so ``frame`` is not shuffled.
-    Both inputs have the same columns and types.
+    Both inputs have the compared columns, of the same types.
     """
-    bit = F.pmod(F.xxhash64(*frame.columns), F.lit(1 << HASH_BITS))
+    bit = F.pmod(F.xxhash64(*(on or frame.columns)), F.lit(1 << HASH_BITS))
     place = "CAST(_bit & 63 AS INT)"
     words = keys.select(bit.alias("_bit")).groupBy(F.shiftright("_bit", 6).alias("_word"))
     words = words.agg(F.expr(f"bit_or(shiftleft(1L, {place}))").alias("_bits"))

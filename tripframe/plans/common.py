@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripframe.config import DEFAULT_PERIOD, TRIP_RECORDS, TRIP_RECORDS_LATE, Period
-from tripframe.operators.cleaning import clean_trips
+from tripframe.operators.cleaning import clean_rows, clean_trips
 from tripframe.operators.expand import trip_hours
 from tripframe.sources.tables import table_path
 from tripframe.sources.trip_files import read_trip_file
@@ -26,6 +26,11 @@ def load_clean_trips(spark: SparkSession, data_dir: str, period: Period = DEFAUL
     return clean_trips([trip_records(spark, data_dir)], [TRIP_RECORDS], period)
 
 
+def load_clean_rows(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The rows behind the clean trips of ``data_dir``, with all their columns."""
+    return clean_rows(trip_records(spark, data_dir), period)
+
+
 def load_trip_hours(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Trip-hours of the clean trips of ``data_dir``."""
     return trip_hours(load_clean_trips(spark, data_dir, period))
@@ -42,7 +47,14 @@ SELECT tpep_pickup_datetime AS pickup_ts, tpep_dropoff_datetime AS dropoff_ts,
        CAST(PULocationID AS BIGINT) AS zone_id, CAST(payment_type AS BIGINT) AS payment_type,
        CAST(tip_amount AS DOUBLE) AS tip, CAST(tolls_amount AS DOUBLE) AS tolls,
        CAST(total_amount AS DOUBLE) AS total
-FROM {source}
+FROM ({clean_rows_sql(source)}) r
+"""
+
+
+def clean_rows_sql(source: str = "trip_records") -> str:
+    """DuckDB SQL for the rows of ``source`` behind its clean trips, with all their columns."""
+    return f"""
+SELECT * FROM {source}
 WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
   AND PULocationID IS NOT NULL AND payment_type IS NOT NULL AND tip_amount IS NOT NULL
   AND tolls_amount IS NOT NULL AND total_amount IS NOT NULL
