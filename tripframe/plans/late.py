@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripframe.config import DEFAULT_PERIOD, TRIP_RECORDS_LATE, TRIP_SCHEMA_DDL
 from tripframe.functions.columns import close, month_label
+from tripframe.operators.corrections import link_corrections, without_link
 from tripframe.operators import duplicates, hourly, monthly
 from tripframe.operators import quality as quality_ops
 from tripframe.operators.cleaning import clean_frame
@@ -25,7 +26,7 @@ from tripframe.plans.common import (
     trip_records,
 )
 from tripframe.plans.reports import profile_sql
-from tripframe.session import new_work_dir, reliable_checkpoint
+from tripframe.session import materialize, new_work_dir, reliable_checkpoint
 from tripframe.sources import sinks
 from tripframe.sources.trip_files import align_names_ignoring_case
 
@@ -385,3 +386,14 @@ def restate_hourly_profile(spark: SparkSession, data_dir: str, table_dir: str |
     store_hourly_profile(hourly.hourly_profile(trip_hours(load_clean_trips(spark, data_dir))), table)
     restate_hours(spark, hourly_profile_with_late_trips(spark, data_dir), table)
     return sinks.read_table_folder(spark, table, PROFILE_TABLE_SCHEMA).drop("day")
+
+
+def link_corrected_trips(delivered: DataFrame, corrections: DataFrame, unlinked_dir: str | None = None) -> DataFrame:
+    """Link the corrected trips of a late delivery to the delivered trips that they replace.
+
+    Corrections that belong to no delivered trip are written to ``unlinked_dir``, to be
+    added as new trips or looked at.
+    """
+    links, _ = materialize(link_corrections(delivered, corrections), "correction-links")
+    without_link(corrections, links).write.parquet(unlinked_dir or new_work_dir(delivered.sparkSession, "unlinked-corrections"))
+    return links
