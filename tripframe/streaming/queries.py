@@ -8,18 +8,22 @@ the delay allows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripframe.config import STAGED_TRIP_LINES, TRIP_RECORDS, TRIP_SCHEMA_DDL
-from tripframe.functions.columns import hour_label, zone_vector
+from tripframe.config import MONTHLY_FILES, STAGED_TRIP_LINES, TRIP_RECORDS, TRIP_SCHEMA_DDL
+from tripframe.functions.columns import hour_label, ntz_literal, seconds_between, zone_vector
 from tripframe.operators import hourly
-from tripframe.operators.cleaning import clean_frame, qualifying_card_trips
+from tripframe.operators.cleaning import clean_frame, in_period, qualifying_card_trips
 from tripframe.operators.expand import trip_hours
-from tripframe.plans.common import trip_records
+from tripframe.plans.common import CLEAN_TRIPS_SQL, trip_records
+from tripframe.plans.quality import REVERSED_MONEY
 from tripframe.session import new_work_dir
 from tripframe.sources import staged
-from tripframe.sources.tables import read_table
+from tripframe.sources.tables import read_table, table_path
+from tripframe.sources.trip_files import check_same_columns, read_trip_file
 from tripframe.streaming import io
 
 
@@ -128,3 +132,86 @@ def streaming_hourly_counts_with_watermark(
     )
     io.upsert_each_batch(counts, f"{base}/table", f"{base}/checkpoint", key="hour_start")
     return spark.read.parquet(f"{base}/table").select("hour_start", "trip_hours")
+
+
+def wall_clock_instant(ts) -> "F.Column":
+    """A ``timestamp_ntz`` as an instant, to the microsecond and without any zone shift."""
+    return F.timestamp_micros((seconds_between(ntz_literal("1970-01-01 00:00:00"), ts) * 1_000_000).cast("bigint"))
+
+
+def reversed_charges(rows: DataFrame, money: tuple[str, ...] = REVERSED_MONEY, delay: str = "90 days") -> DataFrame:
+    """Charges of a stream of trip rows whose reversal has arrived too, each of them once.
+
+    A charge has a positive total; its reversal repeats it with all ``money`` negated. Both sides are
+    kept until the watermark, which trails the latest pickup by ``delay``, has passed their own
+    pickup, as no reversal can come any more. A match is put out when its second row arrives.
+    """
+    total, pickup = F.col("total_amount"), "tpep_pickup_datetime"
+    columns = [c for c in rows.columns]
+
+    def side(amount: int) -> DataFrame:
+        # Zero is added so that -0.0 and 0.0 are equal in the state, too.
+        own = rows.where(~F.isnan(total) & (total * amount > 0)).withColumns({c: F.col(c) * float(amount) + 0.0 for c in money})
+        return own.withColumn("_at", wall_clock_instant(pickup)).withWatermark("_at", delay).dropDuplicates([*columns, "_at"])
+
+    charges, reversals = side(1).alias("c"), side(-1).alias("r")
+    same = F.col("c._at") == F.col("r._at")
+    for column in columns:
+        same &= F.col(f"c.{column}").eqNullSafe(F.col(f"r.{column}"))
+    return charges.join(reversals, same).select(*[f"c.{c}" for c in columns])
+
+
+def streaming_reversed_charges(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Follow the monthly files as they arrive and report each charge that was reversed in full."""
+    base = work_dir or new_work_dir(spark, "stream-reversals")
+    files = [read_trip_file(spark, table_path(data_dir, t)) for t in MONTHLY_FILES]
+    check_same_columns(files, MONTHLY_FILES)
+    widened = {c: F.col(c).cast("double") for c in ("passenger_count", "RatecodeID", *REVERSED_MONEY)}
+    streams = [io.file_stream(spark, data_dir, t, f.schema).withColumns(widened) for t, f in zip(MONTHLY_FILES, files)]
+    rows = reduce(DataFrame.union, streams).where(in_period("tpep_pickup_datetime"))
+    found = reversed_charges(rows)
+    io.append_files(found, f"{base}/table", f"{base}/checkpoint")
+    return spark.read.schema(found.schema).parquet(f"{base}/table")
+
+
+BURST_GAP = 300  # seconds
+
+
+def pickup_bursts(trips: DataFrame, gap: int = BURST_GAP) -> DataFrame:
+    """Runs of a zone's pickups (zone_id, pickup_ts) with less than ``gap`` seconds between neighbours."""
+    # Sessions that touch are merged, so they last a microsecond less than the gap that ends a run.
+    session = F.session_window(wall_clock_instant("pickup_ts"), f"{gap - 1} seconds 999999 microseconds")
+    return trips.groupBy("zone_id", session.alias("run")).agg(
+        F.min("pickup_ts").alias("first_pickup_ts"), F.max("pickup_ts").alias("last_pickup_ts"), F.count("*").alias("pickups")
+    ).drop("run")
+
+
+def streaming_pickup_bursts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Follow each zone's pickups as they arrive and report every run of two or more.
+
+    Late rows may lengthen a run or join two, so all runs stay in the state and the table is
+    replaced by each batch.
+    """
+    base = work_dir or new_work_dir(spark, "stream-bursts")
+    runs = pickup_bursts(_clean_stream(spark, data_dir))
+    io.replace_table_each_batch(runs, f"{base}/table", f"{base}/checkpoint", finish=lambda found: found.where("pickups > 1"))
+    return spark.read.schema(runs.schema).parquet(f"{base}/table")
+
+
+STREAMING_REVERSED_CHARGES_SQL = f"""
+WITH r AS (
+  SELECT * REPLACE (CAST(passenger_count AS DOUBLE) AS passenger_count, CAST(RatecodeID AS DOUBLE) AS RatecodeID) FROM (
+    SELECT * FROM trips_2021_12 UNION ALL SELECT * FROM trips_2022_01 UNION ALL SELECT * FROM trips_2022_02) u
+  WHERE tpep_pickup_datetime >= TIMESTAMP '2021-12-01' AND tpep_pickup_datetime < TIMESTAMP '2022-03-01' AND NOT isnan(total_amount))
+SELECT * REPLACE ({", ".join(f"{c} + 0.0 AS {c}" for c in REVERSED_MONEY)}) FROM r WHERE total_amount > 0
+INTERSECT SELECT * REPLACE ({", ".join(f"0.0 - {c} AS {c}" for c in REVERSED_MONEY)}) FROM r WHERE total_amount < 0
+"""
+
+STREAMING_PICKUP_BURSTS_SQL = f"""
+WITH g AS (SELECT zone_id, pickup_ts,
+                  CASE WHEN pickup_ts < lag(pickup_ts) OVER (PARTITION BY zone_id ORDER BY pickup_ts) + INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS new_run
+           FROM ({CLEAN_TRIPS_SQL}) c),
+r AS (SELECT *, sum(new_run) OVER (PARTITION BY zone_id ORDER BY pickup_ts, new_run DESC ROWS UNBOUNDED PRECEDING) AS run FROM g)
+SELECT zone_id, min(pickup_ts) AS first_pickup_ts, max(pickup_ts) AS last_pickup_ts, count(*) AS pickups
+FROM r GROUP BY zone_id, run HAVING count(*) > 1
+"""
