@@ -13,6 +13,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripframe.operators.lookup import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT, lookup_size
 
@@ -33,9 +34,23 @@ def copy_counts(frame: DataFrame, name: str = "copies") -> DataFrame:
     return frame.groupBy(*frame.columns).agg(F.count(F.lit(1)).alias(name))
 
 
+def with_likely_repeat(frame: DataFrame, name: str) -> DataFrame:
+    """Add the flag ``name``: false only for rows of ``frame`` that occur once.
+
+    Only hashes of the rows are shuffled and counted; whole rows have to be compared just where a
+    hash repeats.
+    """
+    # Zero is added so that -0.0 and 0.0, which are equal, have one hash.
+    values = [F.col(f.name) + 0.0 if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name) for f in frame.schema]
+    hashed = frame.withColumn("_hash", F.xxhash64(*values))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    return with_likely_match(hashed, repeated, name, ["_hash"]).drop("_hash")
+
+
 def duplicate_groups(frame: DataFrame) -> DataFrame:
     """Distinct rows occurring more than once, with their number of copies."""
-    return copy_counts(frame).where(F.col("copies") > 1)
+    likely = with_likely_repeat(frame, "_repeat").where("_repeat").drop("_repeat")
+    return copy_counts(likely).where(F.col("copies") > 1)
 
 
 def replicate(frame: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:

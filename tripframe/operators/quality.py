@@ -1,7 +1,7 @@
 """Data-quality checks on raw trip rows.
 
 Each check is a boolean column over the raw columns; the report counts them all in one pass
-(one global aggregate, combined map-side) plus one grouping over all columns for repeats.
+(one global aggregate, combined map-side) and looks for repeats by the hashes of the rows.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripframe.config import CARD_PAYMENT, DEFAULT_PERIOD, N_ZONES, USED_COLUMNS, Period
 from tripframe.operators.cleaning import in_period, no_null
+from tripframe.operators.duplicates import duplicate_groups
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
@@ -34,17 +35,13 @@ def quality_checks(period: Period = DEFAULT_PERIOD, n_zones: int = N_ZONES) -> d
 def quality_report(raw: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """One row per check with the number of raw rows it catches (rows and repeats included).
 
-    Rows are first grouped by all columns (equal rows have equal check results), so one
-    shuffle yields both the repeat count and, weighted by copies, every check's count.
+    The checks are counted where the rows are read; for the repeats only hashes and rows that
+    likely repeat are shuffled.
     """
-    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    n = F.col("_copies")
     checks = quality_checks(period)
-    counts = distinct.agg(
-        F.sum(n).alias("rows"),
-        *[F.sum(F.when(F.coalesce(cond, F.lit(False)), n).otherwise(0)).alias(name) for name, cond in checks.items()],
-        F.sum(n - 1).alias("repeat_rows"),
-    )
+    counts = raw.agg(F.count("*").alias("rows"), *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks.items()])
+    repeats = duplicate_groups(raw).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeat_rows"))
+    counts = counts.join(F.broadcast(repeats))  # one row each
     names = ["rows", *checks, "repeat_rows"]
     stacked = F.explode(
         F.array(

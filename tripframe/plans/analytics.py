@@ -159,8 +159,11 @@ def hourly_zone_share_deviation(spark: SparkSession, data_dir: str) -> DataFrame
     Computed on the sparse shares: with S the hour's zones and m the mean vector (which sums
     to 1), the distance is ``1 + sum over S of (|v - m| - m)``.
     """
-    shares = hourly.hourly_zone_shares(load_trip_hours(spark, data_dir)).withColumns(
-        {"zone_id": checked_zone("zone_id"), "hour_of_day": F.hour("hour_start")}
+    shares, _ = materialize(
+        hourly.hourly_zone_shares(load_trip_hours(spark, data_dir)).withColumns(
+            {"zone_id": checked_zone("zone_id"), "hour_of_day": F.hour("hour_start")}
+        ),
+        "zone-shares",
     )
     hours_per_hod = shares.groupBy("hour_of_day").agg(F.countDistinct("hour_start").alias("hours"))
     sums = shares.groupBy("hour_of_day", "zone_id").agg(F.sum("share").alias("share_sum"))
@@ -417,7 +420,7 @@ def hourly_profile_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     The zone cells of the hourly profile are built once: the tip statistics come from them
     and the borough counts from re-adding them per borough, so the trips are read once.
     """
-    cells = hourly.hour_cells(load_trip_hours(spark, data_dir))
+    cells, _ = materialize(hourly.hour_cells(load_trip_hours(spark, data_dir)), "hour-cells")
     prof = hourly.profile_from_cells(cells, "hour_start", check_zones=False)
     zone_counts = cells.groupBy("hour_start", "zone_id").agg(F.sum("n").alias("n"))
     zones = _zones(spark, data_dir).select("zone_id", "borough")

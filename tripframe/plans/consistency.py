@@ -14,7 +14,7 @@ from tripframe.config import N_ZONES
 from tripframe.functions.columns import close
 from tripframe.operators import combined
 from tripframe.plans.common import load_clean_trips
-from tripframe.session import new_work_dir
+from tripframe.session import materialize, new_work_dir
 from tripframe.sources import staged
 
 REL_TOL = 1e-9
@@ -72,7 +72,7 @@ def report_differences(trips: DataFrame, reloaded: DataFrame) -> DataFrame:
 
     Each set of trips is read once: both of its reports come from one set of cells.
     """
-    direct, staged_ = combined.report_cells(trips), combined.report_cells(reloaded)
+    (direct, _), (staged_, _) = (materialize(combined.report_cells(t), "compared-cells") for t in (trips, reloaded))
     m = field_differences(
         "monthly",
         combined.monthly_from_cells(direct),
