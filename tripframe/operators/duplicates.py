@@ -34,14 +34,15 @@ def copy_counts(frame: DataFrame, name: str = "copies") -> DataFrame:
     return frame.groupBy(*frame.columns).agg(F.count(F.lit(1)).alias(name))
 
 
-def with_likely_repeat(frame: DataFrame, name: str) -> DataFrame:
+def with_likely_repeat(frame: DataFrame, name: str, on: Sequence[str] = ()) -> DataFrame:
     """Add the flag ``name``: false only for rows of ``frame`` that occur once.
 
+    Rows are compared in the columns ``on``, by default in all.
     Only hashes of the rows are shuffled and counted; whole rows have to be compared just where a
     hash repeats.
     """
     # Zero is added so that -0.0 and 0.0, which are equal, have one hash.
-    values = [F.col(f.name) + 0.0 if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name) for f in frame.schema]
+    values = [F.col(f.name) + 0.0 if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name) for f in frame.schema if not on or f.name in on]
     hashed = frame.withColumn("_hash", F.xxhash64(*values))
     repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
     return with_likely_match(hashed, repeated, name, ["_hash"]).drop("_hash")
