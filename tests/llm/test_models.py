@@ -1,6 +1,7 @@
 """Quality rules, toxicity and language: brute-force versions and held-out accuracy."""
 
 import itertools
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -96,18 +97,44 @@ def test_toxicity_on_documents_kept_from_learning(spark, data_root):
     assert counts.get((0, 1), 0) <= 0.01 * counts[0, 0]
 
 
-def test_forward_backward_equals_all_paths(monkeypatch):
+@pytest.mark.parametrize("at_once", [1, 40, 10_000])
+def test_forward_backward_equals_all_paths(monkeypatch, at_once):
     monkeypatch.setattr(language, "STRIDE", 2)
+    monkeypatch.setattr(language, "NUMBERS_AT_ONCE", at_once)
     rng = np.random.default_rng(0)
     scores, steps, rows = rng.normal(size=(7, 3)), rng.normal(size=(3, 3)), [0, 5, 5, 7]
-    forward, backward = language.forward_backward(scores, np.array(rows), steps)
-    found, wanted = forward * backward, np.zeros((7, 3))
-    for a, b in zip(rows, rows[1:], strict=False):
-        for path in itertools.product(range(3), repeat=b - a):
-            weight = sum(scores[a + i, x] for i, x in enumerate(path)) + sum(steps[x, y] for x, y in itertools.pairwise(path))
+    codes = np.array([3, 0, 1, 6, 2, 5, 4])
+    parts = list(language.forward_backward(scores, codes, np.array(rows), steps))
+    found, wanted = np.concatenate([p.chance for p in parts]), np.zeros((7, 3))
+    assert [p.words.start for p in parts] == [0, *(p.words.stop for p in parts[:-1])] and parts[-1].words.stop == 7
+    changes = np.zeros((3, 3))
+    for a, b in [(0, 5), (5, 7)]:
+        own, paths = np.zeros((3, 3)), list(itertools.product(range(3), repeat=b - a))
+        whole = 0
+        for path in paths:
+            weight = sum(scores[codes[a + i], x] for i, x in enumerate(path)) + sum(steps[x, y] for x, y in itertools.pairwise(path))
+            weight = np.exp(weight) * np.exp(steps)[:, path[0]].sum()
+            whole += weight
             for i, x in enumerate(path):
-                wanted[a + i, x] += np.exp(weight) * np.exp(steps)[:, path[0]].sum()
-    assert np.allclose(found / found.sum(1, keepdims=True), wanted / wanted.sum(1, keepdims=True))
+                wanted[a + i, x] += weight
+            for x, y in itertools.pairwise(path):
+                own[x, y] += weight
+        changes += own / whole
+    assert np.allclose(found, wanted / wanted.sum(1, keepdims=True))
+    assert np.allclose(sum(p.changes for p in parts), changes)
+
+
+def test_many_languages_and_a_long_text_take_little_memory():
+    languages = [f"l{i:02d}" for i in range(50)]
+    rng = np.random.default_rng(1)
+    model = language.Model(languages, rng.normal(size=(language.BUCKETS, 50)).astype(np.float32), np.eye(50))
+    text = pa.array([" ".join(f"word{i % 9973}" for i in range(1_000_000))])  # 9 MB; all its labels at once would take 400 MB
+    tracemalloc.start()
+    names, score, runs = language.predict(text, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert names[0] in languages and 0 < score[0] <= 1 and sum(r["n_words"] for r in runs[0]) == 1_000_000
+    assert peak < 600e6
 
 
 def test_rare_languages_and_labels_are_learned(spark):
@@ -119,6 +146,7 @@ def test_rare_languages_and_labels_are_learned(spark):
     docs = plain.union(rare).union(long).union(copies)
     taken = language.learning_texts(docs, 20).distinct().groupBy("lang").count().collect()
     assert dict(map(tuple, taken)) == {"en": 20, "de": 5, "fr": 2}
+    assert language.learning_texts(docs, 20).filter("length(text) > 10000").count() == 2  # none is cut
     assert language.learn(docs).languages == ["de", "en", "fr"]
 
 
