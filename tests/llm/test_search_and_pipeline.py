@@ -26,6 +26,8 @@ def test_one_longer_vector_does_not_exclude_the_others(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 1.0]), (4, [9.0, 9.0, 9.0])]
     frame = spark.createDataFrame(rows, "id long, vector array<double>")
     assert [tuple(r) for r in nearest.top_k(frame, frame.filter("id in (1, 4)"), 1).collect()] == [(1, 1, 2, 2.0)]
+    more = frame.union(spark.createDataFrame([(5, [1.0, 0.0, 0.0])], frame.schema))
+    assert sorted(tuple(r) for r in nearest.top_k(more, more.filter("id in (1, 4)"), 1).collect()) == [(1, 1, 2, 2.0), (4, 1, 5, 9.0)]
 
 
 def test_boxes_hold_their_vectors():

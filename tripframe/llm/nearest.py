@@ -9,6 +9,7 @@ ends where no bound reaches the query's k-th best score, which goes along from s
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -121,20 +122,28 @@ def shards(vectors: DataFrame, size: int) -> DataFrame:
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` vectors with the highest inner product with each query, exactly.
 
-    Both tables have id and vector (array of double). Vectors that are null, empty, of
-    another length than most or with a null or non-finite component take no part, nor
-    does a query's own id. Scores are exact for whole components while they stay under 2^53.
-    Returns query_id, rank (from 1), id and score; ties go to the smaller id. Queries go to
-    the shards in blocks of QUERY_BLOCK, and each block's result is kept in the shared folder.
+    Both tables have id and vector (array of double). Vectors that are null, empty or with a
+    null or non-finite component take no part, nor does a query's own id. Vectors are compared
+    with those of their own length. Scores are exact for whole components while they stay
+    under 2^53. Returns query_id, rank (from 1), id and score; ties go to the smaller id.
     """
-    spark = vectors.sparkSession
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     fine = F.col("id").isNotNull() & (F.size("vector") > 0) & F.coalesce(finite, F.lit(False))
-    commonest = vectors.filter(fine).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
-    size = commonest["size"] if commonest else 0
-    usable = fine & (F.size("vector") == size)
-    trees = stored(shards(vectors.select("id", "vector").filter(usable), max(size, 1)), "trees")
-    asked = stored(queries.select("id", "vector").filter(usable).distinct(), "queries")
+    vectors, queries = (frame.select("id", "vector").filter(fine) for frame in (vectors, queries))
+    sizes = sorted(r["size"] for r in queries.select(F.size("vector").alias("size")).distinct().collect())
+    of_size = [[f.filter(F.size("vector") == size) for f in (vectors, queries)] for size in sizes or [1]]
+    return reduce(DataFrame.union, [top_k_of_length(*frames, size, k) for frames, size in zip(of_size, sizes or [1], strict=True)])
+
+
+def top_k_of_length(vectors: DataFrame, queries: DataFrame, size: int, k: int) -> DataFrame:
+    """``top_k`` of vectors that all have ``size`` finite components.
+
+    Queries go to the shards in blocks of QUERY_BLOCK, and each block's result is kept in the
+    shared folder.
+    """
+    spark = vectors.sparkSession
+    trees = stored(shards(vectors, size), "trees")
+    asked = stored(queries.distinct(), "queries")
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     path = new_work_dir(spark, "neighbours")
     for block in range(blocks):
