@@ -95,8 +95,18 @@ def test_token_files_keep_order_and_ids(spark, scratch_dir):
     assert sorted(np.frombuffer(r.ids, "<u4").tolist() for r in found) == wanted
 
 
+def test_ids_over_16_bits_keep_their_value(spark):
+    path = tokenizer_file("byte_bpe_50k.json")
+    assert token_counts.id_type(path, 50256) == "<u2" and token_counts.id_type(path, 70_000) == "<u4"
+    blocks = token_counts.flat_token_blocks(spark.createDataFrame(ROWS, "doc_id long, text string").coalesce(1), path, 70_000)
+    found = token_counts.count_tokens(blocks, 70_000, "<u4").collect()
+    assert len(found) == len(ROWS) and all(r.closed for r in found)
+
+
+@pytest.mark.parametrize("together", [1, 3, 1000])
 @pytest.mark.parametrize("block", [1, 7, 10_000])
-def test_counts_cross_blocks(spark, block):
+def test_counts_cross_blocks(spark, monkeypatch, block, together):
+    monkeypatch.setattr(token_counts, "BLOCKS_TOGETHER", together)
     docs = spark.createDataFrame(ROWS, "doc_id long, text string").coalesce(1)
     blocks = token_counts.flat_token_blocks(docs, tokenizer_file("byte_bpe_50k.json"), 50256, block)
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
