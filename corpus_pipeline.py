@@ -1,18 +1,20 @@
 """Prepare a document corpus for training: filter, deduplicate and pack it, stage by stage.
 
 Each stage is a function (spark, docs, data_dir) -> DataFrame. Its result is written as
-Parquet and read again as the next stage's ``docs``, so a failed run can go on from the last
-stage written and no stage is computed twice. All but the last return the columns of
-``docs``.
+Parquet and read again as the next stage's ``docs``, so no stage is computed twice, and a run
+that is given the folder of one that failed goes on from the last stage written. All but the
+last return the columns of ``docs``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripframe.llm import packing, passages, quality_rules, simhash, toxicity
-from tripframe.llm.stored import stored
 from tripframe.llm.tokens import tokenizer_file
+from tripframe.session import complete_folder, new_work_dir
 from tripframe.sources.tables import read_table
 
 
@@ -50,9 +52,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; returns the packed pieces."""
+def run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents table; returns the packed pieces.
+
+    Each stage's result is kept in ``work_dir``, by default a new folder. Stages that an earlier
+    run completed there are read, not computed again; what a stage left unfinished is ignored.
+    """
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    work_dir = work_dir or new_work_dir(spark, "corpus")
+    for place, (name, stage) in enumerate(STAGES, 1):
+        prefix = f"{work_dir}/{place}-{name.replace(' ', '-')}-"
+        done = complete_folder(spark, prefix)
+        if not done:
+            done = prefix + uuid.uuid4().hex[:12]
+            stage(spark, docs, data_dir).write.option("compression", "zstd").parquet(done)
+        docs = spark.read.parquet(done)
     return docs

@@ -68,6 +68,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, folder.rstrip("/") + "/_SUCCESS")
 
 
+def complete_folder(spark: SparkSession, prefix: str) -> str | None:
+    """A folder whose path begins with ``prefix`` and that a Spark write has committed, if there is one."""
+    fs, pattern = _fs_and_path(spark, f"{prefix}*/_SUCCESS")
+    found = sorted(status.getPath().getParent().toString() for status in fs.globStatus(pattern) or [])
+    return found[0] if found else None
+
+
 def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     """Names of the data files directly in ``folder`` (hidden and marker files skipped)."""
     fs, jpath = _fs_and_path(spark, folder)
