@@ -1,9 +1,11 @@
 """Exact search against brute force, and the corpus pipeline on odd rows."""
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from tripframe.llm import nearest
+from tripframe.llm.stored import stored
 
 
 def test_top_k_equals_brute_force(spark, monkeypatch):
@@ -46,8 +48,30 @@ def test_stages_keep_columns_and_take_odd_rows(spark, small_dir):
     for table in (docs, docs.limit(0)):
         rows = table.count()
         for name, stage in corpus_pipeline.STAGES:
-            before, table = table, corpus_pipeline.stored(stage(spark, table, small_dir), "test")
+            before, table = table, stored(stage(spark, table, small_dir), "test")
             if name != "packing":
                 assert table.columns == before.columns and table.count() <= rows
                 rows = table.count()
         assert table.select("doc_id").distinct().count() == rows
+
+
+def test_a_stopped_run_goes_on_from_its_last_stage(spark, small_dir, scratch_dir, monkeypatch):
+    ran, stop = [], ["toxicity"]
+
+    def watched(name, stage):
+        def run(spark, docs, data_dir):
+            ran.append(name)
+            if name in stop:
+                raise RuntimeError("stopped")
+            return stage(spark, docs, data_dir)
+
+        return name, run
+
+    whole = sorted(map(str, corpus_pipeline.run(spark, small_dir).collect()))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, small_dir, scratch_dir)
+    stop.clear()
+    assert sorted(map(str, corpus_pipeline.run(spark, small_dir, scratch_dir).collect())) == whole
+    assert ran == [*names[:2], *names[1:]]
