@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tripframe.plans import analytics, late, reports
+from tripframe.plans import analytics, consistency, late, quality, reports
 
 
 def plan_text(frame):
@@ -32,6 +32,15 @@ def test_hourly_profile_scans_once_with_two_exchanges(spark, small_dir):
     assert "partial_count" in text
 
 
+@pytest.mark.parametrize(
+    "query",
+    [quality.net_reversed_charges, consistency.report_consistency_check, analytics.hourly_profile_by_borough, analytics.hourly_zone_share_deviation],
+)
+def test_results_come_from_stored_steps_and_not_from_the_trips_again(spark, small_dir, query):
+    text = plan_text(query(spark, small_dir))
+    assert "Scan parquet" in text and "trip_records.parquet" not in text and "trips_2021_12" not in text
+
+
 @pytest.mark.parametrize(
     "query",
     [

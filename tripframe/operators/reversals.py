@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripframe.operators.duplicates import replicate, with_likely_match
+from tripframe.session import materialize
 
 
 def _as_charges(rows: DataFrame, money: Sequence[str]) -> DataFrame:
@@ -25,18 +26,18 @@ def reversal_classes(rows: DataFrame, money: Sequence[str], total: str) -> tuple
 
     The counts have one row per distinct charge, with _charges and _reversals. Reversals are few,
     so charges are first held against the bits of their hashes: only charges that
-    likely have a reversal are shuffled.
+    likely have a reversal are shuffled. ``rows`` is read twice, for the bits and to mark
+    them; the marked rows are stored and split.
     """
-    amount = F.when(~F.isnan(total), F.signum(total))
-    signed = rows.withColumn("_sign", F.coalesce(amount, F.lit(0.0)))
-    reversals = _as_charges(signed.where("_sign < 0"), money)
+    sign = F.coalesce(F.when(~F.isnan(total), F.signum(total)), F.lit(0.0))
+    signed = rows.withColumn("_sign", sign)
     # Zero is added so that -0.0 and 0.0 have one hash.
-    charges = signed.where("_sign > 0").select(*[(F.col(c) + 0.0).alias(c) if c in money else c for c in rows.columns])
-    charges = with_likely_match(charges, reversals, "_likely")
-    untouched = charges.where("NOT _likely").drop("_likely").unionByName(signed.where("_sign = 0").drop("_sign"))
-    both = charges.where("_likely").drop("_likely").withColumn("_charge", F.lit(1)).unionByName(reversals.withColumn("_charge", F.lit(0)))
-    counts = both.groupBy(*rows.columns).agg(F.sum("_charge").alias("_charges"), F.sum(1 - F.col("_charge")).alias("_reversals"))
-    return untouched, counts
+    as_charge = {c: F.when(F.col("_sign") == 0, F.col(c)).otherwise(F.col(c) * F.col("_sign") + 0.0) for c in money}
+    signed = signed.withColumns(as_charge)
+    marked = with_likely_match(signed, signed.where("_sign < 0").select(*rows.columns), "_likely", rows.columns)
+    marked, _ = materialize(marked.withColumn("_likely", F.col("_likely") & (F.col("_sign") != 0)), "marked-charges")
+    counts = marked.where("_likely").groupBy(*rows.columns).agg(F.count_if(F.col("_sign") > 0).alias("_charges"), F.count_if(F.col("_sign") < 0).alias("_reversals"))
+    return marked.where("NOT _likely").select(*rows.columns), counts
 
 
 def expand_classes(counts: DataFrame, money: Sequence[str], charges, reversals) -> DataFrame:
