@@ -93,8 +93,8 @@ def find_data_files(spark: SparkSession, path: str) -> list[str]:
     an underscore unless they name a partition (``_day=1``).
     """
     fs, jpath = _fs_and_path(spark, path)
-    root, found = fs.resolvePath(jpath).toString(), []
-    files = fs.listFiles(fs.resolvePath(jpath), True)
+    root, found = fs.makeQualified(jpath).toString(), []
+    files = fs.listFiles(jpath, True)
     while files.hasNext():
         below = files.next().getPath().toString()[len(root) :].lstrip("/")
         if not any(n.startswith(".") or (n.startswith("_") and "=" not in n) for n in below.split("/")):
