@@ -51,12 +51,23 @@ def test_fingerprint_of_short_texts():
     assert simhash.fingerprint(b"A  b\tc") == xxhash.xxh64_intdigest(b"a b c", 42)
 
 
+def test_fingerprint_takes_the_majority_of_all_shingles():
+    import xxhash
+
+    rng = random.Random(5)
+    for n in (3, 4, 5, 40):
+        words = [word(rng) for _ in range(n)] + ["twice"] * 4
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 3]), 42) for i in range(len(words) - 2)]
+        bits = [sum(h >> b & 1 for h in hashes) * 2 > len(hashes) for b in range(64)]
+        assert simhash.fingerprint(" ".join(words).upper().encode()) == sum(1 << b for b in range(64) if bits[b])
+
+
 def test_one_of_each_group_stays(spark):
     rng = random.Random(1)
     long = [word(rng) for _ in range(400)]
     near = " ".join([*long[:-1], "other"])
     rows = [(4, " ".join(long)), (2, near), (7, " ".join(long)), (7, " ".join(long)), (7, "quite another text"), (1, None), (9, ""), (None, "no number here at all")]
-    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, fingerprint int")
+    docs = spark.createDataFrame([(*r, i, "x", "y") for i, r in enumerate(rows)], "doc_id long, text string, fingerprint int, a string, _b string")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect() if r.text) == [(0, "no number here at all"), (2, near), (7, "quite another text")]
@@ -68,8 +79,11 @@ def test_copied_passages_are_cut_from_later_documents(spark):
     text = lambda n: " ".join(word(rng) for _ in range(n))
     copied, phrase = text(70), text(6)
     rows = [(1, f"{text(30)} {copied} {text(30)}"), (2, f"{text(9)}\n{copied}"), (3, copied), (4, f"{text(99)} {phrase}"), (5, f"{phrase} {text(99)}"), (6, None), (7, ""), (None, text(80))]
-    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, removed string").withColumnRenamed("removed", "_x")
-    found = {r.doc_id: r for r in passages.cut_repeated_passages(docs).collect()}
+    docs = spark.createDataFrame([(*r, "x", 5, "y") for r in rows], "doc_id long, text string, removed string, doc int, _0 string")
+    cut = passages.cut_repeated_passages(docs)
+    assert cut.columns == ["doc_id", "text", "doc", "_0", "removed_words", "removed"]
+    found = {r.doc_id: r for r in cut.collect()}
+    assert all((r.doc, r._0) == (5, "y") for r in found.values())
     for i, old in rows:
         if i in (2, 3):
             assert found[i].removed_words > 45 and len(found[i].text) < len(old) - 250
@@ -81,6 +95,46 @@ def test_copied_passages_are_cut_from_later_documents(spark):
             assert found[i].text == old and found[i].removed == []
 
 
+def test_documents_without_id_give_way_to_all_others(spark):
+    rng = random.Random(6)
+    copied = " ".join(word(rng) for _ in range(80))
+    rows = [(None, f"{copied} end"), (10**15, copied), (None, f"{copied} end")]
+    found = passages.cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.removed_words > 60 for r in sorted(found, key=lambda r: r.doc_id is None)] == [False, True, True]
+
+
+def test_cut_words_lie_in_runs_that_an_earlier_document_has(spark):
+    rng = random.Random(7)
+    source = [[word(rng) for _ in range(120)] for _ in range(6)]
+    docs = []
+    for _ in range(25):
+        parts = []
+        for _ in range(4):
+            own, start, n = rng.choice(source), rng.randrange(60), rng.choice([5, 12, 20, 55])
+            parts += own[start : start + n] + [word(rng) for _ in range(9)]
+        docs.append(parts)
+    n = passages.PASSAGE_WORDS
+    found = passages.cut_repeated_passages(spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string"))
+    removed = {r.doc_id: r.removed for r in found.collect()}
+    long_runs = 0
+    for i, doc in enumerate(docs):
+        shared = {tuple(d[k : k + n]) for d in docs[:i] for k in range(len(d) - n + 1)}
+        common = np.zeros(len(doc) + 1, bool)
+        for k in range(len(doc) - n + 1):
+            common[k : k + n] |= tuple(doc[k : k + n]) in shared
+        starts = np.cumsum([0, *(len(w) + 1 for w in doc)])[:-1]
+        cut = np.zeros(len(doc) + 1, bool)
+        for span in removed[i]:
+            cut[:-1] |= (span.begin <= starts) & (starts < span.end)
+        assert not (cut & ~common).any()
+        passages_of_51 = {tuple(d[k : k + 51]) for d in docs[:i] for k in range(len(d) - 50)}
+        for k in range(len(doc) - 50):
+            if tuple(doc[k : k + 51]) in passages_of_51:
+                long_runs += 1
+                assert cut[k : k + 51].mean() > 0.6
+    assert long_runs > 5
+
+
 def test_phrases_of_many_documents_are_no_passage(spark):
     rng = random.Random(4)
     words = [word(rng) for _ in range(90)]

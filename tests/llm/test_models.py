@@ -22,8 +22,10 @@ def statistics(text):
 
 def test_statistics_of_odd_texts(spark):
     texts = [None, "", "\n", " a b c a b c\n\n x \n x \n", "a a a a a", "é#|é\tü\x0b x", "one two", "a b c d a b c"]
-    found = quality_rules.with_statistics(spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, n_words int"))
-    assert [tuple(r)[1:] for r in found.collect()] == [statistics(t) for t in texts]
+    docs = spark.createDataFrame([(t, i, "x", [i]) for i, t in enumerate(texts)], "text string, N_words int, _text string, _words array<int>")
+    found = quality_rules.with_statistics(docs).collect()
+    assert [tuple(r)[3:] for r in found] == [statistics(t) for t in texts]
+    assert [(r.text, r._text, r._words) for r in found] == [(t, "x", [i]) for i, t in enumerate(texts)]
 
 
 def test_rules_separate_what_thresholds_can():
@@ -76,6 +78,29 @@ def test_lookalikes_at_edges_and_doubled_letters():
     assert "loser" in toxicity.readings("3loser", pairs) and "loser" in toxicity.readings("@loser", pairs)
 
 
+def test_decoder_finds_the_best_of_all_paths():
+    letters, signs = "abeilost", "0134!$@."
+    rng = np.random.default_rng(4)
+    pairs = {a + b: float(-5 * rng.random()) for a in "^" + letters for b in letters + "$"}
+    # Made-up words with a sign inside; each sign is a letter it looks like, or left out where that is allowed.
+    for _ in range(300):
+        inner = "".join(rng.choice(list(letters + signs), rng.integers(1, 6)))
+        word = f"{rng.choice(list(letters))}{inner}{rng.choice(list(signs))}{rng.choice(list(letters))}"
+        options = []
+        for i, sign in enumerate(word):
+            own = [(sign, 0.0)] if sign.isalpha() else [(c, toxicity.SIGN_COST) for c in toxicity.LOOKALIKES.get(sign, "")]
+            run = max(n for n in range(1, len(word) + 1) if any(a <= i < a + n and word[a : a + n] == sign * n for a in range(len(word))))
+            if (i > 0 and word[i - 1] == sign) or not sign.isalnum() or not own:
+                own.append(("", toxicity.DOUBLED_COST if own and run == 2 else toxicity.SILENT_COST))
+            options.append(own)
+
+        def score(path):
+            text = "".join(c for c, _ in path)
+            return sum(pairs.get(a + b, toxicity.UNSEEN) for a, b in itertools.pairwise(f"^{text}$")) - sum(cost for _, cost in path), text
+
+        assert toxicity.restore(word, pairs) == max(map(score, itertools.product(*options)))[1]
+
+
 def test_words_spelled_with_spaces_and_lookalikes():
     pairs = letter_model(["idiot", "loser", "you"])
     made_up = ["you i d 1 0 t.", "1 0 5 7 1", "l 0 s e r", "l 0", "s e r"]

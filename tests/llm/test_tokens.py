@@ -148,8 +148,10 @@ def test_plan_fills_sequences_and_uses_every_item():
 
 
 def test_pack_places_items_without_gaps(spark):
-    items = spark.createDataFrame([(i, length, "x") for i, length in enumerate([5, 5, 5, 3, 2, 7, 0, None, 10, 5])], "id int, length int, count string")
+    rows = [(i, length, "x", "y", i) for i, length in enumerate([5, 5, 5, 3, 2, 7, 0, None, 10, 5])]
+    items = spark.createDataFrame(rows, "id int, length int, count string, _part string, rank int")
     rows = packing.pack(items, ["id"], 10).collect()
+    assert all((r["count"], r._part, r["rank"]) == ("x", "y", r.id) for r in rows)
     placed = sorted((r.sequence_id, r.offset, r.length) for r in rows if r.sequence_id is not None)
     assert len(rows) == 10 and len(placed) == 8 and len({s for s, *_ in placed}) == 5
     for a, b in zip(placed, placed[1:], strict=False):

@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tripframe.llm.stored import stored
+from tripframe.llm.stored import set_aside, stored
 from tripframe.llm.text import slices
 from tripframe.llm.tokens import encoder, tokenizer_file, with_end
 from tripframe.sources.tables import read_table
@@ -96,16 +97,18 @@ def packing_plan(counts: np.ndarray) -> list[tuple[int, list[int]]]:
 def pack(items: DataFrame, key: list[str], capacity: int = CAPACITY) -> DataFrame:
     """Place items of ``length`` tokens in as few sequences of ``capacity`` as possible.
 
-    ``key`` tells items apart. Adds sequence_id and offset (gapless from 0). Items of length
-    0 or null take no place: null in both. A longer item than ``capacity`` is an error.
+    ``key`` tells items apart. Adds sequence_id and offset (gapless from 0), in place of earlier
+    columns of these names. Items of length 0 or null take no place: null in both. A longer item than ``capacity`` is an error.
     ``items`` is read three times; give a stored table.
     """
     spark = items.sparkSession
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     length = F.col("length")
     # A length may be that of most items, so its ranks are counted in parts.
-    salted = items.withColumn("_part", F.pmod(F.xxhash64(*key), F.lit(salts)))
-    sizes = salted.filter(length > 0).groupBy("length", "_part").count()
+    names = [c for c in items.columns if c.lower() not in ("sequence_id", "offset")]
+    aside, back = set_aside(names)
+    salted = items.select("length", F.struct(*key).alias("key"), F.pmod(F.xxhash64(*key), F.lit(salts)).alias("part"), *aside)
+    sizes = salted.filter(length > 0).groupBy("length", "part").count()
     counts = np.zeros(capacity + 1, np.int64)
     # One row per length: at most ``capacity`` rows reach the driver.
     for row in sizes.groupBy("length").agg(F.sum("count")).collect():
@@ -127,22 +130,22 @@ def pack(items: DataFrame, key: list[str], capacity: int = CAPACITY) -> DataFram
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = batch["length"].fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            rank = batch["_rank"].fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            rank = batch["rank"].fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
             empty = size <= 0
             at = np.maximum(np.searchsorted(slot_keys, size << 48 | rank, side="right") - 1, 0)
             slot = slots[at] if len(slots) else np.zeros((len(size), 4), np.int64)
-            columns = [batch[c] for c in names]
+            columns = [batch[c] for c in held.names]
             columns += [pa.array(slot[:, 2] + rank - slot[:, 1], mask=empty), pa.array(slot[:, 3], mask=empty)]
-            yield pa.RecordBatch.from_arrays(columns, [*names, "sequence_id", "offset"])
-
-    names = [c for c in items.columns if c not in ("sequence_id", "offset")]
-    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    first = sizes.withColumn("_first", F.coalesce(F.sum("count").over(earlier), F.lit(0))).drop("count")
-    number = F.row_number().over(Window.partitionBy("length", "_part").orderBy(*key))
-    ranked = salted.withColumn("_number", number).join(first, ["length", "_part"], "left")
-    ranked = ranked.select(*names, (F.col("_first") + F.col("_number") - 1).alias("_rank"))
-    fields = ", ".join(f"`{c}` {items.schema[c].dataType.simpleString()}" for c in names)
-    return ranked.mapInArrow(place, f"{fields}, sequence_id long, offset long")
+            yield pa.RecordBatch.from_arrays(columns, [*held.names, "sequence_id", "offset"])
+
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    first = sizes.withColumn("first", F.coalesce(F.sum("count").over(earlier), F.lit(0))).drop("count")
+    number = F.row_number().over(Window.partitionBy("length", "part").orderBy("key"))
+    ranked = salted.withColumn("number", number).join(first, ["length", "part"], "left")
+    held = items.select(*aside).schema
+    ranked = ranked.select("length", (F.col("first") + F.col("number") - 1).alias("rank"), *held.names)
+    placed = StructType([*held, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    return ranked.mapInArrow(place, placed).select(*back, "sequence_id", "offset")
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end: int = 0, capacity: int = CAPACITY) -> DataFrame:

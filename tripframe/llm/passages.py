@@ -17,8 +17,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from tripframe.llm.stored import stored
+from tripframe.llm.stored import set_aside, stored
 from tripframe.llm.text import flat, slices
 from tripframe.sources.tables import read_table
 
@@ -75,7 +76,7 @@ def digests(data: np.ndarray, starts: np.ndarray, found: np.ndarray) -> np.ndarr
 
 
 def passages(docs: DataFrame, passage_words: int) -> DataFrame:
-    """The digest of every window of each text: _doc, digest."""
+    """The digest of every window of each text of ``docs`` (doc, text): doc, digest."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -83,10 +84,10 @@ def passages(docs: DataFrame, passage_words: int) -> DataFrame:
             starts, words = chunk_starts(data, offsets)
             owner = np.searchsorted(offsets, starts, side="right") - 1
             found = windows(starts, words, owner, passage_words)
-            columns = [batch["_doc"].take(pa.array(owner[found[:, 0]])), pa.array(digests(data, starts, found))]
-            yield pa.RecordBatch.from_arrays(columns, ["_doc", "digest"])
+            columns = [batch["doc"].take(pa.array(owner[found[:, 0]])), pa.array(digests(data, starts, found))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "digest"])
 
-    return docs.select("_doc", F.col("text").cast("string")).mapInArrow(split, "_doc long, digest long")
+    return docs.select("doc", F.col("text").cast("string")).mapInArrow(split, "doc long, digest long")
 
 
 def cut_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -95,22 +96,27 @@ def cut_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -
     All columns of ``docs`` stay, with text shortened, and removed_words and removed (begin
     and end, in characters of the old text) are added. No document goes: one that only
     repeats others is left with little or no text. Null and empty texts stay as they are.
-    Repeats within a document, and between rows of one doc_id, are left alone.
+    Repeats within a document, and between rows of one doc_id, are left alone. Documents without
+    a doc_id come after all others (ids under 2^62), and those of equal text count as one.
     """
-    columns = [c for c in docs.columns if c not in ("removed_words", "removed")]
-    keyed = docs.select(*columns, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("_doc"))
-    found = passages(keyed, passage_words)
+    columns = [c for c in docs.columns if c.lower() not in ("removed_words", "removed")]
+    aside, back = set_aside(columns)
+    held = docs.select(*aside).schema
+    text = held.names[columns.index("text")]
+    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc"), *aside)
+    found = passages(keyed.select("doc", F.col(text).alias("text")), passage_words)
     # Counted before the shuffle: a passage in a third of all documents sends a row per task.
     # Stored, so that the join reads two plain shuffles and Spark can split the passage's rows.
-    owners = found.groupBy("digest").agg(F.min("_doc").alias("owner"), F.max("_doc").alias("other"))
+    owners = found.groupBy("digest").agg(F.min("doc").alias("owner"), F.max("doc").alias("other"))
     owners = stored(owners.filter("owner <> other").drop("other"), "repeated-passages")
-    repeated = found.join(owners, "digest").filter("_doc <> owner")
-    marks = repeated.groupBy("_doc").agg(F.collect_set("digest").alias("_marked"))
+    repeated = found.join(owners, "digest").filter("doc <> owner")
+    marks = repeated.groupBy("doc").agg(F.collect_set("digest").alias("marked"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            data, offsets = flat(batch["text"])
-            marked = batch["_marked"]
+        for batch in slices(batches, text):
+            data, offsets = flat(batch[text])
+            marked = batch["marked"]
             texts, spans, counts = [], [], []
             for row in range(batch.num_rows):
                 own = data[offsets[row] : offsets[row + 1]]
@@ -119,19 +125,20 @@ def cut_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -
                 for begin, end, _ in runs:
                     kept.append(raw[last:begin])
                     last = end
-                texts.append(b"".join([*kept, raw[last:]]).decode() if batch["text"][row].is_valid else None)
+                texts.append(b"".join([*kept, raw[last:]]).decode() if batch[text][row].is_valid else None)
                 spans.append([{"begin": len(raw[:a].decode()), "end": len(raw[:b].decode())} for a, b, _ in runs])
                 counts.append(sum(n for *_, n in runs))
-            result = {c: batch[c] for c in columns} | {
-                "text": pa.array(texts, pa.string()),
+            result = {c: batch[c] for c in held.names} | {
+                text: pa.array(texts, pa.string()),
                 "removed_words": pa.array(counts, pa.int64()),
                 "removed": pa.array(spans, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))),
             }
             yield pa.RecordBatch.from_pydict(result)
 
-    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
-    schema = f"{fields}, removed_words long, removed array<struct<begin: long, end: long>>"
-    return keyed.join(marks, "_doc", "left").select(*columns, "_marked").mapInArrow(cut, schema)
+    span = StructType().add("begin", "long").add("end", "long")
+    shortened = StructType([*held, StructField("removed_words", LongType()), StructField("removed", ArrayType(span))])
+    found = keyed.join(marks, "doc", "left").select(*held.names, "marked").mapInArrow(cut, shortened)
+    return found.select(*back, "removed_words", "removed")
 
 
 def repeated_runs(data: np.ndarray, marked: np.ndarray, passage_words: int) -> list[tuple[int, int, int]]:

@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripframe.llm.stored import set_aside
 from tripframe.sources.tables import read_table
 
 ALL = 1 << 30  # as a slice length: up to the end
@@ -35,13 +36,13 @@ class Test(NamedTuple):
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """Add the columns STATISTICS of ``text``; null texts have no words.
+    """Add the columns STATISTICS of ``text``, in place of earlier ones; null texts have no words.
 
     Words are runs of anything but ASCII white space. A three-word window that occurs again
     in its text marks its words as repeated, the first occurrence included; windows are told
     apart by a 64-bit hash.
     """
-    trimmed = F.btrim(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(BLANKS))
+    trimmed = F.btrim("_text", F.lit(BLANKS))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
     lines = F.filter(F.split("_text", "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
     pairs = F.zip_with("_words", F.slice("_words", 2, F.lit(ALL)), lambda a, b: F.xxhash64(a, b))
@@ -59,15 +60,16 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": F.when(F.col("_ordered").isNull(), 0).otherwise(F.size(F.array_distinct(covered))),
     }
+    aside, back = set_aside([c for c in docs.columns if c.lower() not in STATISTICS])
     return (
-        docs.withColumn("_text", F.coalesce(F.col("text").cast("string"), F.lit("")))
+        docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("_text"), *aside)
         .withColumn("_words", words)
         .withColumn("_lines", lines)
         .withColumn("_windows", F.slice(windows, 1, F.greatest(F.size("_words") - 2, F.lit(0))))
         .withColumn("_ordered", F.when(found_again, ordered))
         # As the output of a generator the statistics are computed once: a filter on them is
         # not rewritten into the steps above.
-        .select(*(c for c in docs.columns if c not in STATISTICS), F.inline(F.array(F.struct(*(statistics[k].cast("long").alias(k) for k in STATISTICS)))))
+        .select(*back, F.inline(F.array(F.struct(*(statistics[k].cast("long").alias(k) for k in STATISTICS)))))
     )
 
 

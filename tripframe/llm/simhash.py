@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.llm.components import connected_components
-from tripframe.llm.stored import stored
+from tripframe.llm.stored import set_aside, stored
 from tripframe.llm.text import flat, ragged, slices
 from tripframe.sources.tables import read_table
 
@@ -211,12 +211,11 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     Rows equal in doc_id and text are one document; rows that share a doc_id alone are not.
     """
-    same = F.struct("doc_id", F.xxhash64("doc_id", "text").alias("a"), F.xxhash64("text", "doc_id").alias("b"))
-    groups = near_duplicate_groups(docs.select(same.alias("key"), "text"), "key", **options)
+    same = F.xxhash64("doc_id", "text").alias("a"), F.xxhash64("text", "doc_id").alias("b")
+    groups = near_duplicate_groups(docs.select(F.struct("doc_id", *same).alias("key"), "text"), "key", **options)
     kept = groups.filter("key <=> component_id").select("key.a", "key.b").distinct()
-    keyed = docs.withColumns({"_a": F.xxhash64("doc_id", "text"), "_b": F.xxhash64("text", "doc_id")})
-    kept = kept.select(F.col("a").alias("_a"), F.col("b").alias("_b"))
-    return keyed.join(kept, ["_a", "_b"], "left_semi").dropDuplicates(["_a", "_b"]).drop("_a", "_b")
+    aside, back = set_aside(docs.columns)
+    return docs.select(*same, *aside).join(kept, ["a", "b"], "left_semi").dropDuplicates(["a", "b"]).select(*back)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
