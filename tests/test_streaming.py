@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.duck import assert_matches
 from tripframe.plans import reports
 from tripframe.plans.common import load_clean_trips, trip_records
-from tripframe.streaming import queries as streaming
+from tripframe.streaming import io, queries as streaming
 
 PARTS = 4
 
@@ -79,3 +79,36 @@ def test_staged_line_ingest_restarts_without_loss_or_repeat(spark, small_dir, sc
     result = streaming.streaming_staged_lines_ingest(spark, data, work)
     expected = Counter(tuple(r) for r in staged.parse_staged_lines(lines).collect())
     assert Counter(tuple(r) for r in result.collect()) == expected
+
+
+def test_upserts_survive_a_stop_while_days_are_rewritten(spark, scratch_dir):
+    def counts(rows):
+        return spark.createDataFrame([(dt.datetime(2022, 1, day, hour), zone, n) for day, hour, zone, n in rows], "hour_start timestamp_ntz, zone_id long, n long")
+
+    def held():
+        return sorted((r.hour_start.day, r.hour_start.hour, r.zone_id, r.n) for r in spark.read.parquet(table).collect())
+
+    table, keys = os.path.join(scratch_dir, "table"), ["hour_start", "zone_id"]
+    io.upsert_by_day(counts([(1, 5, 7, 1), (1, 5, 8, 1), (2, 0, 7, 1)]), table, keys, 0)
+    second = counts([(1, 5, 7, 2), (3, 1, 7, 1)])
+    rows = io.upsert_by_day(second, table, keys, 1)
+    assert rows.count() == 3 and rows.where("day = '2022-01-02'").count() == 0
+    wanted = [(1, 5, 7, 2), (1, 5, 8, 1), (2, 0, 7, 1), (3, 1, 7, 1)]
+    assert held() == wanted
+    # The stop: a day is gone from the table, and the batch comes again.
+    spark.read.parquet(table).where("false").drop("day").write.mode("overwrite").parquet(os.path.join(table, "day=2022-01-01"))
+    assert held() == wanted[2:]
+    io.upsert_by_day(second, table, keys, 1)
+    assert held() == wanted
+    io.upsert_by_day(counts([(2, 0, 7, 5)]), table, keys, 2)
+    assert held() == [*wanted[:2], (2, 0, 7, 5), wanted[3]]
+
+
+def test_hourly_tables_equal_batch_when_files_change_old_hours(spark, small_dir, scratch_dir):
+    data = os.path.join(scratch_dir, "data")
+    for parts in ([0, 1], [2, 3]):
+        _arrival_folder(spark, small_dir, data, parts)
+        zones = streaming.streaming_hourly_zone_counts(spark, data, os.path.join(scratch_dir, "zones"))
+        tips = streaming.streaming_hourly_tip_stats(spark, data, os.path.join(scratch_dir, "tips"))
+    assert_matches(zones, small_dir, reports.HOURLY_ZONE_COUNTS_SQL)
+    assert_matches(tips, small_dir, reports.HOURLY_TIP_STATS_SQL)

@@ -193,18 +193,15 @@ def text_sink_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def staged_lines_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse staged lines; write well-formed trips and malformed lines to separate tables.
+    """Parse staged lines once; write well-formed trips and malformed lines to separate folders.
 
-    Returns every input line with its status and parsed fields, read back from the two tables.
+    The folder ``status=ok`` holds the trips. Returns every input line with its status and parsed
+    fields, read back from there.
     """
     base = out_dir or new_work_dir(spark, "staged-quarantine")
     parsed = staged.parse_staged_lines(read_table(spark, data_dir, STAGED_TRIP_LINES))
-    parsed.where(F.col("status") == "ok").write.parquet(f"{base}/trips")
-    parsed.where(F.col("status") != "ok").write.parquet(f"{base}/quarantine")
-    schema = parsed.schema
-    return spark.read.schema(schema).parquet(f"{base}/trips").unionByName(
-        spark.read.schema(schema).parquet(f"{base}/quarantine")
-    )
+    parsed.write.partitionBy("status").parquet(base)
+    return spark.read.schema(parsed.schema).parquet(base).select(*parsed.columns)
 
 
 STAGE_CLEAN_TRIPS_SQL = f"""

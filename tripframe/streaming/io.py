@@ -6,9 +6,9 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tripframe.session import path_exists, reliable_checkpoint
+from tripframe.session import is_complete, materialize, path_exists, remove_own_folder
 
 
 def file_stream(
@@ -65,32 +65,64 @@ def replace_table_each_batch(
     )
 
 
-def upsert_by_day(updates: DataFrame, table: str, key: str, day: str = "day") -> None:
-    """Replace the rows of ``updates``' keys in a day-partitioned table; keep other rows.
-
-    Only the days that receive updates are rewritten. The merged days are checkpointed
-    before the rewrite, so the job never reads files it is replacing.
-    """
-    updates = updates.withColumn(day, F.to_date(key))
-    if path_exists(updates.sparkSession, table):
-        existing = updates.sparkSession.read.schema(updates.schema).parquet(table)
-        days = updates.select(day).distinct()
-        kept = existing.join(days, day, "left_semi").join(updates.select(key), key, "left_anti")
-        merged = reliable_checkpoint(kept.unionByName(updates))
-    else:
-        merged = updates
+def replace_days(rows: DataFrame, table: str, day: str = "day") -> None:
+    """Replace the days of ``rows`` in a day-partitioned table, each by one file; keep the others."""
     (
-        merged.write.mode("overwrite")
+        rows.repartition(day)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day)
         .parquet(table)
     )
 
 
-def upsert_each_batch(aggregate: DataFrame, table: str, checkpoint: str, key: str) -> None:
-    """Stream an aggregate in update mode, upserting each batch's changed keys into ``table``."""
-    run_to_end(
-        aggregate.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _epoch: upsert_by_day(batch, table, key))
-    )
+def upsert_by_day(updates: DataFrame, table: str, keys: list[str], batch: int, day: str = "day") -> DataFrame:
+    """Replace the rows of ``updates``' keys in a day-partitioned table; keep other rows.
+
+    The first key is a time and gives the day. Only the days that receive updates are read and
+    rewritten. They are first written whole, with the number of the batch, to a folder beside the
+    table: a batch that is replayed because a stop cut its rewrite short takes them from there, not
+    from a table that may lack some. Returns all rows of these days.
+    """
+    spark = updates.sparkSession
+    updates = updates.withColumn(day, F.to_date(keys[0]))
+    changed = f"{table}-changed-days"
+    stored = StructType([*updates.schema, StructField("batch", LongType())])
+
+    def rows_of_batch() -> DataFrame:
+        return spark.read.schema(stored).parquet(changed).where(F.col("batch") == batch).drop("batch")
+
+    if not is_complete(spark, changed) or rows_of_batch().isEmpty():
+        merged, folder = updates, None
+        if path_exists(spark, table):
+            updates, folder = materialize(updates, "updates")
+            days = [r[0] for r in updates.select(day).distinct().collect()]  # of the batch: names the partitions to read
+            existing = spark.read.schema(updates.schema).parquet(table).where(F.col(day).isin(days))
+            merged = existing.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+        merged.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite").parquet(changed)
+        if folder:
+            remove_own_folder(spark, folder)
+    replace_days(rows_of_batch(), table, day)
+    return rows_of_batch()
+
+
+def upsert_each_batch(
+    aggregate: DataFrame,
+    table: str,
+    checkpoint: str,
+    keys: list[str],
+    report: str | None = None,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Stream an aggregate in update mode, upserting each batch's changed keys into ``table``.
+
+    ``finish`` may turn the rows of the changed days into those of a further day-partitioned
+    table, ``report``.
+    """
+
+    def write(updates: DataFrame, batch: int) -> None:
+        rows = upsert_by_day(updates, table, keys, batch)
+        if finish:
+            replace_days(finish(rows), report)
+
+    run_to_end(aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write))

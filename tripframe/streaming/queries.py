@@ -57,16 +57,16 @@ def streaming_hourly_zone_counts(spark: SparkSession, data_dir: str, work_dir: s
     """Maintain trip-hour counts per clock hour and pickup zone as trip rows arrive."""
     base = work_dir or new_work_dir(spark, "stream-zone-counts")
     agg = hourly.hourly_zone_counts(trip_hours(_clean_stream(spark, data_dir)))
-    io.replace_table_each_batch(agg, f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    io.upsert_each_batch(agg, f"{base}/table", f"{base}/checkpoint", ["hour_start", "zone_id"])
+    return spark.read.parquet(f"{base}/table").drop("day")
 
 
 def streaming_hourly_tip_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Maintain per-hour tip mean and population deviation as trip rows arrive."""
     base = work_dir or new_work_dir(spark, "stream-tip-stats")
     agg = hourly.hourly_tip_stats(trip_hours(_clean_stream(spark, data_dir)))
-    io.replace_table_each_batch(agg, f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    io.upsert_each_batch(agg, f"{base}/table", f"{base}/checkpoint", ["hour_start"])
+    return spark.read.parquet(f"{base}/table").drop("day")
 
 
 def _profile_from_state(cells: DataFrame) -> DataFrame:
@@ -77,6 +77,7 @@ def _profile_from_state(cells: DataFrame) -> DataFrame:
         "tip_avg",
         "tip_stddev",
         "top_payment_type",
+        F.to_date("hour_start").alias("day"),
     )
 
 
@@ -84,28 +85,26 @@ def streaming_hourly_profile(spark: SparkSession, data_dir: str, work_dir: str |
     """Maintain the hourly profile as trip rows arrive.
 
     The stream keeps (hour, zone, payment type) cells with their tip moments as state; each
-    micro-batch turns the cells into the profile table.
+    micro-batch upserts the cells it changed and renews the profile of their days.
     """
     base = work_dir or new_work_dir(spark, "stream-profile")
     cells = hourly.hour_cells(trip_hours(_clean_stream(spark, data_dir)))
-    io.replace_table_each_batch(cells, f"{base}/table", f"{base}/checkpoint", finish=_profile_from_state)
-    return spark.read.parquet(f"{base}/table")
+    keys = ["hour_start", "zone_id", "payment_type"]
+    io.upsert_each_batch(cells, f"{base}/cells", f"{base}/checkpoint", keys, f"{base}/table", _profile_from_state)
+    return spark.read.parquet(f"{base}/table").drop("day")
 
 
 def streaming_staged_lines_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Parse staged lines as they arrive: typed trips to one table, bad lines to a quarantine.
+    """Parse staged lines as they arrive: typed trips to one folder, bad lines to others.
 
-    Returns every line with its status and parsed fields, read back from both tables.
+    Every line is parsed once and goes to the folder of its status: ``lines/status=ok`` holds the
+    trips. Returns every line with its status and parsed fields, read back from there.
     """
     base = work_dir or new_work_dir(spark, "stream-staged")
     schema = read_table(spark, data_dir, STAGED_TRIP_LINES).schema
     parsed = staged.parse_staged_lines(io.file_stream(spark, data_dir, STAGED_TRIP_LINES, schema))
-    io.append_files(parsed.where(F.col("status") == "ok"), f"{base}/trips", f"{base}/checkpoint-trips")
-    io.append_files(parsed.where(F.col("status") != "ok"), f"{base}/quarantine", f"{base}/checkpoint-quarantine")
-    out_schema = parsed.schema
-    return spark.read.schema(out_schema).parquet(f"{base}/trips").unionByName(
-        spark.read.schema(out_schema).parquet(f"{base}/quarantine")
-    )
+    io.append_files(parsed, f"{base}/lines", f"{base}/checkpoint", ("status",))
+    return spark.read.schema(parsed.schema).parquet(f"{base}/lines").select(*parsed.columns)
 
 
 def event_time(ts) -> "F.Column":
@@ -130,7 +129,7 @@ def streaming_hourly_counts_with_watermark(
         .agg(F.count(F.lit(1)).alias("trip_hours"))
         .drop("event_hour")
     )
-    io.upsert_each_batch(counts, f"{base}/table", f"{base}/checkpoint", key="hour_start")
+    io.upsert_each_batch(counts, f"{base}/table", f"{base}/checkpoint", ["hour_start"])
     return spark.read.parquet(f"{base}/table").select("hour_start", "trip_hours")
 
 
