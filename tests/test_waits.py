@@ -22,3 +22,9 @@ def test_next_pickup_on_the_day_on_a_later_day_and_never(spark):
         (1, 8): (1, 0, None),
         (2, 10): (1, 0, None),
     }
+
+
+def test_no_moment_goes_through_the_rest_of_its_day(spark):
+    moments = spark.createDataFrame([(1, ts("2022-01-01 10:00"))], "zone_id bigint, ts timestamp_ntz")
+    plan = waits_until_pickup(moments, moments)._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition" in plan and "unboundedfollowing" not in plan.lower()

@@ -330,10 +330,12 @@ def waits_until_pickup(dropoffs: DataFrame, pickups: DataFrame) -> DataFrame:
     )
     pickup = F.when(F.col("_least") == 0, F.col("ts")).alias("pickup")
     moments, _ = materialize(moments.select("zone_id", F.to_date("ts").alias("day"), "ts", "dropoffs", pickup), "zone-moments")
-    later = Window.partitionBy("zone_id").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    # Both windows run backwards in time: Spark extends a frame that only grows, but would
+    # go through one that reaches to the end anew for each row.
+    later = Window.partitionBy("zone_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     days = moments.groupBy("zone_id", "day").agg(F.min("pickup").alias("first"))
     days = days.select("zone_id", "day", F.min("first").over(later).alias("next_day_pickup"))
-    rest = Window.partitionBy("zone_id", "day").orderBy("ts").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    rest = Window.partitionBy("zone_id", "day").orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     found = moments.withColumn("same_day", F.min("pickup").over(rest)).where("dropoffs > 0").join(days, ["zone_id", "day"])
     wait = F.expr("CAST(CAST(coalesce(same_day, next_day_pickup) - ts AS INTERVAL SECOND) AS DECIMAL(20, 6))").cast("double")
     found = found.select("zone_id", F.hour("ts").alias("hour_of_day"), "dropoffs", wait.alias("wait"))
