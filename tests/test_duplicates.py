@@ -46,6 +46,14 @@ def test_dedup_and_duplicate_groups(spark):
     assert groups == {(1, 1.0, "x"): 3}
 
 
+def test_only_likely_repeats_are_grouped_as_whole_rows(spark):
+    rows = spark.range(1000).selectExpr("id AS a", "CAST(id AS DOUBLE) AS b", "CAST(id AS STRING) AS c")
+    distinct = duplicates.dedup(rows.union(rows.where("a < 10")))
+    assert sorted(r.a for r in distinct.collect()) == list(range(1000))
+    _, below = distinct._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [a#")
+    assert "shiftright(_bits" in below.split("Join")[0]
+
+
 def test_counts_in_agree_with_and_without_broadcast(spark):
     base, late = spark.createDataFrame(BASE, SCHEMA), spark.createDataFrame(LATE, SCHEMA)
     small = duplicates.counts_in(base, late, "n").collect()

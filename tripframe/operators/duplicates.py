@@ -25,8 +25,13 @@ HASH_BITS = 26
 
 
 def dedup(frame: DataFrame) -> DataFrame:
-    """One row per distinct row; every input row has its equal in the output."""
-    return frame.dropDuplicates()
+    """One row per distinct row; every input row has its equal in the output.
+
+    Tasks hold and shuffle the hashes of all rows, but whole rows just where a hash repeats.
+    """
+    marked = with_likely_repeat(frame, "_repeat")
+    single, several = marked.where("NOT _repeat").drop("_repeat"), marked.where("_repeat").drop("_repeat")
+    return single.union(several.dropDuplicates())
 
 
 def copy_counts(frame: DataFrame, name: str = "copies") -> DataFrame:
