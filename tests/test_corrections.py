@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from tripframe.operators.corrections import TIMES, in_reached_blocks
 from tripframe.plans.late import link_corrected_trips
 
 SCHEMA = "VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, PULocationID bigint, DOLocationID double, total_amount double"
@@ -46,3 +47,17 @@ def test_each_must_be_the_others_single_closest_fit(spark, scratch_dir):
     ]
     assert links(spark, delivered, corrections, f"{scratch_dir}/left") == ([(2.0, 12.0), (3.0, 13.0), (8.0, 18.0)], [14.0, 17.0, 19.0, 20.0, 21.0])
     assert links(spark, [], corrections[:1], f"{scratch_dir}/all") == ([], [12.0])
+
+
+def test_corrections_are_repeated_for_few_blocks(spark):
+    seconds = range(0, 2400, 7)
+    rows = in_reached_blocks(frame(spark, [(1, s, s + 600, 5, 6, float(s)) for s in seconds]), TIMES, 60)
+    copies = [r["count"] for r in rows.groupBy("total_amount").count().collect()]
+    assert len(copies) == len(seconds) and max(copies) <= 4 and sum(copies) < 3 * len(seconds)
+
+
+def test_fits_on_both_sides_of_every_block_border_are_linked(spark, scratch_dir):
+    # Invented trips, an hour and a second apart, each with a correction 60 seconds before or after.
+    delivered = [(1, 3601 * i, 3601 * i + 600 + i, 5, 6, float(i)) for i in range(300)]
+    corrections = [(v, a + (60 if i % 2 else -60), b + (60 if i % 3 else -60), p, d, t) for i, (v, a, b, p, d, t) in enumerate(delivered)]
+    assert links(spark, delivered, corrections, f"{scratch_dir}/left") == ([(float(i), float(i)) for i in range(300)], [])
