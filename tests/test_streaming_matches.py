@@ -1,6 +1,7 @@
 """Reversed charges and bursts of pickups over streams, with restarts and late rows."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,28 @@ def test_matches_come_when_both_rows_are_there_and_only_once(spark, small_dir, s
     assert found.count() == 2 and found.where("total_amount > 0").count() == 2
 
 
+def test_rows_wait_for_their_match_in_files_until_their_day_is_over(spark, small_dir, scratch_dir):
+    row = spark.read.parquet(f"{small_dir}/trips_2021_12.parquet").where("total_amount > 5").limit(1)
+    row = spark.createDataFrame(row.collect(), row.schema).withColumns({c: F.col(c).cast("double") for c in REVERSED_MONEY})
+
+    def arrive(batch, *charges):  # day of January and sign of each row
+        at = spark.createDataFrame([(dt.datetime(2022, 1, 1) + dt.timedelta(day), float(sign)) for day, sign in charges], "at timestamp_ntz, sign double")
+        rows = row.crossJoin(at).withColumns({"tpep_pickup_datetime": F.col("at"), **{c: F.col(c) * F.col("sign") for c in REVERSED_MONEY}})
+        found = queries.reversed_charges(rows.select(*row.columns), batch, f"{scratch_dir}/seen", delay=10).collect()
+        return sorted((r.tpep_pickup_datetime - dt.datetime(2022, 1, 1)).days for r in found)
+
+    assert arrive(0, (0, 1), (1, 1), (2, -1), (3, 1), (3, -1), (3, -1)) == [3]
+    assert arrive(1, (1, -1), (2, 1), (3, 1)) == [1, 2]
+    assert arrive(1, (1, -1), (2, 1), (3, 1)) == [1, 2]  # replayed after a stop
+    assert arrive(2, (1, -1), (11, 1)) == []
+    assert arrive(3, (0, -1), (11, -1)) == [11]  # the first day is over
+
+
+def test_reversals_need_no_state_store(spark, small_dir, scratch_dir):
+    assert queries.streaming_reversed_charges(spark, small_dir, scratch_dir).count() > 0
+    assert not os.path.exists(f"{scratch_dir}/checkpoint/state")
+
+
 def test_a_late_pickup_joins_two_runs(spark, small_dir, scratch_dir):
     data, work = f"{scratch_dir}/data", f"{scratch_dir}/work"
     row = spark.read.parquet(f"{small_dir}/trip_records.parquet").where("PULocationID is not null and payment_type = 1 and tip_amount is not null and total_amount is not null").limit(1)

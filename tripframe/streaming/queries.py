@@ -8,15 +8,18 @@ the delay allows.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tripframe.config import MONTHLY_FILES, STAGED_TRIP_LINES, TRIP_RECORDS, TRIP_SCHEMA_DDL
 from tripframe.functions.columns import hour_label, ntz_literal, seconds_between, zone_vector
 from tripframe.operators import hourly
 from tripframe.operators.cleaning import clean_frame, in_period, qualifying_card_trips
+from tripframe.operators.duplicates import with_likely_match
 from tripframe.operators.expand import trip_hours
 from tripframe.plans.common import CLEAN_TRIPS_SQL, trip_records
 from tripframe.plans.quality import REVERSED_MONEY
@@ -138,26 +141,32 @@ def wall_clock_instant(ts) -> "F.Column":
     return F.timestamp_micros((seconds_between(ntz_literal("1970-01-01 00:00:00"), ts) * 1_000_000).cast("bigint"))
 
 
-def reversed_charges(rows: DataFrame, money: tuple[str, ...] = REVERSED_MONEY, delay: str = "90 days") -> DataFrame:
-    """Charges of a stream of trip rows whose reversal has arrived too, each of them once.
+def reversed_charges(rows: DataFrame, batch: int, seen: str, money: tuple[str, ...] = REVERSED_MONEY, delay: int = 90) -> DataFrame:
+    """Charges that are matched with their reversal by a batch of trip rows: its row is the second of the two.
 
-    A charge has a positive total; its reversal repeats it with all ``money`` negated. Both sides are
-    kept until the watermark, which trails the latest pickup by ``delay``, has passed their own
-    pickup, as no reversal can come any more. A match is put out when its second row arrives.
+    A charge has a positive total; its reversal repeats it with all ``money`` negated. Both wait
+    for each other in the folder ``seen``, by day of pickup, so memory doesn't bound how many do. A
+    batch reads only the days that it has rows for. Days more than ``delay`` days before the latest
+    one of earlier batches are over: they are never read again, and their folders may be
+    removed. A batch that is replayed replaces its rows and finds the same matches.
     """
-    total, pickup = F.col("total_amount"), "tpep_pickup_datetime"
-    columns = [c for c in rows.columns]
-
-    def side(amount: int) -> DataFrame:
-        # Zero is added so that -0.0 and 0.0 are equal in the state, too.
-        own = rows.where(~F.isnan(total) & (total * amount > 0)).withColumns({c: F.col(c) * float(amount) + 0.0 for c in money})
-        return own.withColumn("_at", wall_clock_instant(pickup)).withWatermark("_at", delay).dropDuplicates([*columns, "_at"])
-
-    charges, reversals = side(1).alias("c"), side(-1).alias("r")
-    same = F.col("c._at") == F.col("r._at")
-    for column in columns:
-        same &= F.col(f"c.{column}").eqNullSafe(F.col(f"r.{column}"))
-    return charges.join(reversals, same).select(*[f"c.{c}" for c in columns])
+    spark, total, columns = rows.sparkSession, F.col("total_amount"), rows.columns
+    sign = F.signum(total)
+    # Zero is added so that -0.0 and 0.0 have one hash.
+    doubles = {f.name: F.col(f.name) * (sign if f.name in money else F.lit(1.0)) + 0.0 for f in rows.schema if f.dataType == DoubleType()}
+    own = rows.where(~F.isnan(total) & (total != 0)).withColumn("_charge", total > 0).withColumns(doubles)
+    own = own.withColumns({"_day": F.to_date("tpep_pickup_datetime"), "_batch": F.lit(batch).cast("long")})
+    own.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day", "_batch").parquet(seen)
+
+    waiting = spark.read.schema(own.schema).parquet(seen).where(F.col("_batch") <= batch)
+    days = waiting.groupBy("_day").agg(F.min("_batch").alias("first"), F.max("_batch").alias("last")).collect()
+    over = max((d["_day"] for d in days if d["first"] < batch), default=dt.date.min + dt.timedelta(delay)) - dt.timedelta(delay)
+    waiting = waiting.where(F.col("_day").isin([d["_day"] for d in days if d["last"] == batch and d["_day"] >= over]))
+    # Reversals are few: only charges that likely have one are shuffled.
+    likely = with_likely_match(waiting, waiting.where("NOT _charge"), "_likely", columns).where("_likely")
+    arrived = [F.min(F.when(side, F.col("_batch"))).alias(name) for side, name in ((F.col("_charge"), "_charged"), (~F.col("_charge"), "_reversed"))]
+    pairs = likely.groupBy(*columns).agg(*arrived).where("_charged IS NOT NULL AND _reversed IS NOT NULL")
+    return pairs.where(F.greatest("_charged", "_reversed") == batch).select(*columns)
 
 
 def streaming_reversed_charges(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -168,9 +177,12 @@ def streaming_reversed_charges(spark: SparkSession, data_dir: str, work_dir: str
     widened = {c: F.col(c).cast("double") for c in ("passenger_count", "RatecodeID", *REVERSED_MONEY)}
     streams = [io.file_stream(spark, data_dir, t, f.schema).withColumns(widened) for t, f in zip(MONTHLY_FILES, files)]
     rows = reduce(DataFrame.union, streams).where(in_period("tpep_pickup_datetime"))
-    found = reversed_charges(rows)
-    io.append_files(found, f"{base}/table", f"{base}/checkpoint")
-    return spark.read.schema(found.schema).parquet(f"{base}/table")
+
+    def write(arrived: DataFrame, batch: int) -> None:
+        reversed_charges(arrived, batch, f"{base}/seen").write.mode("overwrite").parquet(f"{base}/table/batch={batch}")
+
+    io.run_to_end(rows.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(write))
+    return spark.read.schema(rows.schema).parquet(f"{base}/table").select(*rows.columns)
 
 
 BURST_GAP = 300  # seconds
