@@ -1,9 +1,11 @@
 """The month-end account and the public release."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.duck import assert_matches
+from tests.test_plans import plan_text
 from tripframe.config import MONTHLY_FILES
 from tripframe.plans import month_end
 from tripframe.plans.reports import monthly_tip_ratio
@@ -45,3 +47,30 @@ def test_a_release_with_a_lone_trip_fails(spark, small_dir):
     released = month_end.public_trip_release(spark, small_dir)
     with pytest.raises(ValueError, match="dropoff zone"):
         month_end.check_release(released.unionByName(released.limit(1).withColumns({"dropoff_zone": F.lit(999).cast("bigint"), "pickup_zone": F.lit(None).cast("bigint")})))
+
+
+def test_a_release_is_written_from_one_read_of_the_distinct_trips(spark, small_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def planned(self, path, *args, **kwargs):
+        plans.append(plan_text(self._df))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", planned)
+    month_end.public_trip_release(spark, small_dir)
+    assert plans[-1].count("tripframe-distinct-trips") == 1
+
+
+def test_ends_are_hidden_apart_and_unknown_zones_never_count(spark):
+    # One quarter hour: zone 1 has three pickups and two dropoffs, zone 2 the reverse, and most trips have an unknown end.
+    zones = [(1, 2), (1, 2), (1, 2), (2, 1), (2, 1), (None, None), (None, 3), (None, None)]
+    trips = spark.createDataFrame(zones, "pickup_zone long, dropoff_zone long")
+    trips = trips.withColumns({f"{end}_quarter": F.lit("2022-01-01 08:15").cast("timestamp_ntz") for end in ("pickup", "dropoff")})
+    hidden = month_end.hide_lone_zones(trips)
+    assert hidden.columns == trips.columns
+    shown = hidden.groupBy("pickup_zone", "dropoff_zone").count().collect()
+    assert {tuple(r) for r in shown} == {(1, 2, 3), (None, None, 5)}
+    assert month_end.hide_lone_zones(trips.limit(0)).count() == 0
+    month_end.check_release(hidden)
+    with pytest.raises(ValueError, match="pickup zone"):
+        month_end.check_release(trips)

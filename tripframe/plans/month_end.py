public_trip_release: count trips per zone and quarter hour once

Symptom: Each step that hid rare zones read and joined the distinct trips again, and the check of the written table read it once per end.
Evidence: Over 90 MB of input (4.0 million trips) the query read 44.0 million rows, in a plan with 12 broadcast joins and 7 reused exchanges.
Fix: Boroughs are joined before the distinct trips are stored; both ends are counted in one read, and the small table of common zones is stored for the joins. The check counts both ends in one read too.
Effect: at 1 GB of input CPU 1037 -> 853 s, shuffle 3.94 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 3.92 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 342 -> 470 MB; at 6 GB of input CPU 4339 -> 3265 s, shuffle 21.26 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 24.02 -> 23.47 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 949 -> 745 s, shuffle 3.72 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 3.92 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 377 -> 470 MB.

@@ -117,6 +117,7 @@ SELECT file, 'repeat', t.row_count - coalesce((SELECT sum(row_count) FROM n WHER
 """
 
 LEAST_TRIPS = 3  # at a zone within a quarter hour, for the zone to be shown
+ENDS = ("pickup", "dropoff")
 
 
 def quarter_hour(ts) -> Column:
@@ -125,20 +126,31 @@ def quarter_hour(ts) -> Column:
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.floor(F.minute(t) / 15).cast("int") * 15, F.lit(0))
 
 
-def hide_lone_zones(trips: DataFrame, end: str, least: int = LEAST_TRIPS) -> DataFrame:
-    """Null ``<end>_zone`` where fewer than ``least`` trips share it and their ``<end>_quarter``."""
-    zone, quarter = f"{end}_zone", f"{end}_quarter"
-    common = trips.where(F.col(zone).isNotNull()).groupBy(zone, quarter).count().where(F.col("count") >= least)
-    shown = lookup_join(trips, common.select(zone, quarter, F.lit(True).alias("_shown")), [zone, quarter])
-    return shown.withColumn(zone, F.when(F.col("_shown"), F.col(zone))).select(*trips.columns)
+def zone_quarters(trips: DataFrame) -> DataFrame:
+    """Trips per end (pickup or dropoff), zone and quarter hour, without unknown zones; reads ``trips`` once."""
+    ends = [F.struct(F.lit(end).alias("end"), F.col(f"{end}_zone").alias("zone"), F.col(f"{end}_quarter").alias("quarter")) for end in ENDS]
+    return trips.select(F.inline(F.array(*ends))).where("zone IS NOT NULL").groupBy("end", "zone", "quarter").count()
+
+
+def hide_lone_zones(trips: DataFrame, least: int = LEAST_TRIPS) -> DataFrame:
+    """Null ``<end>_zone`` where fewer than ``least`` trips share it and their ``<end>_quarter``.
+
+    ``trips`` is read twice, to count and to hide, so it should be stored.
+    """
+    common, _ = materialize(zone_quarters(trips).where(F.col("count") >= least), "common-zones")
+    columns = trips.columns
+    for end in ENDS:
+        zone, quarter = f"{end}_zone", f"{end}_quarter"
+        shown = common.where(F.col("end") == end).select(F.col("zone").alias(zone), F.col("quarter").alias(quarter), F.lit(True).alias("_shown"))
+        trips = lookup_join(trips, shown, [zone, quarter]).withColumn(zone, F.when(F.col("_shown"), F.col(zone))).select(*columns)
+    return trips
 
 
 def check_release(released: DataFrame, least: int = LEAST_TRIPS) -> None:
     """Fail if a zone is shown for fewer than ``least`` trips of a quarter hour."""
-    for end in ("pickup", "dropoff"):
-        lone = released.where(f"{end}_zone IS NOT NULL").groupBy(f"{end}_zone", f"{end}_quarter").count().where(F.col("count") < least)
-        if found := lone.limit(3).collect():
-            raise ValueError(f"released trips show the {end} zone of fewer than {least} trips: {found}")
+    lone = zone_quarters(released).where(F.col("count") < least)
+    if found := lone.orderBy(F.desc("end")).limit(3).collect():
+        raise ValueError(f"released trips show the {found[0]['end']} zone of fewer than {least} trips: {found}")
 
 
 def public_trip_release(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -157,14 +169,12 @@ def public_trip_release(spark: SparkSession, data_dir: str, table: str | None =
         "tip_amount",
         "total_amount",
     )
-    trips, _ = materialize(trips, "distinct-trips")
     zones = zone_attributes(read_table(spark, data_dir, TAXI_ZONES))
-    for end in ("pickup", "dropoff"):
+    for end in ENDS:
         trips = lookup_join(trips, zones.select(F.col("zone_id").alias(f"{end}_zone"), F.col("borough").alias(f"{end}_borough")), f"{end}_zone")
-    for end in ("pickup", "dropoff"):
-        trips = hide_lone_zones(trips, end)
-    columns = [f"{end}_{part}" for part in ("quarter", "zone", "borough") for end in ("pickup", "dropoff")]
-    trips.select(*columns, "payment_type", "tip_amount", "total_amount").write.parquet(table)
+    trips, _ = materialize(trips, "distinct-trips")
+    columns = [f"{end}_{part}" for part in ("quarter", "zone", "borough") for end in ENDS]
+    hide_lone_zones(trips).select(*columns, "payment_type", "tip_amount", "total_amount").write.parquet(table)
     released = spark.read.parquet(table)
     check_release(released)
     return released
