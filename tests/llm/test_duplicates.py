@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tripframe.llm import passages, simhash
 from tripframe.llm.components import connected_components
@@ -135,6 +136,28 @@ def test_cut_words_lie_in_runs_that_an_earlier_document_has(spark):
     assert long_runs > 5
 
 
+def test_runs_of_a_batch_stay_in_their_rows():
+    rng = random.Random(8)
+    copied = " ".join(word(rng) for _ in range(60))
+    data = np.frombuffer(copied.encode(), np.uint8)
+    starts, words = passages.chunk_starts(data, np.array([0, len(data)]))
+    found = passages.windows(starts, words, np.zeros(len(starts), int), 16)
+    assert len(np.unique(found, axis=0)) == len(found)
+    marks = passages.digests(data, starts, found).tolist()
+    # Neighbouring rows that are repeated whole are two runs, and marks of one row say nothing of another.
+    batch = pa.RecordBatch.from_pydict({"t": [copied, copied, copied, "", " ", None], "marked": pa.array([marks, marks, [0], marks, marks, marks], pa.list_(pa.int64()))})
+    assert passages.repeated_runs(batch, "t", 16) == [[(0, len(data), 60)]] * 2 + [[]] * 4
+    assert passages.repeated_runs(batch.slice(3), "t", 16) == [[], [], []]
+
+
+def test_rows_of_one_id_are_cut_apart(spark):
+    rng = random.Random(9)
+    copied = " ".join(word(rng) for _ in range(70))
+    rows = [(1, copied), (2, copied), (2, None), (2, ""), (2, "short"), (2, copied)]
+    found = passages.cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text is None, r.text or "", r.removed_words) for r in found) == [(1, False, copied, 0), (2, False, "", 0), (2, False, "", 70), (2, False, "", 70), (2, False, "short", 0), (2, True, "", 0)]
+
+
 def test_phrases_of_many_documents_are_no_passage(spark):
     rng = random.Random(4)
     words = [word(rng) for _ in range(90)]

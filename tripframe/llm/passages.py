op8_passages: halve the Python time of finding and cutting passages

Symptom: The query took 485 CPU seconds per GB of documents, 300 of them in Python workers.
Evidence: In a profile of the window search, removing duplicates by np.unique and np.union1d took about as long as hashing the text; the last step searched each document by itself, with some dozens of small array calls for each.
Fix: Windows are built without duplicates and chunk starts are sorted, so neither needs a set operation; texts are hashed from plain byte slices; documents with repeats are searched a batch at a time.
Effect: at 0.6 GB of input CPU 576 -> 457 s, shuffle 2.30 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4171 -> 2997 s, shuffle 23.83 -> 23.90 GB, spill 13.01 -> 13.01 GB, read 18.62 -> 18.62 GB, longest task 46 -> 40 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 292 -> 221 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,18 +38,16 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     rolled = GEAR[data]
     for width in (1, 2, 4, 8):
-        wider = rolled.copy()
-        wider[width:] += rolled[:-width] << np.uint16(width)
-        rolled = wider
+        rolled[width:] += rolled[:-width] << np.uint16(width)
     blank = (data == 32) | ((data >= 9) & (data <= 13))
-    first = np.unique(offsets[:-1][np.diff(offsets) > 0])
+    first = offsets[:-1][np.diff(offsets) > 0]
     begins = ~blank
     begins[1:] &= blank[:-1]
     begins[first] = ~blank[first]
     words = np.flatnonzero(begins)
     since = words - first[np.searchsorted(first, words, side="right") - 1]
     inner = words[since >= WINDOW]
-    return np.union1d(first, inner[rolled[inner - 1] < 1 << 14]), words
+    return np.sort(np.concatenate([first, inner[rolled[inner - 1] < 1 << 14]])), words
 
 
 def windows(starts: np.ndarray, words: np.ndarray, owner: np.ndarray, passage_words: int) -> np.ndarray:
@@ -57,22 +56,21 @@ def windows(starts: np.ndarray, words: np.ndarray, owner: np.ndarray, passage_wo
     One window begins at each chunk and one ends with each, as far as the chunk's text (its
     ``owner``) reaches, so that they cover a copied passage up to both its ends.
     """
-    n = len(starts)
+    chunk = np.arange(len(starts))
     before = np.append(np.searchsorted(words, starts), len(words))
-    begins = np.column_stack([np.arange(n), np.searchsorted(before, before[:-1] + passage_words)])
-    ends = np.column_stack([np.searchsorted(before, before[1:] - passage_words, side="right") - 1, np.arange(1, n + 1)])
+    end = np.searchsorted(before, before[:-1] + passage_words)
+    first = np.searchsorted(before, before[1:] - passage_words, side="right") - 1
+    begins = np.column_stack([chunk, end])[end <= len(starts)]
+    ends = np.column_stack([first, chunk + 1])[(first >= 0) & (end[first] != chunk + 1)]  # the others are among begins
     found = np.concatenate([begins, ends])
-    found = found[(found[:, 0] >= 0) & (found[:, 1] <= n)]
-    found = found[owner[found[:, 0]] == owner[found[:, 1] - 1]]
-    first, end = np.divmod(np.unique(found[:, 0] * (n + 1) + found[:, 1]), n + 1)
-    return np.column_stack([first, end])
+    return found[owner[found[:, 0]] == owner[found[:, 1] - 1]]
 
 
 def digests(data: np.ndarray, starts: np.ndarray, found: np.ndarray) -> np.ndarray:
     """A 64-bit digest of the text of each window."""
-    view, bounds = memoryview(data.tobytes()), np.append(starts, len(data))[found]
+    raw, (begins, ends) = data.tobytes(), np.append(starts, len(data))[found].T.tolist()
     digest = xxhash.xxh3_64_intdigest
-    return np.array([digest(view[a:b]) for a, b in bounds.tolist()], np.uint64).view(np.int64)
+    return np.fromiter((digest(raw[a:b]) for a, b in zip(begins, ends, strict=True)), np.uint64, len(found)).view(np.int64)
 
 
 def passages(docs: DataFrame, passage_words: int) -> DataFrame:
@@ -115,19 +113,17 @@ def cut_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
-            data, offsets = flat(batch[text])
-            marked = batch["marked"]
-            texts, spans, counts = [], [], []
-            for row in range(batch.num_rows):
-                own = data[offsets[row] : offsets[row + 1]]
-                runs = repeated_runs(own, marked[row].values.to_numpy(), passage_words) if marked[row].is_valid else []
-                raw, kept, last = own.tobytes(), [], 0
+            texts = batch[text].cast(pa.string()).to_pylist()
+            spans, counts = [[] for _ in texts], [0] * len(texts)
+            marked = np.flatnonzero(pc.and_(batch["marked"].is_valid(), batch[text].is_valid()))
+            for row, runs in zip(marked.tolist(), repeated_runs(batch.take(pa.array(marked)), text, passage_words), strict=True):
+                raw, kept, last = texts[row].encode(), [], 0
                 for begin, end, _ in runs:
                     kept.append(raw[last:begin])
                     last = end
-                texts.append(b"".join([*kept, raw[last:]]).decode() if batch[text][row].is_valid else None)
-                spans.append([{"begin": len(raw[:a].decode()), "end": len(raw[:b].decode())} for a, b, _ in runs])
-                counts.append(sum(n for *_, n in runs))
+                texts[row] = b"".join([*kept, raw[last:]]).decode()
+                spans[row] = [{"begin": len(raw[:a].decode()), "end": len(raw[:b].decode())} for a, b, _ in runs]
+                counts[row] = sum(n for *_, n in runs)
             result = {c: batch[c] for c in held.names} | {
                 text: pa.array(texts, pa.string()),
                 "removed_words": pa.array(counts, pa.int64()),
@@ -141,19 +137,26 @@ def cut_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -
     return found.select(*back, "removed_words", "removed")
 
 
-def repeated_runs(data: np.ndarray, marked: np.ndarray, passage_words: int) -> list[tuple[int, int, int]]:
-    """Byte spans and word counts of what the marked windows cover together."""
-    starts, words = chunk_starts(data, np.array([0, len(data)]))
-    if not len(starts):
-        return []
-    found = windows(starts, words, np.zeros(len(starts), np.int64), passage_words)
-    first, end = found[np.isin(digests(data, starts, found), marked)].T
+def repeated_runs(batch: pa.RecordBatch, text: str, passage_words: int) -> list[list[tuple[int, int, int]]]:
+    """Per row, the byte spans and word counts of what its marked windows cover together."""
+    data, offsets = flat(batch[text])
+    starts, words = chunk_starts(data, offsets)
+    owner = np.searchsorted(offsets, starts, side="right") - 1
+    found = windows(starts, words, owner, passage_words)
+    # A window must be marked in its own row, so the row's number is mixed into the digests on both sides.
+    marked = batch["marked"].flatten().to_numpy() ^ np.repeat(np.arange(batch.num_rows), batch["marked"].value_lengths())
+    first, end = found[np.isin(digests(data, starts, found) ^ owner[found[:, 0]], marked)].T
     n = len(starts) + 1
-    hit = np.concatenate([[False], np.cumsum(np.bincount(first, minlength=n) - np.bincount(end, minlength=n)) > 0])
-    edges = np.flatnonzero(hit[1:] != hit[:-1]).reshape(-1, 2)
-    bounds = np.append(starts, len(data))[edges]
-    sizes = np.diff(np.searchsorted(words, bounds), axis=1)[:, 0]
-    return [(int(a), int(b), int(n)) for (a, b), n in zip(bounds, sizes, strict=True)]
+    hit = np.cumsum(np.bincount(first, minlength=n) - np.bincount(end, minlength=n))[:-1] > 0
+    opens = np.diff(owner, prepend=-1) > 0  # a row's first chunk, where no run goes on
+    begins = np.flatnonzero(hit & (opens | ~np.append(False, hit)[:-1]))
+    ends = np.flatnonzero(hit & np.append(opens | ~hit, True)[1:]) + 1
+    begins, ends, rows = starts[begins], np.append(starts, len(data))[ends], owner[begins]
+    sizes = np.searchsorted(words, ends) - np.searchsorted(words, begins)
+    runs: list[list[tuple[int, int, int]]] = [[] for _ in range(batch.num_rows)]
+    for row, *run in np.column_stack([rows, begins - offsets[rows], ends - offsets[rows], sizes]).tolist():
+        runs[row].append(tuple(run))
+    return runs
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
